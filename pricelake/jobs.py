@@ -1,0 +1,433 @@
+"""Ready-to-run jobs over a folder of raw tables.
+
+Each job takes a SparkSession and the folder holding the raw Parquet tables
+(``landed_bars``, ``trade_ticks``, ``download_rows``, ``bar_requests``,
+``wide_downloads``) and returns a DataFrame.  Jobs that write tables create a
+fresh run folder below the session's shared checkpoint folder and return
+what they wrote, read back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from pricelake.functions.cleaning import nan_to_null
+from pricelake.functions.timecols import month_start, utc_instant, week_start
+from pricelake.operators import approx, calendar, quality, ranking, requests, returns, ticks
+from pricelake.operators.bars import (
+    conform_bars,
+    current_bars,
+    flatten_wide_bars,
+    latest_download_bars,
+    period_filter,
+    prices_nan_to_null,
+    silver_project,
+    tag_from_requests,
+    ticker_filter,
+)
+from pricelake.operators.correlation import return_correlations
+from pricelake.operators.features import gold_features
+from pricelake.plans import flows
+from pricelake.plans.lake import Lake, write_partitioned
+from pricelake.plans.mirror import SqlMirror, timestamps_to_text
+from pricelake.schemas import GOLD_COLUMNS, LANDED_BARS
+from pricelake.session import new_run_dir
+from pricelake.sources.files import read_bars, read_table
+
+LANDED_COLUMNS = [f.name for f in LANDED_BARS.fields]
+
+
+def landed(spark: SparkSession, root: str) -> DataFrame:
+    return read_bars(spark, f"{root.rstrip('/')}/landed_bars.parquet")
+
+
+def default_mirror(spark: SparkSession, run_dir: str) -> SqlMirror:
+    """The SQL mirror named by ``pricelake.mirror.url``, else an embedded
+    Derby database in the run folder (which suits a single-machine session)."""
+    url = spark.conf.get("pricelake.mirror.url", None)
+    if not url:
+        local = run_dir.removeprefix("file:")
+        url = f"jdbc:derby:{local}/mirror;create=true"
+    return SqlMirror(url)
+
+
+# ---- bars and tiers -------------------------------------------------------
+
+
+def scan_landed_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bar files as typed bars, every row and value unchanged."""
+    return landed(spark, root)
+
+
+def conform_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """Raw download rows with bronze types."""
+    raw = read_table(spark, root, "download_rows")
+    return conform_bars(raw).select("request_id", "Date", "Open", "High", "Low", "Close", "Volume", "Dividends")
+
+
+def tag_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """Download rows tagged with their request's ticker, verbatim."""
+    return tag_from_requests(read_table(spark, root, "download_rows"), read_table(spark, root, "bar_requests"))
+
+
+def project_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bars projected to the silver closing-price series."""
+    return silver_project(landed(spark, root))
+
+
+def filter_first_tickers(spark: SparkSession, root: str, count: int = 3) -> DataFrame:
+    """Landed bars of the first ``count`` tickers in ascending order."""
+    bars = landed(spark, root)
+    first = [r[0] for r in bars.select("ticker").distinct().orderBy("ticker").limit(count).collect()]
+    return ticker_filter(bars, first)
+
+
+def filter_period(spark: SparkSession, root: str, period: str = "1y", as_of: str | None = None) -> DataFrame:
+    """Landed bars inside a look-back period (default: each ticker's last year)."""
+    return period_filter(landed(spark, root), period, as_of)
+
+
+def flatten_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Wide multi-symbol downloads as long bars."""
+    return flatten_wide_bars(read_table(spark, root, "wide_downloads"))
+
+
+def wide_to_daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One typed bar per symbol and date from the latest download."""
+    return latest_download_bars(flatten_wide_bars(read_table(spark, root, "wide_downloads")))
+
+
+def render_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bars with every timestamp rendered as mirror text."""
+    return timestamps_to_text(landed(spark, root))
+
+
+def changes_since(spark: SparkSession, root: str, since: str = "2026-06-30 00:00:00") -> DataFrame:
+    """Landed rows that arrived strictly after ``since`` (a UTC time)."""
+    return landed(spark, root).where(F.col("landed_at") > utc_instant(since))
+
+
+# ---- gold features --------------------------------------------------------
+
+
+def gold_over_landed(spark: SparkSession, root: str) -> DataFrame:
+    """Gold features over every landed row (the flagship query)."""
+    return gold_features(silver_project(landed(spark, root)), chunk_rows="auto").select(*GOLD_COLUMNS)
+
+
+def gold_over_current_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Gold features over one current version of each daily bar."""
+    return ranking.current_gold(current_bars(landed(spark, root))).select(*GOLD_COLUMNS)
+
+
+def gold_over_hourly_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Gold features over hourly bars rolled up from trade ticks."""
+    bars = ticks.resample_ticks(read_table(spark, root, "trade_ticks"), "1h")
+    silver = bars.select("ticker", F.col("Date").alias("trade_date"), F.col("Close").alias("price"))
+    return gold_features(silver, chunk_rows=None).select(*GOLD_COLUMNS)
+
+
+def latest_gold(spark: SparkSession, root: str) -> DataFrame:
+    return ranking.latest_snapshot(gold_over_current_bars(spark, root))
+
+
+def rank_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return ranking.volatility_rank(gold_over_current_bars(spark, root))
+
+
+def crossovers(spark: SparkSession, root: str) -> DataFrame:
+    return ranking.ma_crossovers(gold_over_current_bars(spark, root))
+
+
+# ---- resampling -----------------------------------------------------------
+
+
+def resample_trades(spark: SparkSession, root: str, interval: str = "1h") -> DataFrame:
+    return ticks.resample_ticks(read_table(spark, root, "trade_ticks"), interval)
+
+
+def _roll_up(current: DataFrame, label: str, bucket) -> DataFrame:
+    rows = current.withColumn(label, bucket)
+    return rows.groupBy("ticker", label).agg(
+        F.min_by("Open", F.when(F.col("Open").isNotNull(), F.col("Date"))).alias("Open"),
+        F.max("High").alias("High"),
+        F.min("Low").alias("Low"),
+        F.max_by("Close", F.when(F.col("Close").isNotNull(), F.col("Date"))).alias("Close"),
+        F.sum("Volume").alias("Volume"),
+        F.count(F.lit(1)).alias("bars"),
+    )
+
+
+def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars rolled up to Monday-labelled weeks."""
+    return _roll_up(current_bars(landed(spark, root)), "week_start", week_start("Date"))
+
+
+def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars rolled up to calendar months."""
+    return _roll_up(current_bars(landed(spark, root)), "month_start", month_start("Date"))
+
+
+# ---- returns and risk -----------------------------------------------------
+
+
+def _returns(spark: SparkSession, root: str) -> DataFrame:
+    return returns.daily_returns(current_bars(landed(spark, root)))
+
+
+def bar_returns(spark: SparkSession, root: str) -> DataFrame:
+    return _returns(spark, root)
+
+
+def annual_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return returns.annualized_return_volatility(_returns(spark, root))
+
+
+def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return returns.rolling_return_volatility(_returns(spark, root), 30)
+
+
+def ewma_vol(spark: SparkSession, root: str, lam: float = 0.94) -> DataFrame:
+    return returns.ewma_volatility(_returns(spark, root), lam)
+
+
+def growth_rates(spark: SparkSession, root: str) -> DataFrame:
+    return returns.cagr(current_bars(landed(spark, root))).select(
+        "ticker", "first_date", "last_date", "first_close", "last_close", "cagr"
+    )
+
+
+def trend_slopes(spark: SparkSession, root: str) -> DataFrame:
+    return returns.trend_slope(current_bars(landed(spark, root)))
+
+
+def drawdowns(spark: SparkSession, root: str) -> DataFrame:
+    return returns.max_drawdown(current_bars(landed(spark, root)))
+
+
+def movers(spark: SparkSession, root: str) -> DataFrame:
+    return ranking.top_movers(_returns(spark, root))
+
+
+def correlations(spark: SparkSession, root: str, symbols=None) -> DataFrame:
+    return return_correlations(_returns(spark, root), symbols)
+
+
+def gaps(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.gap_report(landed(spark, root))
+
+
+def filled_business_days(spark: SparkSession, root: str) -> DataFrame:
+    return calendar.forward_fill_business_days(current_bars(landed(spark, root)))
+
+
+def stale_runs(spark: SparkSession, root: str, min_bars: int = 3) -> DataFrame:
+    return calendar.stale_price_runs(current_bars(landed(spark, root)), min_bars).select(
+        "ticker", "run_start", "run_end", "bars", "Close"
+    )
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.bar_quality_report(landed(spark, root))
+
+
+# ---- approximate ----------------------------------------------------------
+
+
+def distinct_tickers_daily(spark: SparkSession, root: str) -> DataFrame:
+    return approx.distinct_tickers_per_day(read_table(spark, root, "trade_ticks"))
+
+
+def close_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.close_quantiles(current_bars(landed(spark, root)))
+
+
+def market_tail_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.market_return_quantiles(_returns(spark, root))
+
+
+def busy_symbols(spark: SparkSession, root: str) -> DataFrame:
+    return approx.heavy_hitters(read_table(spark, root, "trade_ticks"))
+
+
+# ---- ticks ----------------------------------------------------------------
+
+
+def dedup_ticks(spark: SparkSession, root: str) -> DataFrame:
+    return ticks.unique_trades(read_table(spark, root, "trade_ticks"))
+
+
+def vwap_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return ticks.daily_vwap(read_table(spark, root, "trade_ticks"))
+
+
+def late_trades(spark: SparkSession, root: str, max_delay_seconds: float = 300.0) -> DataFrame:
+    return ticks.late_ticks(read_table(spark, root, "trade_ticks"), max_delay_seconds)
+
+
+# ---- requests -------------------------------------------------------------
+
+
+def check_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every request; rejected ones go to a quarantine table."""
+    checked = requests.validate_requests(read_table(spark, root, "bar_requests"))
+    lake = Lake(spark, new_run_dir(spark, "requests"))
+    lake.append("rejected_requests", checked.where(F.col("status") == "rejected"))
+    return checked
+
+
+def split_requests(spark: SparkSession, root: str) -> DataFrame:
+    return requests.expand_requests(read_table(spark, root, "bar_requests"))
+
+
+def coverage(spark: SparkSession, root: str) -> DataFrame:
+    return requests.request_coverage(read_table(spark, root, "bar_requests"), landed(spark, root))
+
+
+def busiest_valid_request(spark: SparkSession, root: str) -> Row:
+    """The valid request with the most download rows (ties: smallest id)."""
+    reqs = read_table(spark, root, "bar_requests")
+    checked = requests.validate_requests(reqs).where(F.col("status") == "valid").select("request_id")
+    counts = read_table(spark, root, "download_rows").groupBy("request_id").count()
+    best = (
+        reqs.join(checked, "request_id")
+        .join(counts, "request_id")
+        .orderBy(F.desc("count"), "request_id")
+        .select("request_id", "ticker", "period", "interval", "as_of")
+        .first()
+    )
+    if best is None:
+        raise ValueError("no valid request has download rows")
+    return best
+
+
+# ---- flows ----------------------------------------------------------------
+
+
+def _request_inputs(spark: SparkSession, root: str):
+    req = busiest_valid_request(spark, root)
+    downloads = read_table(spark, root, "download_rows").where(F.col("request_id") == req.request_id)
+    return req, downloads
+
+
+def ingest_busiest_request(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the busiest valid request into a fresh lake; rows read back."""
+    req, downloads = _request_inputs(spark, root)
+    run = new_run_dir(spark, "ingest")
+    rows, _ = flows.ingest_to_bronze(
+        Lake(spark, f"{run}/lake"), downloads, req.ticker, req.period, req.interval, req.as_of, default_mirror(spark, run)
+    )
+    return rows
+
+
+def promote_landed_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bars as bronze, promoted in full to silver."""
+    run = new_run_dir(spark, "silver")
+    lake = Lake(spark, f"{run}/lake")
+    lake.append("bronze", landed(spark, root))
+    rows, _ = flows.promote_to_silver(lake, "append", default_mirror(spark, run))
+    return rows
+
+
+def promote_landed_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bars as silver, promoted in full to gold."""
+    run = new_run_dir(spark, "gold")
+    lake = Lake(spark, f"{run}/lake")
+    lake.append("silver", silver_project(landed(spark, root)))
+    rows, _ = flows.promote_to_gold(lake, "append", default_mirror(spark, run))
+    return rows
+
+
+def staged_run(spark: SparkSession, root: str) -> DataFrame:
+    req, downloads = _request_inputs(spark, root)
+    run = new_run_dir(spark, "staged")
+    gold, _ = flows.run_staged(
+        Lake(spark, f"{run}/lake"), downloads, req.ticker, req.period, req.interval, req.as_of, default_mirror(spark, run)
+    )
+    return gold
+
+
+def staged_run_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Two staged runs in overwrite mode: gold over bronze holding the batch twice."""
+    req, downloads = _request_inputs(spark, root)
+    run = new_run_dir(spark, "staged-overwrite")
+    lake, mirror = Lake(spark, f"{run}/lake"), default_mirror(spark, run)
+    gold = None
+    for _ in range(2):
+        gold, _ = flows.run_staged(lake, downloads, req.ticker, req.period, req.interval, req.as_of, mirror, mode="overwrite")
+    return gold
+
+
+def direct_run(spark: SparkSession, root: str) -> DataFrame:
+    req, downloads = _request_inputs(spark, root)
+    run = new_run_dir(spark, "direct")
+    gold, _ = flows.run_direct(
+        Lake(spark, f"{run}/lake"), downloads, req.ticker, req.period, req.interval, req.as_of, default_mirror(spark, run)
+    )
+    return gold
+
+
+def ingest_every_request(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "ingest-all")
+    rows, _ = flows.ingest_all_requests(
+        Lake(spark, f"{run}/lake"),
+        read_table(spark, root, "bar_requests"),
+        read_table(spark, root, "download_rows"),
+        default_mirror(spark, run),
+    )
+    return rows
+
+
+def land_bars(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "land")
+    good, _, _ = flows.land_bars_to_bronze(Lake(spark, f"{run}/lake"), landed(spark, root), default_mirror(spark, run))
+    return good.select(*LANDED_COLUMNS)
+
+
+def mirror_failure_keeps_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Write landed bars to the lake with the mirror pointed at a database
+    that cannot be opened; the job completes and reports the failure."""
+    run = new_run_dir(spark, "mirror-fail")
+    lake = Lake(spark, f"{run}/lake")
+    batch = prices_nan_to_null(landed(spark, root))
+    rows = lake.append("bronze", batch)
+    outcome = SqlMirror("jdbc:derby:memory:missing-database-never-created").write(rows, "bronze")
+    if outcome.ok:
+        raise RuntimeError("the mirror write was expected to fail")
+    return rows.select(*LANDED_COLUMNS)
+
+
+def mirror_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver over landed bars mirrored into an empty database; the SQL
+    table read back."""
+    run = new_run_dir(spark, "mirror-silver")
+    mirror = default_mirror(spark, run)
+    outcome = mirror.write(silver_project(landed(spark, root)), "silver")
+    if not outcome.ok:
+        raise RuntimeError(outcome.error)
+    return mirror.read(spark, "silver").select("ticker", "trade_date", "price")
+
+
+def mirror_gold_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Promote landed bars through silver and gold, mirroring each tier's
+    batch; the SQL gold table read back."""
+    run = new_run_dir(spark, "mirror-tiers")
+    lake, mirror = Lake(spark, f"{run}/lake"), default_mirror(spark, run)
+    bronze = lake.append("bronze", landed(spark, root))
+    mirror.write(bronze, "bronze")
+    silver, _ = flows.promote_to_silver(lake, "append", mirror)
+    flows.promote_to_gold(lake, "append", mirror)
+    return mirror.read(spark, "gold").select(*GOLD_COLUMNS)
+
+
+def partitioned_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Gold over landed bars written partitioned by ticker and year, twice
+    (the rerun replaces its partitions); the table read back."""
+    run = new_run_dir(spark, "partitioned-gold")
+    gold = gold_over_landed(spark, root).withColumn("year", F.year("trade_date"))
+    path = f"{run}/gold"
+    write_partitioned(gold, path, ["ticker", "year"])
+    write_partitioned(gold, path, ["ticker", "year"])
+    schema = gold.schema
+    return spark.read.schema(schema).parquet(path).select(*GOLD_COLUMNS, "year")

@@ -1,0 +1,19 @@
+"""Reference SQL for the jobs in ``pricelake.jobs``.
+
+Each ``.sql`` file states, over the raw tables registered as views under
+their own names, what one job returns.  The tests run these statements in
+DuckDB and compare their rows with the Spark job's.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Statement text by job name (the file name without ``.sql``)."""
+    out = {}
+    for item in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
+        if item.name.endswith(".sql"):
+            out[item.name[: -len(".sql")]] = item.read_text()
+    return out
