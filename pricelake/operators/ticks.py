@@ -20,7 +20,8 @@ TICK_COLUMNS = ["tick_id", "ticker", "ts", "price", "size", "venue", "conditions
 
 def first_arrival_order():
     """Order in which the first copy of a trade wins: earliest arrival, then
-    the greatest (price, size, ts, venue, ticker) with NULLs losing."""
+    the greatest (price, size, ts, venue, ticker, conditions) with NULLs
+    losing; the last key only separates copies that differ in nothing else."""
     return F.struct(
         (-F.unix_micros("received_at")).alias("k0"),
         F.col("price").alias("k1"),
@@ -28,6 +29,7 @@ def first_arrival_order():
         F.col("ts").alias("k3"),
         F.col("venue").alias("k4"),
         F.col("ticker").alias("k5"),
+        F.col("conditions").alias("k6"),
     )
 
 

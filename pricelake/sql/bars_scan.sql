@@ -1,0 +1 @@
+SELECT * FROM landed_bars
