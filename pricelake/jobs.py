@@ -28,7 +28,7 @@ from pricelake.operators.bars import (
 )
 from pricelake.operators.correlation import return_correlations
 from pricelake.operators.features import gold_features
-from pricelake.plans import flows
+from pricelake.plans import flows, incremental
 from pricelake.plans.lake import Lake, write_partitioned
 from pricelake.plans.mirror import SqlMirror, timestamps_to_text
 from pricelake.schemas import GOLD_COLUMNS, LANDED_BARS
@@ -431,3 +431,31 @@ def partitioned_gold(spark: SparkSession, root: str) -> DataFrame:
     write_partitioned(gold, path, ["ticker", "year"])
     schema = gold.schema
     return spark.read.schema(schema).parquet(path).select(*GOLD_COLUMNS, "year")
+
+
+# ---- incremental ----------------------------------------------------------
+
+
+def gold_for_late_batch(spark: SparkSession, root: str, cutoff: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Gold for the silver rows landed from ``cutoff`` (UTC) on, with the
+    rows landed before it stored as history and used as warm-up; the new
+    gold rows are appended to the gold table and returned read back."""
+    run = new_run_dir(spark, "incremental-gold")
+    lake = Lake(spark, f"{run}/lake")
+    rows = landed(spark, root)
+    tagged = rows.withColumn("_old", F.col("landed_at") < utc_instant(cutoff))
+    lake.append("silver", silver_project(tagged.where(F.col("_old"))))
+    new = silver_project(tagged.where(~F.col("_old")))
+    gold = incremental.gold_for_new_rows(lake.read("silver", columns=["ticker", "trade_date", "price"]), new)
+    return lake.append("gold", gold.select(*GOLD_COLUMNS))
+
+
+def gold_as_landed(spark: SparkSession, root: str) -> DataFrame:
+    """Gold for every landed row as of its own arrival (batch form of the
+    refresh-on-new-files stream)."""
+    rows = landed(spark, root).select(
+        "ticker", F.col("Date").alias("trade_date"), nan_to_null("Close").alias("price"), "batch_id", "landed_at"
+    )
+    return incremental.gold_as_of_arrival(None, rows).select(
+        "ticker", "trade_date", "price", "batch_id", "moving_avg_7d", "moving_avg_30d", "volatility_30d", "high_30d", "low_30d"
+    )

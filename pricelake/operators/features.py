@@ -29,17 +29,20 @@ def gold_features(
     value: str = "price",
     chunk_rows: int | str | None = "auto",
     tie_break: bool = True,
+    then_by: list | None = None,
 ) -> DataFrame:
     """Add moving_avg_7d, moving_avg_30d, volatility_30d, high_30d and low_30d.
 
     Rows of a ticker are ordered by time, then (``tie_break``) by price with
-    NULLs first, so equal timestamps get a reproducible order.  All five
+    NULLs first, so equal timestamps get a reproducible order; ``then_by``
+    adds further sort keys for rows equal in both.  All five
     columns share one partitioning and order, so Catalyst plans one exchange,
     one sort and one window operator for them.
     """
     order = [F.col(time).asc_nulls_first()]
     if tie_break:
         order.append(F.col(value).asc_nulls_first())
+    order.extend(then_by or [])
     price = F.col(value)
 
     def columns(window: WindowSpec) -> dict:
