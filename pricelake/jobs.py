@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.cleaning import nan_to_null
 from pricelake.functions.timecols import month_start, utc_instant, week_start
-from pricelake.operators import approx, calendar, quality, ranking, requests, returns, ticks
+from pricelake.operators import approx, calendar, models, quality, ranking, requests, returns, ticks
 from pricelake.operators.bars import (
     conform_bars,
     current_bars,
@@ -459,3 +459,18 @@ def gold_as_landed(spark: SparkSession, root: str) -> DataFrame:
     return incremental.gold_as_of_arrival(None, rows).select(
         "ticker", "trade_date", "price", "batch_id", "moving_avg_7d", "moving_avg_30d", "volatility_30d", "high_30d", "low_30d"
     )
+
+
+# ---- models ---------------------------------------------------------------
+
+
+def direction_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every current bar scored with the probability that the next close rises."""
+    scored, _, _ = models.direction_classifier(current_bars(landed(spark, root)))
+    return scored
+
+
+def regimes(spark: SparkSession, root: str) -> DataFrame:
+    """Ticker-days grouped into volatility and trend regimes."""
+    assigned, _ = models.regime_clusters(current_bars(landed(spark, root)))
+    return assigned

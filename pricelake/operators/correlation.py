@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE_TICKERS = 256
-BLOCK_DAYS = 64
+TILE_TICKERS = 128
+BLOCK_DAYS = 256
 
 _PARTIAL_SCHEMA = (
     "ticker_a string, ticker_b string, n long, sa double, sb double, saa double, sbb double, sab double, "
