@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricelake.functions.cleaning import nan_to_null
 from pricelake.functions.timecols import month_start, utc_instant, week_start
-from pricelake.operators import approx, calendar, models, quality, ranking, requests, returns, ticks
+from pricelake.operators import approx, calendar, features, models, quality, ranking, requests, returns, ticks
 from pricelake.operators.bars import (
     conform_bars,
     current_bars,
@@ -474,3 +474,56 @@ def regimes(spark: SparkSession, root: str) -> DataFrame:
     """Ticker-days grouped into volatility and trend regimes."""
     assigned, _ = models.regime_clusters(current_bars(landed(spark, root)))
     return assigned
+
+
+# ---- single tier writes and single features ------------------------------
+
+
+def append_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bars appended unchanged to a new bronze table and mirrored;
+    the appended rows read back."""
+    run = new_run_dir(spark, "bronze-append")
+    rows = Lake(spark, f"{run}/lake").append("bronze", landed(spark, root))
+    default_mirror(spark, run).write(rows, "bronze")
+    return rows
+
+
+def append_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver projection of landed bars appended and mirrored; the batch read back."""
+    run = new_run_dir(spark, "silver-append")
+    rows = Lake(spark, f"{run}/lake").append("silver", silver_project(landed(spark, root)))
+    default_mirror(spark, run).write(rows, "silver")
+    return rows
+
+
+def append_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Gold over the silver projection appended and mirrored; the batch read back."""
+    run = new_run_dir(spark, "gold-append")
+    gold = gold_features(silver_project(landed(spark, root)), chunk_rows="auto").select(*GOLD_COLUMNS)
+    rows = Lake(spark, f"{run}/lake").append("gold", gold)
+    default_mirror(spark, run).write(rows, "gold")
+    return rows
+
+
+def frame_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return features.trailing_frame_sizes(silver_project(landed(spark, root)))
+
+
+def moving_avg_7(spark: SparkSession, root: str) -> DataFrame:
+    return features.moving_average(silver_project(landed(spark, root)), 7)
+
+
+def moving_avg_30(spark: SparkSession, root: str) -> DataFrame:
+    return features.moving_average(silver_project(landed(spark, root)), 30)
+
+
+def volatility_30(spark: SparkSession, root: str) -> DataFrame:
+    return features.rolling_volatility(silver_project(landed(spark, root)), 30)
+
+
+def high_30(spark: SparkSession, root: str) -> DataFrame:
+    return features.rolling_high(silver_project(landed(spark, root)), 30)
+
+
+def low_30(spark: SparkSession, root: str) -> DataFrame:
+    return features.rolling_low(silver_project(landed(spark, root)), 30)

@@ -56,3 +56,69 @@ def gold_features(
         }
 
     return rolling(silver, [key], order, time, max(short, long) - 1, columns, chunk_rows)
+
+
+def _series_order(time: str, value: str) -> list:
+    return [F.col(time).asc_nulls_first(), F.col(value).asc_nulls_first()]
+
+
+def rolling_statistic(
+    silver: DataFrame,
+    name: str,
+    statistic,
+    bars: int,
+    key: str = "ticker",
+    time: str = "trade_date",
+    value: str = "price",
+    chunk_rows: int | str | None = "auto",
+) -> DataFrame:
+    """Add one rolling statistic of ``value`` over the trailing ``bars`` rows.
+
+    ``statistic`` is an aggregate such as ``F.avg`` or ``F.stddev_samp``.
+    The gold features are the five instances of this with 7 and 30 bars.
+    """
+    price = F.col(value)
+    return rolling(
+        silver,
+        [key],
+        _series_order(time, value),
+        time,
+        bars - 1,
+        lambda w: {name: statistic(price).over(trailing_frame(w, bars))},
+        chunk_rows,
+    )
+
+
+def moving_average(silver: DataFrame, bars: int = 7, **kw) -> DataFrame:
+    """Mean price of the trailing ``bars`` rows (``moving_avg_<bars>d``)."""
+    return rolling_statistic(silver, f"moving_avg_{bars}d", F.avg, bars, **kw)
+
+
+def rolling_volatility(silver: DataFrame, bars: int = 30, **kw) -> DataFrame:
+    """Sample standard deviation of price over the trailing ``bars`` rows."""
+    return rolling_statistic(silver, f"volatility_{bars}d", F.stddev_samp, bars, **kw)
+
+
+def rolling_high(silver: DataFrame, bars: int = 30, **kw) -> DataFrame:
+    """Highest closing price of the trailing ``bars`` rows."""
+    return rolling_statistic(silver, f"high_{bars}d", F.max, bars, **kw)
+
+
+def rolling_low(silver: DataFrame, bars: int = 30, **kw) -> DataFrame:
+    """Lowest closing price of the trailing ``bars`` rows."""
+    return rolling_statistic(silver, f"low_{bars}d", F.min, bars, **kw)
+
+
+def trailing_frame_sizes(silver: DataFrame, sizes=(7, 30), key: str = "ticker", time: str = "trade_date", value: str = "price") -> DataFrame:
+    """Rows in each trailing frame (``frame_7``, ``frame_30``), NULL prices
+    included: shows that frames count rows and that early rows get short
+    frames."""
+    return rolling(
+        silver,
+        [key],
+        _series_order(time, value),
+        time,
+        max(sizes) - 1,
+        lambda w: {f"frame_{n}": F.count(F.lit(1)).over(trailing_frame(w, n)) for n in sizes},
+        "auto",
+    )
