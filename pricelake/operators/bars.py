@@ -126,22 +126,25 @@ def period_filter(
     return joined.where(in_period(t, F.col("_as_of"), period)).select(*bars.columns)
 
 
-def current_bars(landed: DataFrame, extra: Iterable[str] = ("Dividends", "batch_id", "landed_at")) -> DataFrame:
+def current_bars(landed: DataFrame, keep_dividends: bool = False) -> DataFrame:
     """One current version of every daily bar.
 
     Rows with a NULL Date are dropped, tickers are trimmed and upper-cased and
     NaN prices become NULL.  For each (ticker, Date) the winner is the row
     with the latest ``landed_at``, then the larger ``batch_id``, then the
-    greatest (Close, High, Low, Open, Volume) with NULLs losing.
+    greatest (Close, High, Low, Open, Volume) with NULLs losing; with
+    ``keep_dividends`` the Dividends column is carried (and breaks any tie
+    left), otherwise it is not read.
 
     This is a max over a struct, so Spark combines versions map-side before
     the shuffle: a bar delivered a million times sends one row per task.
     """
-    extra = [c for c in extra if c in landed.columns and c not in ("batch_id", "landed_at")]
+    extra = ["Dividends"] if keep_dividends and "Dividends" in landed.columns else []
     cleaned = prices_nan_to_null(landed.where(F.col("Date").isNotNull())).withColumn("ticker", symbol_key("ticker"))
     order = ["landed_at", "batch_id", "Close", "High", "Low", "Open", "Volume", *extra]
     best = cleaned.groupBy("ticker", "Date").agg(F.max(F.struct(*order)).alias("_v"))
-    return best.select("ticker", "Date", *[F.col(f"_v.{c}").alias(c) for c in ["Open", "High", "Low", "Close", "Volume", *extra, "batch_id", "landed_at"]])
+    out = ["Open", "High", "Low", "Close", "Volume", *extra, "batch_id", "landed_at"]
+    return best.select("ticker", "Date", *[F.col(f"_v.{c}").alias(c) for c in out])
 
 
 _WIDE = re.compile(r"^(Open|High|Low|Close|Volume)_(.+)$")

@@ -18,25 +18,32 @@ from pricelake.functions.timecols import instant_bucket, parse_intraday, utc_day
 TICK_COLUMNS = ["tick_id", "ticker", "ts", "price", "size", "venue", "conditions", "received_at"]
 
 
-def first_arrival_order():
+def first_arrival_order(with_conditions: bool = True):
     """Order in which the first copy of a trade wins: earliest arrival, then
-    the greatest (price, size, ts, venue, ticker, conditions) with NULLs
-    losing; the last key only separates copies that differ in nothing else."""
-    return F.struct(
+    the greatest (price, size, ts, venue, ticker) with NULLs losing.
+
+    ``conditions`` is the last key; it only separates copies equal in every
+    other column, so it is left out (and not read) when the result does not
+    carry the conditions.
+    """
+    keys = [
         (-F.unix_micros("received_at")).alias("k0"),
         F.col("price").alias("k1"),
         F.col("size").alias("k2"),
         F.col("ts").alias("k3"),
         F.col("venue").alias("k4"),
         F.col("ticker").alias("k5"),
-        F.col("conditions").alias("k6"),
-    )
+    ]
+    if with_conditions:
+        keys.append(F.col("conditions").alias("k6"))
+    return F.struct(*keys)
 
 
 def unique_trades(ticks: DataFrame, columns: Sequence[str] = TICK_COLUMNS) -> DataFrame:
     """One row per ``tick_id``: the first copy to arrive, values unchanged."""
     payload = [c for c in columns if c != "tick_id"]
-    best = ticks.groupBy("tick_id").agg(F.max_by(F.struct(*payload), first_arrival_order()).alias("_t"))
+    order = first_arrival_order(with_conditions="conditions" in payload)
+    best = ticks.groupBy("tick_id").agg(F.max_by(F.struct(*payload), order).alias("_t"))
     return best.select("tick_id", *[F.col(f"_t.{c}").alias(c) for c in payload])
 
 
