@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from pricelake.functions.cleaning import nan_to_null, symbol_key
 from pricelake.operators.features import gold_features
+from pricelake.operators.series import rolling
 from pricelake.plans.lake import Lake
 from pricelake.schemas import FEATURE_COLUMNS
 from pricelake.session import shared_dir
@@ -133,6 +134,42 @@ def gold_for_new_rows(
     return gold.where(F.col("_new")).select(*cols, *FEATURE_COLUMNS)
 
 
+_IDENT = ["trade_date", "price", "landed_at", "batch_id", "_id"]
+
+
+def _visible_predecessors(late: DataFrame, seen: DataFrame, k: int, years_back: int | None) -> DataFrame:
+    """For each late row, the ``k`` nearest rows of its ticker that come
+    before it in order and landed no later than it, ranked 1..k.
+
+    With ``years_back`` only rows dated in the row's year or the
+    ``years_back`` years before it are considered (join on ticker and year).
+    """
+    r, s = late.alias("r"), seen.alias("s")
+    cond = (F.col("s.ticker") == F.col("r.ticker")) & (F.col("s.landed_at") <= F.col("r.landed_at"))
+    cond = cond & (F.struct(*[F.col(f"s.{c}") for c in _IDENT]) < F.struct(*[F.col(f"r.{c}") for c in _IDENT]))
+    if years_back is not None:
+        y = F.year("trade_date")
+        r = late.withColumn("_y", F.explode(F.sequence(y - years_back, y))).alias("r")
+        s = seen.withColumn("_y", F.year("trade_date")).alias("s")
+        cond = cond & (F.col("s._y") == F.col("r._y"))
+    pairs = r.join(s, cond, "inner").select(
+        F.col("r._id").alias("_id"),
+        F.col("s.trade_date").alias("_t"),
+        F.col("s.price").alias("_p"),
+        F.col("s.landed_at").alias("_l"),
+        F.col("s.batch_id").alias("_b"),
+        F.col("s._id").alias("_sid"),
+    )
+    nearest = Window.partitionBy("_id").orderBy(
+        F.col("_t").desc_nulls_last(),
+        F.col("_p").desc_nulls_last(),
+        F.col("_l").desc(),
+        F.col("_b").desc(),
+        F.col("_sid").desc_nulls_last(),
+    )
+    return pairs.withColumn("_rank", F.row_number().over(nearest)).where(F.col("_rank") <= k)
+
+
 def gold_as_of_arrival(
     history: DataFrame | None,
     new: DataFrame,
@@ -146,10 +183,11 @@ def gold_as_of_arrival(
     ``landed_at``.  Rows of a ticker are ordered by (trade_date, price NULLs
     first, landed_at, batch_id).  A row whose ``long - 1`` predecessors in
     that order all landed no later than it sees exactly those rows, so its
-    features come from one ordinary window.  Only rows preceded by a
-    later-landed row (a late delivery) take the exact path: a join with the
-    earlier-landed rows of the ticker before it, limited to the nearest
-    ``long - 1`` inside each task.
+    features come from one ordinary window (split like any rolling window
+    when a ticker is very large).  Only rows preceded by a later-landed row
+    (a late delivery) take the exact path: a join with the earlier-landed
+    rows of the ticker before it, limited to the nearest ``long - 1`` inside
+    each task.
     """
     cols = ["ticker", "trade_date", "price", "batch_id", "landed_at"]
     spark = new.sparkSession
@@ -166,49 +204,35 @@ def gold_as_of_arrival(
         F.col("batch_id").asc(),
         F.col("_id").asc_nulls_first(),
     ]
-    w = Window.partitionBy("ticker").orderBy(*order)
     price = F.col("price")
-    ws, wl = w.rowsBetween(1 - short, 0), w.rowsBetween(1 - long, 0)
-    framed = rows.withColumns(
-        {
+    feats = [f"moving_avg_{short}d", f"moving_avg_{long}d", f"volatility_{long}d", f"high_{long}d", f"low_{long}d"]
+
+    def columns(w):
+        ws, wl = w.rowsBetween(1 - short, 0), w.rowsBetween(1 - long, 0)
+        return {
             "_latest_before": F.max("landed_at").over(w.rowsBetween(1 - long, -1)),
-            f"moving_avg_{short}d": F.avg(price).over(ws),
-            f"moving_avg_{long}d": F.avg(price).over(wl),
-            f"volatility_{long}d": F.stddev_samp(price).over(wl),
-            f"high_{long}d": F.max(price).over(wl),
-            f"low_{long}d": F.min(price).over(wl),
+            feats[0]: F.avg(price).over(ws),
+            feats[1]: F.avg(price).over(wl),
+            feats[2]: F.stddev_samp(price).over(wl),
+            feats[3]: F.max(price).over(wl),
+            feats[4]: F.min(price).over(wl),
         }
-    ).where(F.col("_new"))
-    feats = [f"moving_avg_{short}d", f"moving_avg_{long}d", f"volatility_{long}d", f"high_{long}d", f"low_{long}d"]
+
+    framed = rolling(rows, ["ticker"], order, "trade_date", long - 1, columns, "auto").where(F.col("_new"))
     clean = framed.where(F.col("_latest_before").isNull() | (F.col("_latest_before") <= F.col("landed_at")))
     late = framed.where(F.col("_latest_before") > F.col("landed_at")).select(*cols, "_id")
-    ident = ["trade_date", "price", "landed_at", "batch_id", "_id"]
-
-    seen = rows.select(*cols, "_id").alias("s")
-    r = late.alias("r")
-    cond = (
-        (F.col("s.ticker") == F.col("r.ticker"))
-        & (F.col("s.landed_at") <= F.col("r.landed_at"))
-        & (
-            F.struct(*[F.col(f"s.{c}") for c in ident]) < F.struct(*[F.col(f"r.{c}") for c in ident])
-        )
-    )
-    before = r.join(seen, cond, "inner").select(
-        F.col("r._id").alias("_id"),
-        F.col("s.trade_date").alias("_t"),
-        F.col("s.price").alias("_p"),
-        F.col("s.landed_at").alias("_l"),
-        F.col("s.batch_id").alias("_b"),
-        F.col("s._id").alias("_sid"),
-    )
-    nearest = Window.partitionBy("_id").orderBy(
-        F.col("_t").desc_nulls_last(),
-        F.col("_p").desc_nulls_last(),
-        F.col("_l").desc(),
-        F.col("_b").desc(),
-        F.col("_sid").desc_nulls_last(),
-    )
-    before = before.withColumn("_rank", F.row_number().over(nearest)).where(F.col("_rank") <= long - 1)
+    late = late.checkpoint(eager=True)
+    seen = rows.select(*cols, "_id")
+
+    # Nearest earlier-landed predecessors of each late row: first among the
+    # rows of the same and the previous calendar year (an equi-join on
+    # (ticker, year), so a busy ticker is spread over years), then, for the
+    # few rows that found fewer than long - 1 there, over the whole ticker.
+    near = _visible_predecessors(late, seen, long - 1, years_back=1)
+    found = near.groupBy("_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= long - 1).select("_id")
+    rest = late.join(found, "_id", "left_anti")
+    far = _visible_predecessors(rest, seen, long - 1, years_back=None)
+    before = near.join(found, "_id", "left_semi").unionByName(far)
     own = late.select("_id", F.col("price").alias("_p"), F.lit(0).alias("_rank"))
     frame = before.select("_id", "_p", "_rank").unionByName(own)
     p = F.col("_p")

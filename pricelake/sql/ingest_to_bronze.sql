@@ -30,9 +30,9 @@ batch AS (
     WHERE (c.Date <= e.end_ts AND (
         e.period = 'max'
         OR (e.period = 'ytd' AND c.Date >= make_timestamp(year(e.end_ts), 1, 1, 0, 0, 0))
-        OR (e.period LIKE '%wk' AND c.Date > e.end_ts - to_days(7 * CAST(regexp_extract(e.period, '^([0-9]+)', 1) AS INTEGER)))
-        OR (e.period LIKE '%mo' AND c.Date > e.end_ts - to_months(CAST(regexp_extract(e.period, '^([0-9]+)', 1) AS INTEGER)))
-        OR (e.period LIKE '%y' AND e.period <> 'max' AND c.Date > e.end_ts - to_years(CAST(regexp_extract(e.period, '^([0-9]+)', 1) AS INTEGER)))
-        OR (e.period NOT LIKE '%wk' AND e.period LIKE '%d' AND c.Date > e.end_ts - to_days(CAST(regexp_extract(e.period, '^([0-9]+)', 1) AS INTEGER)))))
+        OR (e.period LIKE '%wk' AND c.Date > e.end_ts - to_days(7 * TRY_CAST(regexp_extract(e.period, '^([0-9]+)', 1) AS INTEGER)))
+        OR (e.period LIKE '%mo' AND c.Date > e.end_ts - to_months(TRY_CAST(regexp_extract(e.period, '^([0-9]+)', 1) AS INTEGER)))
+        OR (e.period LIKE '%y' AND e.period <> 'max' AND c.Date > e.end_ts - to_years(TRY_CAST(regexp_extract(e.period, '^([0-9]+)', 1) AS INTEGER)))
+        OR (e.period NOT LIKE '%wk' AND e.period LIKE '%d' AND c.Date > e.end_ts - to_days(TRY_CAST(regexp_extract(e.period, '^([0-9]+)', 1) AS INTEGER)))))
 )
 SELECT * FROM batch

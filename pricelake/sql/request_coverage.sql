@@ -17,10 +17,10 @@ hits AS (
     WHERE (d.Date <= r.end_ts AND (
         r.period = 'max'
         OR (r.period = 'ytd' AND d.Date >= make_timestamp(year(r.end_ts), 1, 1, 0, 0, 0))
-        OR (r.period LIKE '%wk' AND d.Date > r.end_ts - to_days(7 * CAST(regexp_extract(r.period, '^([0-9]+)', 1) AS INTEGER)))
-        OR (r.period LIKE '%mo' AND d.Date > r.end_ts - to_months(CAST(regexp_extract(r.period, '^([0-9]+)', 1) AS INTEGER)))
-        OR (r.period LIKE '%y' AND r.period <> 'max' AND d.Date > r.end_ts - to_years(CAST(regexp_extract(r.period, '^([0-9]+)', 1) AS INTEGER)))
-        OR (r.period NOT LIKE '%wk' AND r.period LIKE '%d' AND d.Date > r.end_ts - to_days(CAST(regexp_extract(r.period, '^([0-9]+)', 1) AS INTEGER)))))
+        OR (r.period LIKE '%wk' AND d.Date > r.end_ts - to_days(7 * TRY_CAST(regexp_extract(r.period, '^([0-9]+)', 1) AS INTEGER)))
+        OR (r.period LIKE '%mo' AND d.Date > r.end_ts - to_months(TRY_CAST(regexp_extract(r.period, '^([0-9]+)', 1) AS INTEGER)))
+        OR (r.period LIKE '%y' AND r.period <> 'max' AND d.Date > r.end_ts - to_years(TRY_CAST(regexp_extract(r.period, '^([0-9]+)', 1) AS INTEGER)))
+        OR (r.period NOT LIKE '%wk' AND r.period LIKE '%d' AND d.Date > r.end_ts - to_days(TRY_CAST(regexp_extract(r.period, '^([0-9]+)', 1) AS INTEGER)))))
 )
 SELECT r.request_id, r.ticker, r.period, count(h.Date) AS bars, min(h.Date) AS first_date, max(h.Date) AS last_date
 FROM r LEFT JOIN hits h USING (request_id)
