@@ -48,10 +48,14 @@ def conflicts(table: T.StructType | None, batch: T.StructType) -> list[str]:
 class Lake:
     """Tables ``<root>/<name>`` written in ``fmt``."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", rebalance: bool = False):
+        """``rebalance`` adds a rebalancing shuffle before each write so that
+        adaptive execution writes fewer, evenly sized files (worth it when a
+        batch arrives in many small or skewed partitions)."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.rebalance = rebalance
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -83,6 +87,8 @@ class Lake:
 
     def _write(self, table: str, batch: DataFrame, mode: str) -> str:
         load = f"L{uuid.uuid4().hex}"
+        if self.rebalance:
+            batch = batch.hint("rebalance")
         writer = batch.withColumn(LOAD_COLUMN, F.lit(load)).write.format(self.fmt).mode(mode).partitionBy(LOAD_COLUMN)
         if self.fmt == "delta":
             writer = writer.option("mergeSchema", "true")

@@ -59,15 +59,23 @@ class SqlMirror:
         url: str,
         properties: dict[str, str] | None = None,
         daily: bool = True,
-        partitions: int | None = 8,
-        batchsize: int = 1000,
+        partitions: int | None = None,
+        batchsize: int = 5000,
     ):
         self.url = url
         self.properties = dict(properties or {})
         self.daily = daily
+        if partitions is None:
+            # An embedded database lives in one process: parallel writers only contend.
+            partitions = 1 if self.embedded else 8
         self.partitions = partitions
         self.batchsize = batchsize
 
+    @property
+    def embedded(self) -> bool:
+        """True for an in-process database (such as embedded Derby)."""
+        return self.url.startswith("jdbc:derby:") and not self.url.startswith("jdbc:derby://")
+
     def _props(self) -> dict[str, str]:
         return {"batchsize": str(self.batchsize), **self.properties}
 

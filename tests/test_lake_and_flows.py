@@ -136,3 +136,14 @@ def test_timestamps_to_text_formats(spark):
     )
     r = timestamps_to_text(df).collect()[0]
     assert (r.Date, r.landed_at, r.Datetime) == ("2024-01-01", "2024-01-02 03:04:05", "2024-01-01 13:30:00")
+
+
+def test_rebalanced_writes_keep_every_row(spark, tmp_dir):
+    lake = Lake(spark, tmp_dir, rebalance=True)
+    rows = lake.append("t", ramp(spark, 35).repartition(7))
+    assert rows.count() == 35 and lake.read("t").count() == 35
+
+
+def test_embedded_mirror_uses_one_writer():
+    assert SqlMirror("jdbc:derby:/tmp/x;create=true").partitions == 1
+    assert SqlMirror("jdbc:postgresql://db/lake").partitions == 8
