@@ -13,6 +13,12 @@ from pyspark.sql import types as T
 from pricelake.schemas import LANDED_BARS
 
 TEXT_FORMATS = ("csv", "json")
+# Text forms of timestamps: wall times without zone, instants with their offset,
+# both to the microsecond (the fraction may be shorter when reading).
+NTZ_READ = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+LTZ_READ = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+NTZ_WRITE = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+LTZ_WRITE = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,12 +43,21 @@ def read_bars(
         return (
             reader.option("header", True)
             .option("mode", "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("nanValue", "NaN")
-            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+            .option("timestampNTZFormat", NTZ_READ)
+            .option("timestampFormat", LTZ_READ)
             .csv(path)
         )
     if fmt == "json":
-        return reader.option("mode", "PERMISSIVE").option("allowNonNumericNumbers", True).json(path)
+        return (
+            reader.option("mode", "PERMISSIVE")
+            .option("allowNonNumericNumbers", True)
+            .option("timestampNTZFormat", NTZ_READ)
+            .option("timestampFormat", LTZ_READ)
+            .json(path)
+        )
     if fmt == "parquet":
         return reader.parquet(path)
     return reader.format(fmt).load(path)
@@ -51,8 +66,12 @@ def read_bars(
 def write_bars(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write bars in a landing format (used to stage text copies of a table)."""
     writer = df.write.mode("overwrite")
+    if fmt in TEXT_FORMATS:
+        writer = writer.option("timestampNTZFormat", NTZ_WRITE).option("timestampFormat", LTZ_WRITE)
     if fmt == "csv":
-        writer.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+        # Symbols keep surrounding white space: it is part of the value as landed.
+        writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        writer.option("header", True).csv(path)
     elif fmt == "json":
         writer.json(path)
     else:
