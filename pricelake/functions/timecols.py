@@ -7,6 +7,7 @@ result is the same whatever ``spark.sql.session.timeZone`` says.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import Column
@@ -23,6 +24,17 @@ def utc_wall_time(ts: str | Column) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col_of(ts).cast("timestamp_ntz"))
 
 
+def wall_literal(value) -> Column:
+    """A wall time (``datetime`` without zone, or ``yyyy-MM-dd[ HH:mm:ss]``
+    text) as a TIMESTAMP_NTZ literal.  Going through text keeps the value
+    independent of the session and process time zones."""
+    if isinstance(value, dt.datetime):
+        value = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        value = value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def utc_instant(text: str) -> Column:
     """A literal ``yyyy-MM-dd HH:mm:ss`` read as a UTC instant."""
     wall = F.lit(text).cast("timestamp_ntz")

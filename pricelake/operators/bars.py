@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from pricelake.functions.cleaning import nan_to_null, symbol_key, whole_number
 from pricelake.functions.requests import check_request, in_period
+from pricelake.functions.timecols import wall_literal
 from pricelake.schemas import OHLCV
 
 PRICES = ["Open", "High", "Low", "Close"]
@@ -119,7 +120,7 @@ def period_filter(
     check_request("X", period, "1d")
     t = F.col(time)
     if as_of is not None:
-        end = F.lit(as_of).cast("timestamp_ntz")
+        end = wall_literal(as_of)
         return bars.where(t.isNotNull() & in_period(t, end, period))
     latest = bars.where(t.isNotNull()).groupBy(ticker).agg(F.max(time).alias("_as_of"))
     joined = bars.where(t.isNotNull()).join(latest, on=ticker, how="inner")
