@@ -39,6 +39,7 @@ LANDED_COLUMNS = [f.name for f in LANDED_BARS.fields]
 
 
 def landed(spark: SparkSession, root: str) -> DataFrame:
+    """The landed bar files under ``root`` with the landed-bars schema."""
     return read_bars(spark, f"{root.rstrip('/')}/landed_bars.parquet")
 
 
@@ -129,14 +130,17 @@ def gold_over_hourly_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's gold features on its latest current bar."""
     return ranking.latest_snapshot(gold_over_current_bars(spark, root))
 
 
 def rank_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers ranked per date by 30-bar price volatility, most volatile first."""
     return ranking.volatility_rank(gold_over_current_bars(spark, root))
 
 
 def crossovers(spark: SparkSession, root: str) -> DataFrame:
+    """Bars where the 7-bar average crosses the 30-bar average, up or down."""
     return ranking.ma_crossovers(gold_over_current_bars(spark, root))
 
 
@@ -144,10 +148,12 @@ def crossovers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resample_trades(spark: SparkSession, root: str, interval: str = "1h") -> DataFrame:
+    """Trade ticks rolled up into OHLCV bars of ``interval`` (default one hour)."""
     return ticks.resample_ticks(read_table(spark, root, "trade_ticks"), interval)
 
 
 def _roll_up(current: DataFrame, label: str, bucket) -> DataFrame:
+    """Current daily bars rolled up to the bucket in ``bucket`` (labelled ``label``)."""
     rows = current.withColumn(label, bucket)
     return rows.groupBy("ticker", label).agg(
         F.min_by("Open", F.when(F.col("Open").isNotNull(), F.col("Date"))).alias("Open"),
@@ -173,62 +179,76 @@ def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _returns(spark: SparkSession, root: str) -> DataFrame:
+    """Bar-to-bar returns of the current daily bars."""
     return returns.daily_returns(current_bars(landed(spark, root)))
 
 
 def bar_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's bar-to-bar simple and log returns over current bars."""
     return _returns(spark, root)
 
 
 def annual_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's annualised volatility of daily returns over its whole history."""
     return returns.annualized_return_volatility(_returns(spark, root))
 
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Annualised volatility of each bar's last 30 returns."""
     return returns.rolling_return_volatility(_returns(spark, root), 30)
 
 
 def ewma_vol(spark: SparkSession, root: str, lam: float = 0.94) -> DataFrame:
+    """Exponentially weighted return volatility per bar (decay ``lam``)."""
     return returns.ewma_volatility(_returns(spark, root), lam)
 
 
 def growth_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Compound annual growth between each ticker's first and last valid closes."""
     return returns.cagr(current_bars(landed(spark, root))).select(
         "ticker", "first_date", "last_date", "first_close", "last_close", "cagr"
     )
 
 
 def trend_slopes(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares trend of log close against days, with goodness of fit."""
     return returns.trend_slope(current_bars(landed(spark, root)))
 
 
 def drawdowns(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's largest fall from a running peak close, with its dates."""
     return returns.max_drawdown(current_bars(landed(spark, root)))
 
 
 def movers(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest gains and losses per trading date."""
     return ranking.top_movers(_returns(spark, root))
 
 
 def correlations(spark: SparkSession, root: str, symbols=None) -> DataFrame:
+    """Return correlation of every ticker pair over their common dates."""
     return return_correlations(_returns(spark, root), symbols)
 
 
 def gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of missing weekdays between each ticker's first and last bar."""
     return calendar.gap_report(landed(spark, root))
 
 
 def filled_business_days(spark: SparkSession, root: str) -> DataFrame:
+    """One row per ticker and weekday with the last known close carried forward."""
     return calendar.forward_fill_business_days(current_bars(landed(spark, root)))
 
 
 def stale_runs(spark: SparkSession, root: str, min_bars: int = 3) -> DataFrame:
+    """Runs of at least ``min_bars`` consecutive bars with an unchanged close."""
     return calendar.stale_price_runs(current_bars(landed(spark, root)), min_bars).select(
         "ticker", "run_start", "run_end", "bars", "Close"
     )
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-ticker counts of data problems in the landed bars."""
     return quality.bar_quality_report(landed(spark, root))
 
 
@@ -236,18 +256,22 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_tickers_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of distinct tickers trading on each UTC day."""
     return approx.distinct_tickers_per_day(read_table(spark, root, "trade_ticks"))
 
 
 def close_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated 5th, 50th and 95th percentile close per ticker."""
     return approx.close_quantiles(current_bars(landed(spark, root)))
 
 
 def market_tail_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated 1st and 5th percentile of returns across tickers per date."""
     return approx.market_return_quantiles(_returns(spark, root))
 
 
 def busy_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers holding at least one percent of all trades, with trade counts."""
     return approx.heavy_hitters(read_table(spark, root, "trade_ticks"))
 
 
@@ -255,14 +279,17 @@ def busy_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """The trade feed reduced to the first copy of each trade."""
     return ticks.unique_trades(read_table(spark, root, "trade_ticks"))
 
 
 def vwap_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Volume-weighted price, volume and trade count per ticker and UTC day."""
     return ticks.daily_vwap(read_table(spark, root, "trade_ticks"))
 
 
 def late_trades(spark: SparkSession, root: str, max_delay_seconds: float = 300.0) -> DataFrame:
+    """Per ticker and day, trades that arrived later than ``max_delay_seconds``."""
     return ticks.late_ticks(read_table(spark, root, "trade_ticks"), max_delay_seconds)
 
 
@@ -278,10 +305,12 @@ def check_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Run requests naming several symbols split into one row per symbol."""
     return requests.expand_requests(read_table(spark, root, "bar_requests"))
 
 
 def coverage(spark: SparkSession, root: str) -> DataFrame:
+    """For each valid daily request, the stored bars inside its period."""
     return requests.request_coverage(read_table(spark, root, "bar_requests"), landed(spark, root))
 
 
@@ -306,6 +335,7 @@ def busiest_valid_request(spark: SparkSession, root: str) -> Row:
 
 
 def _request_inputs(spark: SparkSession, root: str):
+    """The busiest valid request and its download rows."""
     req = busiest_valid_request(spark, root)
     downloads = read_table(spark, root, "download_rows").where(F.col("request_id") == req.request_id)
     return req, downloads
@@ -340,6 +370,7 @@ def promote_landed_to_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staged_run(spark: SparkSession, root: str) -> DataFrame:
+    """One staged run of the busiest valid request on an empty lake; gold read back."""
     req, downloads = _request_inputs(spark, root)
     run = new_run_dir(spark, "staged")
     gold, _ = flows.run_staged(
@@ -360,6 +391,7 @@ def staged_run_overwrite(spark: SparkSession, root: str) -> DataFrame:
 
 
 def direct_run(spark: SparkSession, root: str) -> DataFrame:
+    """One direct run of the busiest valid request on an empty lake; its gold batch."""
     req, downloads = _request_inputs(spark, root)
     run = new_run_dir(spark, "direct")
     gold, _ = flows.run_direct(
@@ -369,6 +401,7 @@ def direct_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_every_request(spark: SparkSession, root: str) -> DataFrame:
+    """All pending valid requests ingested to bronze at once; the appended rows."""
     run = new_run_dir(spark, "ingest-all")
     rows, _ = flows.ingest_all_requests(
         Lake(spark, f"{run}/lake"),
@@ -380,6 +413,7 @@ def ingest_every_request(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Landed bars validated into bronze, bad rows quarantined; the good rows read back."""
     run = new_run_dir(spark, "land")
     good, _, _ = flows.land_bars_to_bronze(Lake(spark, f"{run}/lake"), landed(spark, root), default_mirror(spark, run))
     return good.select(*LANDED_COLUMNS)
@@ -506,24 +540,30 @@ def append_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frame_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows in each silver row's 7- and 30-row trailing frames."""
     return features.trailing_frame_sizes(silver_project(landed(spark, root)))
 
 
 def moving_avg_7(spark: SparkSession, root: str) -> DataFrame:
+    """The 7-row moving average of every silver row."""
     return features.moving_average(silver_project(landed(spark, root)), 7)
 
 
 def moving_avg_30(spark: SparkSession, root: str) -> DataFrame:
+    """The 30-row moving average of every silver row."""
     return features.moving_average(silver_project(landed(spark, root)), 30)
 
 
 def volatility_30(spark: SparkSession, root: str) -> DataFrame:
+    """The 30-row price volatility of every silver row."""
     return features.rolling_volatility(silver_project(landed(spark, root)), 30)
 
 
 def high_30(spark: SparkSession, root: str) -> DataFrame:
+    """The 30-row high close of every silver row."""
     return features.rolling_high(silver_project(landed(spark, root)), 30)
 
 
 def low_30(spark: SparkSession, root: str) -> DataFrame:
+    """The 30-row low close of every silver row."""
     return features.rolling_low(silver_project(landed(spark, root)), 30)
