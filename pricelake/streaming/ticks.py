@@ -10,9 +10,10 @@ handled by ``TickPipeline.process`` (``foreachBatch``):
 2. Trades already stored are removed by an anti-join with the stored trades
    of the same UTC days (a resend has the same trade time, so the same day;
    the day partitions bound the lookup).
-3. New trades are written to the trades table under (day, epoch)
-   partitions.  A replayed epoch overwrites its own partitions, so a batch
-   that is re-run after a failure is written once.
+3. New trades are appended to the trades table, partitioned by day, with
+   the micro-batch ``epoch`` as a column.  A replayed epoch appends only the
+   trades its earlier attempt did not store, so each trade is written once;
+   derived tables are rebuilt from all of the epoch's trades either way.
 4. Derived tables are recomputed only for the keys the new trades touch and
    merged in: minute (or any width) bars by (ticker, bucket), daily VWAP by
    (ticker, day), hourly bars, and hourly gold features from the first
@@ -99,21 +100,21 @@ class TickPipeline:
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         shared_dir(spark)
-        first = unique_trades(batch).withColumn("day", utc_day("ts"))
+        first = unique_trades(batch).withColumn("day", utc_day("ts")).withColumn("epoch", F.lit(epoch))
         stored = _read(spark, self.trades_path)
+        written = None
         if stored is not None:
             days = first.select("day").distinct()
-            seen = stored.where(F.col("epoch") != epoch).join(days, "day", "left_semi").select("tick_id")
+            near = stored.join(days, "day", "left_semi")
+            seen = near.where(F.col("epoch") != epoch).select("tick_id")
             first = first.join(seen, "tick_id", "left_anti")
-        new = first.withColumn("epoch", F.lit(epoch)).checkpoint(eager=True)
+            # A replayed epoch may have stored its trades before it stopped.
+            written = near.where(F.col("epoch") == epoch).select("tick_id")
+        new = first.checkpoint(eager=True)
         if new.isEmpty():
             return
-        (
-            new.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "epoch")
-            .parquet(self.trades_path)
-        )
+        pending = new if written is None else new.join(written, "tick_id", "left_anti")
+        pending.write.mode("append").partitionBy("day").parquet(self.trades_path)
         trades = spark.read.parquet(self.trades_path)
         days = new.select("day").distinct()
         recent = trades.join(days, "day", "left_semi").select(*TICK_COLUMNS)

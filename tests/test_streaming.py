@@ -110,3 +110,19 @@ def test_landing_stream_and_refresh_are_exactly_once(spark, tmp_dir):
     # frame holds the early bars, not the bars of later dates that landed after.
     late = [r for r in got.collect() if r.batch_id == 99 and r.ticker == "AAA" and r.trade_date.day == 4]
     assert len(late) == 1 and late[0].high_30d == pytest.approx(9.0)
+
+
+def test_replayed_micro_batch_is_written_once(spark, tmp_dir):
+    rows = made_up_ticks(n=150, seed=4)
+    half = len(rows) // 2
+    first = spark.createDataFrame(rows[:half], TRADE_TICKS)
+    second = spark.createDataFrame(rows[half:], TRADE_TICKS)
+    pipe = TickPipeline(f"{tmp_dir}/tables", bar_interval="1m", outputs=("bars", "vwap"))
+    pipe.process(first, 0)
+    pipe.process(first, 0)  # the same epoch again, as after a restart before its commit
+    pipe.process(second, 1)
+    pipe.process(second, 1)
+    ticks = spark.createDataFrame(rows, TRADE_TICKS)
+    assert canon(pipe.read(spark, "trades").collect()) == canon(unique_trades(ticks).collect())
+    assert canon(pipe.read(spark, "bars").collect()) == canon(resample_ticks(ticks, "1m").collect())
+    assert canon(pipe.read(spark, "vwap").collect()) == canon(daily_vwap(ticks).collect())
