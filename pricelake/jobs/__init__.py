@@ -5,10 +5,16 @@ Each job takes a SparkSession and the folder holding the raw Parquet tables
 ``wide_downloads``) and returns a DataFrame.  Jobs that write tables create a
 fresh run folder below the session's shared checkpoint folder and return
 what they wrote, read back.
+
+Beside this module, one ``.sql`` file per job states in SQL, over the raw
+tables registered as views under their own names, what the job returns; the
+tests run each statement in DuckDB and compare it with the job.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +44,15 @@ from pricelake.sources.files import read_bars, read_table
 LANDED_COLUMNS = [f.name for f in LANDED_BARS.fields]
 
 
+def reference_sql() -> dict[str, str]:
+    """The SQL statement of each job that has one, by result name."""
+    out = {}
+    for item in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
+        if item.name.endswith(".sql"):
+            out[item.name[: -len(".sql")]] = item.read_text()
+    return out
+
+
 def landed(spark: SparkSession, root: str) -> DataFrame:
     """The landed bar files under ``root`` with the landed-bars schema."""
     return read_bars(spark, f"{root.rstrip('/')}/landed_bars.parquet")
