@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.cleaning import nan_to_null
-from pricelake.functions.timecols import month_start, utc_instant, week_start
+from pricelake.functions.timecols import utc_instant
 from pricelake.operators import approx, calendar, features, models, quality, ranking, requests, returns, ticks
 from pricelake.operators.bars import (
     conform_bars,
@@ -34,6 +34,7 @@ from pricelake.operators.bars import (
 )
 from pricelake.operators.correlation import return_correlations
 from pricelake.operators.features import gold_features
+from pricelake.operators.resample import resample_bars
 from pricelake.plans import flows, incremental
 from pricelake.plans.lake import Lake, write_partitioned
 from pricelake.plans.mirror import SqlMirror, timestamps_to_text
@@ -167,27 +168,14 @@ def resample_trades(spark: SparkSession, root: str, interval: str = "1h") -> Dat
     return ticks.resample_ticks(read_table(spark, root, "trade_ticks"), interval)
 
 
-def _roll_up(current: DataFrame, label: str, bucket) -> DataFrame:
-    """Current daily bars rolled up to the bucket in ``bucket`` (labelled ``label``)."""
-    rows = current.withColumn(label, bucket)
-    return rows.groupBy("ticker", label).agg(
-        F.min_by("Open", F.when(F.col("Open").isNotNull(), F.col("Date"))).alias("Open"),
-        F.max("High").alias("High"),
-        F.min("Low").alias("Low"),
-        F.max_by("Close", F.when(F.col("Close").isNotNull(), F.col("Date"))).alias("Close"),
-        F.sum("Volume").alias("Volume"),
-        F.count(F.lit(1)).alias("bars"),
-    )
-
-
 def weekly_bars(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars rolled up to Monday-labelled weeks."""
-    return _roll_up(current_bars(landed(spark, root)), "week_start", week_start("Date"))
+    return resample_bars(current_bars(landed(spark, root)), "1wk", label="week_start")
 
 
 def monthly_bars(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars rolled up to calendar months."""
-    return _roll_up(current_bars(landed(spark, root)), "month_start", month_start("Date"))
+    return resample_bars(current_bars(landed(spark, root)), "1mo", label="month_start")
 
 
 # ---- returns and risk -----------------------------------------------------

@@ -207,3 +207,25 @@ def test_heavy_hitters_are_complete_and_exact(spark, sf):
             assert abs(got[t] - c) <= 0.001 * total
         if c < 0.009 * total:
             assert t not in got
+
+
+def test_resample_bars_to_hours_weeks_and_quarters(spark):
+    from pricelake.operators.resample import resample_bars
+
+    t0 = dt.datetime(2024, 3, 29, 13, 30)  # a Friday
+    rows = [
+        ("A", t0, 1.0, 2.0, 0.5, 1.5, 10),
+        ("A", t0 + dt.timedelta(minutes=5), None, 3.0, 1.0, 2.5, None),
+        ("A", t0 + dt.timedelta(minutes=35), 2.4, 2.6, 0.1, None, 5),
+        ("A", t0 + dt.timedelta(days=3), 7.0, 8.0, 6.0, 7.5, 1),  # Monday 1 April
+    ]
+    bars = spark.createDataFrame(rows, "ticker string, Date timestamp_ntz, Open double, High double, Low double, Close double, Volume long")
+    hourly = sorted(tuple(r) for r in resample_bars(bars, "1h").collect())
+    assert hourly[0] == ("A", dt.datetime(2024, 3, 29, 13, 0), 1.0, 3.0, 0.5, 2.5, 10, 2)
+    assert hourly[1] == ("A", dt.datetime(2024, 3, 29, 14, 0), 2.4, 2.6, 0.1, None, 5, 1)
+    weeks = sorted((r.Date, r.bars) for r in resample_bars(bars, "1wk").collect())
+    assert weeks == [(dt.datetime(2024, 3, 25), 3), (dt.datetime(2024, 4, 1), 1)]
+    quarters = sorted((r.Date, r.Open, r.Close) for r in resample_bars(bars, "3mo").collect())
+    assert quarters == [(dt.datetime(2024, 1, 1), 1.0, 2.5), (dt.datetime(2024, 4, 1), 7.0, 7.5)]
+    with pytest.raises(ValueError):
+        resample_bars(bars, "2x")
