@@ -147,3 +147,57 @@ def test_rebalanced_writes_keep_every_row(spark, tmp_dir):
 def test_embedded_mirror_uses_one_writer():
     assert SqlMirror("jdbc:derby:/tmp/x;create=true").partitions == 1
     assert SqlMirror("jdbc:postgresql://db/lake").partitions == 8
+
+
+REQUESTS = "request_id long, ticker string, period string, interval string, as_of timestamp_ntz, requested_at timestamp"
+DOWNLOADS = (
+    "request_id long, Date timestamp_ntz, Datetime timestamp_ntz, Open double, High double, Low double, "
+    "Close double, Volume double, Dividends double"
+)
+
+
+def test_ingest_all_requests_is_restart_safe(spark, tmp_dir):
+    now = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    reqs = spark.createDataFrame(
+        [(1, " AAA ", "max", "1d", None, now), (2, "BBB CCC", "max", "1d", None, now), (3, "DDD", "1wk", "1d", None, now)],
+        REQUESTS,
+    )
+    days = [D0 + dt.timedelta(days=i) for i in range(20)]
+    rows = [(r, d, None, 1.0, 2.0, 0.5, 1.5, float("nan"), None) for r in (1, 2, 3) for d in days]
+    downloads = spark.createDataFrame(rows, DOWNLOADS)
+    lake = Lake(spark, tmp_dir)
+    first, _ = flows.ingest_all_requests(lake, reqs, downloads)
+    got = first.collect()
+    assert {r.request_id for r in got} == {1, 3}
+    assert sum(r.request_id == 1 for r in got) == 20 and sum(r.request_id == 3 for r in got) == 7
+    assert {r.ticker for r in got} == {"AAA", "DDD"} and all(r.Volume is None for r in got)
+    again, _ = flows.ingest_all_requests(lake, reqs, downloads)
+    assert again.count() == 0
+    assert lake.read("bronze").count() == 27
+    assert [r.reason for r in lake.read("rejected_requests").collect()] == ["multiple_tickers"]
+
+
+def test_upsert_is_independent_of_batch_grouping(spark, tmp_dir):
+    import random
+
+    from pricelake.operators.bars import current_bars
+    from pricelake.plans.incremental import upsert_landed_bars
+    from pricelake.schemas import LANDED_BARS
+
+    rnd = random.Random(2)
+    rows = []
+    for b in range(12):
+        landed = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=b)
+        for _ in range(15):
+            day = D0 + dt.timedelta(days=rnd.randint(0, 9))
+            close = rnd.choice([1.0, 2.0, float("nan"), None])
+            rows.append((rnd.choice(["aa", "AA ", "BB"]), day, 1.0, 2.0, 0.5, close, rnd.choice([5, None]), None, b % 4, landed))
+    df = spark.createDataFrame(rows, LANDED_BARS)
+    want = current_bars(df, keep_dividends=True).collect()
+    for name, groups in (("one", [rows]), ("many", [rows[i::3] for i in range(3)]), ("each", [rows[i:i + 30] for i in range(0, len(rows), 30)])):
+        path = f"{tmp_dir}/{name}"
+        for g in groups:
+            upsert_landed_bars(spark, path, spark.createDataFrame(g, LANDED_BARS))
+        upsert_landed_bars(spark, path, df)  # merging everything again changes nothing
+        got = spark.read.parquet(path).select(*want[0].__fields__).collect()
+        assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr), name
