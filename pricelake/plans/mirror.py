@@ -8,7 +8,7 @@ commits per partition, so a failed mirror write may be partial; see
 ``reconcile`` for catching up.
 
 Rows go from the executors straight to the database; ``partitions`` bounds
-the number of concurrent connections.
+the number of concurrent connections, for writes and for split reads.
 """
 
 from __future__ import annotations
@@ -95,8 +95,60 @@ class SqlMirror:
             return MirrorOutcome(table, False, first[:500])
         return MirrorOutcome(table, True)
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.jdbc(self.url, table, properties=self.properties)
+    @property
+    def quote(self) -> str:
+        """The identifier quote of the database (Spark quotes the columns it creates)."""
+        return "`" if self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+
+    def read(self, spark: SparkSession, table: str, split_column: str | None = None) -> DataFrame:
+        """The rows of ``table``.
+
+        With ``split_column`` (a text date or timestamp column) and more than
+        one partition, the table is read through up to ``partitions``
+        connections, each taking a contiguous range of months; one more
+        reads NULLs and anything outside the months seen.  Each range is its
+        own query, so the split pays off when the column is indexed.
+        """
+        predicates = self._month_ranges(spark, table, split_column) if split_column and self.partitions > 1 else None
+        if not predicates:
+            return spark.read.jdbc(self.url, table, properties=self.properties)
+        return spark.read.jdbc(self.url, table, predicates=predicates, properties=self.properties)
+
+    def _month_ranges(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
+        q = self.quote
+        text = f"CAST({q}{column}{q} AS VARCHAR(64))"
+        bounds = (
+            spark.read.format("jdbc")
+            .options(**self.properties)
+            .option("url", self.url)
+            .option("query", f"SELECT MIN({text}) AS lo, MAX({text}) AS hi FROM {table}")
+            .load()
+            .first()
+        )
+        try:
+            first, last = _month_of(bounds[0]), _month_of(bounds[1])
+        except (TypeError, ValueError):
+            return None
+        months = (last[0] - first[0]) * 12 + last[1] - first[1] + 1
+        pieces = min(self.partitions, months)
+        cuts = [_month_text(first, months * i // pieces) for i in range(pieces + 1)]
+        ranges = [f"{text} >= '{lo}' AND {text} < '{hi}'" for lo, hi in zip(cuts, cuts[1:])]
+        rest = f"{q}{column}{q} IS NULL OR {text} < '{cuts[0]}' OR {text} >= '{cuts[-1]}'"
+        return ranges + [rest]
+
+
+def _month_of(text: str) -> tuple[int, int]:
+    """(year, month) of a ``yyyy-MM...`` text."""
+    year, month = int(text[0:4]), int(text[5:7])
+    if text[4] != "-" or not 1 <= month <= 12:
+        raise ValueError(text)
+    return year, month
+
+
+def _month_text(start: tuple[int, int], offset: int) -> str:
+    """``yyyy-MM`` of the month ``offset`` months after ``start``."""
+    n = start[0] * 12 + start[1] - 1 + offset
+    return f"{n // 12:04d}-{n % 12 + 1:02d}"
 
 
 def reconcile(lake_rows: DataFrame, mirror: SqlMirror, table: str) -> tuple[DataFrame, MirrorOutcome]:
@@ -106,12 +158,14 @@ def reconcile(lake_rows: DataFrame, mirror: SqlMirror, table: str) -> tuple[Data
     NULLs equal: a row held n times in the lake and m < n times in the
     mirror is appended n - m times.  Both sides are reduced to (row, count)
     by aggregation first, so only distinct rows are joined.  Returns the
-    appended rows and the write outcome.
+    appended rows and the write outcome.  The mirror is read split by the
+    table's bar-date column when it has one (see ``SqlMirror.read``).
     """
     spark = lake_rows.sparkSession
     lake_form = timestamps_to_text(lake_rows, daily=mirror.daily)
     cols = lake_form.columns
-    have = mirror.read(spark, table).select(*cols)
+    split = next((c for c in DAILY_TIME_COLUMNS if c in cols), None)
+    have = mirror.read(spark, table, split_column=split).select(*cols)
     want = lake_form.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     got = have.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
     cond = [want[c].eqNullSafe(got[c]) for c in cols]

@@ -201,3 +201,34 @@ def test_upsert_is_independent_of_batch_grouping(spark, tmp_dir):
         upsert_landed_bars(spark, path, df)  # merging everything again changes nothing
         got = spark.read.parquet(path).select(*want[0].__fields__).collect()
         assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr), name
+
+
+def test_split_mirror_read_returns_every_row_once(spark, tmp_dir):
+    mirror = SqlMirror(f"jdbc:derby:{tmp_dir}/db;create=true", partitions=4)
+    days = [D0 + dt.timedelta(days=37 * i) for i in range(20)]
+    rows = [("A", d, float(i)) for i, d in enumerate(days)] + [("B", None, None), ("B", None, None), ("C", days[3], 3.0)]
+    lake = spark.createDataFrame(rows, "ticker string, trade_date timestamp_ntz, price double")
+    assert mirror.write(lake, "silver").ok
+    split = mirror.read(spark, "silver", split_column="trade_date")
+    assert split.rdd.getNumPartitions() == 5
+    want = timestamps_to_text(lake).collect()
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_split_mirror_read_of_an_empty_table(spark, tmp_dir):
+    mirror = SqlMirror(f"jdbc:derby:{tmp_dir}/db;create=true", partitions=4)
+    empty = spark.createDataFrame([], "ticker string, trade_date timestamp_ntz, price double")
+    assert mirror.write(empty, "silver").ok
+    assert mirror.read(spark, "silver", split_column="trade_date").count() == 0
+
+
+def test_reconcile_through_a_split_read(spark, tmp_dir):
+    mirror = SqlMirror(f"jdbc:derby:{tmp_dir}/db;create=true", partitions=3)
+    days = [D0 + dt.timedelta(days=45 * i) for i in range(12)]
+    rows = [("A", d, float(i)) for i, d in enumerate(days)] + [("A", days[0], 0.0), ("B", None, None)]
+    lake = spark.createDataFrame(rows, "ticker string, trade_date timestamp_ntz, price double")
+    assert mirror.write(spark.createDataFrame(rows[::3], lake.schema), "silver").ok
+    appended, outcome = reconcile(lake, mirror, "silver")
+    assert outcome.ok and appended.count() == len(rows) - len(rows[::3])
+    got = mirror.read(spark, "silver").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, timestamps_to_text(lake).collect()), key=repr)
