@@ -196,6 +196,11 @@ def annual_volatility(spark: SparkSession, root: str) -> DataFrame:
     return returns.annualized_return_volatility(_returns(spark, root))
 
 
+def yearly_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's return and annualised volatility per calendar year."""
+    return returns.yearly_return_volatility(_returns(spark, root))
+
+
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Annualised volatility of each bar's last 30 returns."""
     return returns.rolling_return_volatility(_returns(spark, root), 30)
