@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.functions.cleaning import nan_to_null
-from pricelake.plans.incremental import gold_as_of_arrival
+from pricelake.plans.incremental import gold_as_of_arrival, upsert_landed_bars
 from pricelake.schemas import FEATURE_COLUMNS, LANDED_BARS
 
 
@@ -47,6 +47,38 @@ def stream_to_bronze(
     return writer.start()
 
 
+def stream_current_bars(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the current version of every daily bar up to date as files land.
+
+    ``table`` holds one row per (ticker, Date), partitioned by year.  Each
+    micro-batch is merged into it by ``plans.incremental.upsert_landed_bars``:
+    the latest landed version wins, so a restatement replaces the bar it
+    restates and a resent file changes nothing.  Only the years a batch
+    touches are rewritten.  Merging a replayed micro-batch again gives the
+    same table, so a stop at any point followed by a restart is safe.
+    """
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        upsert_landed_bars(batch.sparkSession, table, batch)
+
+    writer = read_landed_stream(spark, source, files_per_batch).writeStream.foreachBatch(merge)
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_current_bars(spark: SparkSession, table: str) -> DataFrame:
+    """The current-bars table kept by ``stream_current_bars``."""
+    return spark.read.parquet(table).select(*[f.name for f in LANDED_BARS.fields])
+
+
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
     """Bronze as written by the stream (only committed files are visible)."""
     return spark.read.schema(LANDED_BARS).parquet(bronze).select(*[f.name for f in LANDED_BARS.fields])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pricelake.operators.ticks import daily_vwap, resample_ticks, unique_trades
 from pricelake.operators.features import gold_features
 from pricelake.schemas import LANDED_BARS, TRADE_TICKS
-from pricelake.streaming.landing import RefreshPipeline, read_bronze, stream_to_bronze
+from pricelake.operators.bars import current_bars
+from pricelake.streaming.landing import RefreshPipeline, read_bronze, read_current_bars, stream_current_bars, stream_to_bronze
 from pricelake.streaming.ticks import TickPipeline
 from pricelake.plans.incremental import gold_as_of_arrival
 
@@ -126,3 +127,38 @@ def test_replayed_micro_batch_is_written_once(spark, tmp_dir):
     assert canon(pipe.read(spark, "trades").collect()) == canon(unique_trades(ticks).collect())
     assert canon(pipe.read(spark, "bars").collect()) == canon(resample_ticks(ticks, "1m").collect())
     assert canon(pipe.read(spark, "vwap").collect()) == canon(daily_vwap(ticks).collect())
+
+
+def made_up_bar_files(seed=5):
+    """Invented landed bar deliveries: first loads, restatements and a resend."""
+    rnd = random.Random(seed)
+    d0 = dt.datetime(2025, 12, 29)
+    landed0 = dt.datetime(2026, 1, 10, tzinfo=dt.timezone.utc)
+    files = []
+    for f in range(4):
+        rows = []
+        for ticker in ["AAA", " aaa", "BBB"]:
+            for i in range(rnd.randint(3, 9)):
+                close = rnd.choice([round(rnd.uniform(1, 9), 2), float("nan"), None])
+                day = d0 + dt.timedelta(days=rnd.randint(0, 8))
+                rows.append((ticker, day, close, close, close, close, rnd.randint(0, 99), None, f, landed0 + dt.timedelta(hours=f)))
+        rows.append(("BBB", None, 1.0, 1.0, 1.0, 1.0, 1, None, f, landed0 + dt.timedelta(hours=f)))
+        files.append(rows)
+    files.append(files[1])  # the second delivery sent again, after the others
+    return files
+
+
+def test_current_bars_stream_equals_batch_after_restarts(spark, tmp_dir):
+    files = made_up_bar_files()
+    src, table, ck = f"{tmp_dir}/landing", f"{tmp_dir}/current", f"{tmp_dir}/checkpoint"
+    for rows in files[:2]:
+        land(spark, rows, src, LANDED_BARS)
+    stream_current_bars(spark, src, table, ck, files_per_batch=1).awaitTermination()
+    for rows in files[2:]:
+        land(spark, rows, src, LANDED_BARS)
+    stream_current_bars(spark, src, table, ck).awaitTermination()
+    stream_current_bars(spark, src, table, ck).awaitTermination()
+    every = spark.createDataFrame([r for rows in files for r in rows], LANDED_BARS)
+    want = current_bars(every, keep_dividends=True).collect()
+    got = read_current_bars(spark, table).select(*want[0].__fields__).collect()
+    assert canon(got) == canon(want)
