@@ -30,6 +30,7 @@ def gold_features(
     chunk_rows: int | str | None = "auto",
     tie_break: bool = True,
     then_by: list | None = None,
+    collapse: bool | None = None,
 ) -> DataFrame:
     """Add moving_avg_7d, moving_avg_30d, volatility_30d, high_30d and low_30d.
 
@@ -37,7 +38,9 @@ def gold_features(
     NULLs first, so equal timestamps get a reproducible order; ``then_by``
     adds further sort keys for rows equal in both.  All five
     columns share one partitioning and order, so Catalyst plans one exchange,
-    one sort and one window operator for them.
+    one sort and one window operator for them.  ``chunk_rows`` and
+    ``collapse`` choose the plan for hot tickers and for rows delivered many
+    times (``operators.series.rolling``).
     """
     order = [F.col(time).asc_nulls_first()]
     if tie_break:
@@ -55,7 +58,7 @@ def gold_features(
             f"low_{long}d": F.min(price).over(wl),
         }
 
-    return rolling(silver, [key], order, time, max(short, long) - 1, columns, chunk_rows)
+    return rolling(silver, [key], order, time, max(short, long) - 1, columns, chunk_rows, collapse)
 
 
 def _series_order(time: str, value: str) -> list:

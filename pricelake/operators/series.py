@@ -15,6 +15,14 @@ computed over the whole series; the warm-up copies are dropped afterwards.
 The cut points come from row counts per (ticker, day): a map-side-combined
 aggregation whose output is one row per ticker and day, plus a window over
 that small table.  No task ever holds more than one chunk plus its warm-up.
+
+Chunks are whole days, so a single (ticker, day) can still be too big when
+one row is delivered a huge number of times.  ``collapse_copies`` handles
+that: identical rows are adjacent in the (refined) order, and every copy
+after the first ``lookback + 1`` sees a frame made only of copies, so each
+distinct row keeps at most ``lookback + 1`` copies, the last standing for
+the rest.  The windows run over that short series and ``expand_copies``
+restores the multiplicity afterwards, spread over many tasks.
 """
 
 from __future__ import annotations
@@ -24,21 +32,70 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricelake.session import shared_dir
+
 # Groups larger than this are split when a plan is chosen automatically.
 DEFAULT_CHUNK_ROWS = 4_000_000
 _NULL_BUCKET = -(2**31)
 
 
-def largest_group(df: DataFrame, key: Sequence[str]) -> int:
-    """Rows in the largest group of ``key`` (one aggregated number)."""
-    row = df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
-    return int(row[0] or 0)
+# Rows one task emits when a collapsed row is expanded back.
+EXPAND_PIECE_ROWS = 100_000
 
 
 def _day_bucket(time: str) -> Column:
     return F.coalesce(F.unix_date(F.to_date(F.col(time))), F.lit(_NULL_BUCKET))
 
 
+def largest_groups(df: DataFrame, key: Sequence[str], time: str) -> tuple[int, int]:
+    """Rows in the largest group of ``key`` and in the largest (key, day).
+
+    One map-side-combined count per (key, day), then two small aggregations.
+    """
+    per_day = df.groupBy(*key, _day_bucket(time).alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_day.groupBy(*key).agg(F.sum("_n").alias("_n"), F.max("_n").alias("_d"))
+    row = per_key.agg(F.max("_n"), F.max("_d")).first()
+    return int(row[0] or 0), int(row[1] or 0)
+
+
+def collapse_copies(df: DataFrame, lookback: int) -> DataFrame:
+    """Identical rows cut down to at most ``lookback + 1`` copies.
+
+    Adds ``_copies``: 1 on every kept copy except the last of a group with
+    more than ``lookback + 1`` rows, which stands for all the copies after
+    the first ``lookback`` ones.  Rows are grouped on all their columns
+    (NULLs equal), combined map-side before the shuffle.
+    """
+    cols = df.columns
+    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_m"))
+    kept = F.least(F.col("_m"), F.lit(lookback + 1))
+    copies = groups.select(*[F.col(f"`{c}`") for c in cols], "_m", F.explode(F.sequence(F.lit(1), kept)).alias("_j"))
+    weight = F.when(F.col("_j") == lookback + 1, F.col("_m") - lookback).otherwise(F.lit(1))
+    return copies.select(*[F.col(f"`{c}`") for c in cols], weight.cast("long").alias("_copies"))
+
+
+def expand_copies(df: DataFrame, piece_rows: int = EXPAND_PIECE_ROWS) -> DataFrame:
+    """Each row repeated ``_copies`` times (the column is dropped).
+
+    Rows standing for many copies are cut into pieces of ``piece_rows``
+    and hash-spread over the shuffle partitions before they are expanded,
+    so no task emits a hot group on its own.  ``df`` is read twice; pin it
+    first (a checkpoint) when it is expensive.
+    """
+    cols = [c for c in df.columns if c != "_copies"]
+    single = df.where(F.col("_copies") <= 1).select(*[F.col(f"`{c}`") for c in cols])
+    heavy = df.where(F.col("_copies") > 1)
+    last = F.ceil(F.col("_copies") / F.lit(piece_rows)).cast("long") - 1
+    pieces = heavy.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_p"))
+    pieces = pieces.withColumn("_n", F.least(F.lit(piece_rows).cast("long"), F.col("_copies") - F.col("_p") * piece_rows))
+    # An explicit partition count keeps adaptive execution from merging the
+    # (tiny) piece rows back into one task.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = pieces.repartition(n, *[F.col(f"`{c}`") for c in cols], F.col("_p"))
+    many = spread.select(*[F.col(f"`{c}`") for c in cols], F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_i"))
+    return single.unionByName(many.drop("_i"))
+
+
 def split_series(df: DataFrame, key: Sequence[str], time: str, lookback: int, chunk_rows: int) -> DataFrame:
     """Add ``_chunk`` and ``_warm`` so that per-(key, _chunk) windows of up
     to ``lookback`` preceding rows are exact; drop ``_warm`` rows after use.
@@ -81,18 +138,41 @@ def rolling(
     lookback: int,
     make_columns: Callable[[WindowSpec], dict[str, Column]],
     chunk_rows: int | str | None = None,
+    collapse: bool | None = None,
 ) -> DataFrame:
     """Add window columns computed per ``key`` in ``order``.
 
     ``make_columns`` receives the partitioned, ordered window and returns the
-    new columns; every frame must look back at most ``lookback`` rows.
+    new columns; every frame must look back at most ``lookback`` rows and
+    its statistic must depend only on the rows in the frame (their values
+    and number), not on where the frame sits in the series.
     ``chunk_rows``: ``None`` uses one window per key (for series with a
     natural size bound), an integer always splits, and ``"auto"`` splits only
     when the largest key holds more than ``DEFAULT_CHUNK_ROWS`` rows.
+    ``collapse`` runs the windows over ``collapse_copies`` of the rows; with
+    ``"auto"`` chunking it defaults to whether one (key, day) holds more than
+    ``DEFAULT_CHUNK_ROWS`` rows.
     """
     key = list(key)
     if chunk_rows == "auto":
-        chunk_rows = DEFAULT_CHUNK_ROWS if largest_group(df, key) > DEFAULT_CHUNK_ROWS else None
+        biggest_key, biggest_day = largest_groups(df, key, time)
+        chunk_rows = DEFAULT_CHUNK_ROWS if biggest_key > DEFAULT_CHUNK_ROWS else None
+        if collapse is None:
+            collapse = biggest_day > DEFAULT_CHUNK_ROWS
+    if not collapse:
+        return _windows(df, key, order, time, lookback, make_columns, chunk_rows)
+    cols = df.columns
+    # Ties left by ``order`` are broken by the whole row, so that copies of
+    # one row are adjacent (any order of tied rows is a valid result), and
+    # the copy standing for the rest (``_copies`` above 1) comes last.
+    whole_row = F.struct(*[F.col(f"`{c}`") for c in cols])
+    tie_breaks = [whole_row, F.col("_copies").asc()]
+    out = _windows(collapse_copies(df, lookback), key, [*order, *tie_breaks], time, lookback, make_columns, chunk_rows)
+    shared_dir(df.sparkSession)
+    return expand_copies(out.checkpoint(eager=True))
+
+
+def _windows(df, key, order, time, lookback, make_columns, chunk_rows) -> DataFrame:
     if chunk_rows is None:
         return df.withColumns(make_columns(Window.partitionBy(*key).orderBy(*order)))
     parts = split_series(df, key, time, lookback, int(chunk_rows))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricelake.operators.features import gold_features
-from pricelake.operators.series import split_series
+from pricelake.operators.series import collapse_copies, expand_copies, split_series
 
 SILVER = "ticker string, trade_date timestamp_ntz, price double"
 D0 = dt.datetime(2024, 1, 1)
@@ -137,3 +137,44 @@ def test_gold_laws(spark, prices, rnd):
         for c in ("moving_avg_7d", "moving_avg_30d", "volatility_30d", "high_30d", "low_30d"):
             x, y = getattr(r, c), getattr(g, c)
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def copies_silver():
+    """Invented silver rows in which some rows are delivered many times."""
+    rnd = random.Random(11)
+    rows = []
+    for ticker in ["HOT", "COLD"]:
+        for i in range(60):
+            rows.append((ticker, D0 + dt.timedelta(days=i % 12), rnd.choice([None, float(rnd.randint(1, 9))])))
+    rows += [("HOT", D0 + dt.timedelta(days=3), 4.0)] * 230
+    rows += [("HOT", D0 + dt.timedelta(days=3), 5.0)] * 31
+    rows += [("HOT", D0 + dt.timedelta(days=5), None)] * 70
+    rows += [("HOT", None, 2.0)] * 45
+    rows += [("COLD", D0 + dt.timedelta(days=20), 1.0)] * 30
+    return rows
+
+
+@pytest.mark.parametrize("chunk_rows", [None, 40])
+@pytest.mark.parametrize("spread", [1, 5])
+def test_collapsed_copies_equal_one_window(spark, chunk_rows, spread):
+    silver = spark.createDataFrame(copies_silver(), SILVER).repartition(spread, "price")
+    whole = gold_features(silver, chunk_rows=None).collect()
+    collapsed = gold_features(silver, chunk_rows=chunk_rows, collapse=True).collect()
+    assert len(collapsed) == len(whole)
+    assert canon(collapsed) == canon(whole)
+
+
+def test_collapse_keeps_a_bounded_number_of_copies(spark):
+    silver = spark.createDataFrame(copies_silver(), SILVER)
+    short = collapse_copies(silver, 29)
+    assert short.agg(F.sum("_copies")).first()[0] == silver.count()
+    widest = short.groupBy("ticker", "trade_date", "price").count().agg(F.max("count")).first()[0]
+    assert widest == 30
+
+
+def test_expand_copies_spreads_pieces(spark):
+    df = spark.createDataFrame([("A", 1, 1), ("B", 2, 23), ("C", 3, 0)], "k string, v int, _copies long")
+    out = expand_copies(df, piece_rows=5)
+    got = sorted((r.k, r.v) for r in out.collect())
+    assert got == [("A", 1)] + [("B", 2)] * 23 + [("C", 3)]
+    assert out.columns == ["k", "v"]
