@@ -47,15 +47,10 @@ def _day_bucket(time: str) -> Column:
     return F.coalesce(F.unix_date(F.to_date(F.col(time))), F.lit(_NULL_BUCKET))
 
 
-def largest_groups(df: DataFrame, key: Sequence[str], time: str) -> tuple[int, int]:
-    """Rows in the largest group of ``key`` and in the largest (key, day).
-
-    One map-side-combined count per (key, day), then two small aggregations.
-    """
-    per_day = df.groupBy(*key, _day_bucket(time).alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_day.groupBy(*key).agg(F.sum("_n").alias("_n"), F.max("_n").alias("_d"))
-    row = per_key.agg(F.max("_n"), F.max("_d")).first()
-    return int(row[0] or 0), int(row[1] or 0)
+def largest_group(df: DataFrame, groups: Sequence) -> int:
+    """Rows in the largest group of ``groups`` (one aggregated number)."""
+    row = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
+    return int(row[0] or 0)
 
 
 def collapse_copies(df: DataFrame, lookback: int) -> DataFrame:
@@ -155,10 +150,11 @@ def rolling(
     """
     key = list(key)
     if chunk_rows == "auto":
-        biggest_key, biggest_day = largest_groups(df, key, time)
-        chunk_rows = DEFAULT_CHUNK_ROWS if biggest_key > DEFAULT_CHUNK_ROWS else None
+        hot = largest_group(df, key) > DEFAULT_CHUNK_ROWS
+        chunk_rows = DEFAULT_CHUNK_ROWS if hot else None
         if collapse is None:
-            collapse = biggest_day > DEFAULT_CHUNK_ROWS
+            # Only a hot key can hold a hot day; look closer only then.
+            collapse = hot and largest_group(df, [*key, _day_bucket(time)]) > DEFAULT_CHUNK_ROWS
     if not collapse:
         return _windows(df, key, order, time, lookback, make_columns, chunk_rows)
     cols = df.columns

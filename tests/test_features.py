@@ -178,3 +178,16 @@ def test_expand_copies_spreads_pieces(spark):
     got = sorted((r.k, r.v) for r in out.collect())
     assert got == [("A", 1)] + [("B", 2)] * 23 + [("C", 3)]
     assert out.columns == ["k", "v"]
+
+
+def test_auto_plan_collapses_a_hot_day(spark, monkeypatch):
+    import pricelake.operators.series as series_module
+
+    monkeypatch.setattr(series_module, "DEFAULT_CHUNK_ROWS", 100)
+    chosen = []
+    real = series_module.collapse_copies
+    monkeypatch.setattr(series_module, "collapse_copies", lambda df, lookback: chosen.append(lookback) or real(df, lookback))
+    silver = spark.createDataFrame(copies_silver(), SILVER)
+    auto = gold_features(silver, chunk_rows="auto").collect()
+    assert chosen == [29]
+    assert canon(auto) == canon(gold_features(silver, chunk_rows=None).collect())
