@@ -12,7 +12,9 @@ from pricelake.functions.requests import check_request
 from pricelake.operators import calendar, returns
 from pricelake.operators.bars import flatten_wide_bars, period_filter
 from pricelake.operators.correlation import return_correlations
-from pricelake.operators.requests import expand_requests, validate_requests
+from pricelake.functions.requests import in_period
+from pricelake.operators.requests import expand_requests, request_coverage, validate_requests
+from pricelake.schemas import LANDED_BARS
 from pricelake.operators.ticks import unique_trades
 
 BARS = "ticker string, Date timestamp_ntz, Close double"
@@ -229,3 +231,46 @@ def test_resample_bars_to_hours_weeks_and_quarters(spark):
     assert quarters == [(dt.datetime(2024, 1, 1), 1.0, 2.5), (dt.datetime(2024, 4, 1), 7.0, 7.5)]
     with pytest.raises(ValueError):
         resample_bars(bars, "2x")
+
+
+def test_request_coverage_equals_pairwise_count(spark):
+    import random
+
+    rnd = random.Random(7)
+    d0 = dt.datetime(2023, 1, 1)
+    days = sorted({d0 + dt.timedelta(days=rnd.randint(0, 800)) for _ in range(300)})
+    landed0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    bars = [(" hot", d, 1.0, 1.0, 1.0, 1.0, 1, None, 1, landed0) for d in days]
+    bars += [("HOT", d, 1.0, 1.0, 1.0, 1.0, 1, None, 2, landed0) for d in days[:50]]
+    bars += [("OTHER", days[0], 1.0, 1.0, 1.0, 1.0, 1, None, 1, landed0), ("OTHER", None, 1.0, 1.0, 1.0, 1.0, 1, None, 1, landed0)]
+    landed = spark.createDataFrame(bars, LANDED_BARS)
+    periods = ["max", "ytd", "1d", "5d", "2wk", "1mo", "3mo", "1y", "2y"]
+    # Made-up requests: many per ticker, bounds on and between bar dates.
+    reqs = []
+    for i in range(400):
+        as_of = rnd.choice([None, rnd.choice(days), rnd.choice(days) + dt.timedelta(hours=5), d0 - dt.timedelta(days=3)])
+        reqs.append((i, rnd.choice(["HOT", " hot ", "OTHER", "NONE"]), rnd.choice(periods), rnd.choice(["1d", "1d", "1h"]), as_of, landed0))
+    reqs.append((900, "HOT", "bad", "1d", None, landed0))
+    requests = spark.createDataFrame(reqs, "request_id long, ticker string, period string, interval string, as_of timestamp_ntz, requested_at timestamp")
+    got = {r.request_id: (r.ticker, r.period, r.bars, r.first_date, r.last_date) for r in request_coverage(requests, landed).collect()}
+
+    valid = {r.request_id for r in validate_requests(requests).collect() if r.status == "valid"}
+    daily = {rid for rid, _, _, interval, _, _ in reqs if rid in valid and interval == "1d"}
+    assert set(got) == daily
+    pairs = (
+        requests.join(validate_requests(requests).where("status = 'valid' AND interval = '1d'").select("request_id"), "request_id")
+        .select("request_id", F.upper(F.trim("ticker")).alias("ticker"), "period", "as_of")
+    )
+    dated = landed.where(F.col("Date").isNotNull()).select(F.upper(F.trim("ticker")).alias("ticker"), "Date").distinct()
+    ends = pairs.join(dated.groupBy("ticker").agg(F.max("Date").alias("latest")), "ticker", "left").withColumn("end", F.coalesce("as_of", "latest"))
+    brute = (
+        ends.join(dated, "ticker", "left")
+        .where(in_period(F.col("Date"), F.col("end"), F.col("period")))
+        .groupBy("request_id")
+        .agg(F.count("Date").alias("bars"), F.min("Date").alias("first"), F.max("Date").alias("last"))
+        .collect()
+    )
+    brute = {r.request_id: (r.bars, r.first, r.last) for r in brute}
+    for rid in daily:
+        assert got[rid][2:] == brute.get(rid, (0, None, None)), rid
+    assert sum(1 for v in got.values() if v[2] > 0) > 100
