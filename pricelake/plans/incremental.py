@@ -7,7 +7,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,7 +124,8 @@ def gold_for_new_rows(
     new = new.select(*cols).withColumn("_new", F.lit(True))
     k = _order_key(time, value)
     bounds = new.groupBy(key).agg(F.min(k).alias("_lo"), F.max(k).alias("_hi"))
-    hist = history.select(*cols).join(bounds, key, "inner").withColumn("_k", k)
+    bounds = bounds.withColumnRenamed(key, "_bk")
+    hist = history.select(*cols).join(bounds, F.col(key).eqNullSafe(F.col("_bk")), "inner").drop("_bk").withColumn("_k", k)
     inside = hist.where((F.col("_k") >= F.col("_lo")) & (F.col("_k") <= F.col("_hi")))
     before = hist.where(F.col("_k") < F.col("_lo"))
     last = Window.partitionBy(key).orderBy(F.col(time).desc_nulls_last(), F.col(value).desc_nulls_last())
@@ -134,40 +135,73 @@ def gold_for_new_rows(
     return gold.where(F.col("_new")).select(*cols, *FEATURE_COLUMNS)
 
 
-_IDENT = ["trade_date", "price", "landed_at", "batch_id", "_id"]
+# Positions a late row first looks back over for earlier-landed rows; the
+# band grows by this factor for the rows that need to look further.
+FIRST_BAND = 64
+BAND_GROWTH = 8
 
 
-def _visible_predecessors(late: DataFrame, seen: DataFrame, k: int, years_back: int | None) -> DataFrame:
+def _same_ticker(a: DataFrame, b: DataFrame) -> Column:
+    return a["ticker"].eqNullSafe(b["ticker"])
+
+
+def _positions(rows: DataFrame, order: list) -> DataFrame:
+    """Each row's 1-based position in its ticker's ``order`` (``_pos``).
+
+    Rows on earlier days are counted per (ticker, day), a table of one row
+    per ticker and day, and rows of the same day are ranked in order.
+    """
+    tagged = rows.withColumn("_day", F.coalesce(F.unix_date(F.to_date("trade_date")), F.lit(-(2**31))))
+    counts = tagged.groupBy("ticker", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy("ticker").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select(F.col("ticker").alias("_t"), F.col("_day").alias("_d"), F.coalesce(earlier, F.lit(0)).alias("_start"))
+    ranked = tagged.withColumn("_r", F.row_number().over(Window.partitionBy("ticker", "_day").orderBy(*order)))
+    joined = ranked.join(starts, ranked["ticker"].eqNullSafe(starts["_t"]) & (ranked["_day"] == starts["_d"]))
+    return joined.withColumn("_pos", F.col("_start") + F.col("_r")).drop("_day", "_r", "_t", "_d", "_start")
+
+
+def _visible_predecessors(late: DataFrame, seen: DataFrame, k: int, band: int | None = None) -> DataFrame:
     """For each late row, the ``k`` nearest rows of its ticker that come
     before it in order and landed no later than it, ranked 1..k.
 
-    With ``years_back`` only rows dated in the row's year or the
-    ``years_back`` years before it are considered (join on ticker and year).
+    Both inputs carry ``_pos`` (see ``_positions``).  A late row at position
+    p is joined only with the rows in positions blocks of ``band`` that
+    cover the ``band`` positions before p (an equi-join on ticker and
+    block, so a busy ticker is spread over its blocks).  Rows that find k
+    there, or whose blocks reach back to the first position, are done; the
+    others look again with a band ``BAND_GROWTH`` times wider.  No row is
+    ever paired with more than twice the span it needs.
     """
-    r, s = late.alias("r"), seen.alias("s")
-    cond = (F.col("s.ticker") == F.col("r.ticker")) & (F.col("s.landed_at") <= F.col("r.landed_at"))
-    cond = cond & (F.struct(*[F.col(f"s.{c}") for c in _IDENT]) < F.struct(*[F.col(f"r.{c}") for c in _IDENT]))
-    if years_back is not None:
-        y = F.year("trade_date")
-        r = late.withColumn("_y", F.explode(F.sequence(y - years_back, y))).alias("r")
-        s = seen.withColumn("_y", F.year("trade_date")).alias("s")
-        cond = cond & (F.col("s._y") == F.col("r._y"))
-    pairs = r.join(s, cond, "inner").select(
-        F.col("r._id").alias("_id"),
-        F.col("s.trade_date").alias("_t"),
-        F.col("s.price").alias("_p"),
-        F.col("s.landed_at").alias("_l"),
-        F.col("s.batch_id").alias("_b"),
-        F.col("s._id").alias("_sid"),
-    )
-    nearest = Window.partitionBy("_id").orderBy(
-        F.col("_t").desc_nulls_last(),
-        F.col("_p").desc_nulls_last(),
-        F.col("_l").desc(),
-        F.col("_b").desc(),
-        F.col("_sid").desc_nulls_last(),
-    )
-    return pairs.withColumn("_rank", F.row_number().over(nearest)).where(F.col("_rank") <= k)
+    band = band or FIRST_BAND
+    pending = late.select("ticker", "_id", "_pos", "landed_at")
+    done_parts = []
+    while True:
+        def block(c: Column) -> Column:
+            return F.floor((c - 1) / F.lit(band)).cast("long")
+
+        lq = pending.select("ticker", "_id", "_pos", "landed_at", F.explode(F.array(block(F.col("_pos")), block(F.col("_pos")) - 1)).alias("_blk"))
+        needed = lq.select(F.col("ticker").alias("_nt"), F.col("_blk").alias("_nb")).distinct()
+        cq = seen.select(
+            F.col("ticker").alias("_ct"), F.col("_pos").alias("_q"), F.col("landed_at").alias("_l"), F.col("price").alias("_p"), block(F.col("_pos")).alias("_cb")
+        )
+        cq = cq.join(needed, cq["_ct"].eqNullSafe(needed["_nt"]) & (cq["_cb"] == needed["_nb"]), "left_semi")
+        cond = lq["ticker"].eqNullSafe(cq["_ct"]) & (lq["_blk"] == cq["_cb"]) & (cq["_q"] < lq["_pos"]) & (cq["_l"] <= lq["landed_at"])
+        pairs = lq.join(cq, cond).select("_id", "_q", "_p")
+        nearest = Window.partitionBy("_id").orderBy(F.col("_q").desc())
+        ranked = pairs.withColumn("_rank", F.row_number().over(nearest)).where(F.col("_rank") <= k).checkpoint(eager=True)
+        counts = ranked.groupBy("_id").agg(F.count(F.lit(1)).alias("_n"))
+        status = pending.join(counts, "_id", "left").select(
+            "ticker", "_id", "_pos", "landed_at", ((F.coalesce("_n", F.lit(0)) >= k) | (block(F.col("_pos")) <= 1)).alias("_done")
+        ).checkpoint(eager=True)
+        done_parts.append(ranked.join(status.where("_done").select("_id"), "_id", "left_semi").select("_id", "_p", "_rank"))
+        pending = status.where(~F.col("_done")).drop("_done")
+        if pending.isEmpty():
+            break
+        band *= BAND_GROWTH
+    out = done_parts[0]
+    for part in done_parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def gold_as_of_arrival(
@@ -185,9 +219,9 @@ def gold_as_of_arrival(
     that order all landed no later than it sees exactly those rows, so its
     features come from one ordinary window (split like any rolling window
     when a ticker is very large).  Only rows preceded by a later-landed row
-    (a late delivery) take the exact path: a join with the earlier-landed
-    rows of the ticker before it, limited to the nearest ``long - 1`` inside
-    each task.
+    (a late delivery) take the exact path: a band join with the
+    earlier-landed rows just before it in the ticker's order, widened only
+    for rows that need to look further back (``_visible_predecessors``).
     """
     cols = ["ticker", "trade_date", "price", "batch_id", "landed_at"]
     spark = new.sparkSession
@@ -195,7 +229,9 @@ def gold_as_of_arrival(
     fresh = new.select(*cols).withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     rows = fresh.withColumn("_new", F.lit(True))
     if history is not None:
-        hist = history.select(*cols).join(fresh.select("ticker").distinct(), "ticker", "left_semi")
+        hist = history.select(*cols)
+        tickers = fresh.select(F.col("ticker").alias("_t")).distinct()
+        hist = hist.join(tickers, hist["ticker"].eqNullSafe(tickers["_t"]), "left_semi")
         rows = rows.unionByName(hist.withColumn("_id", F.lit(None).cast("long")).withColumn("_new", F.lit(False)))
     order = [
         F.col("trade_date").asc_nulls_first(),
@@ -222,17 +258,16 @@ def gold_as_of_arrival(
     clean = framed.where(F.col("_latest_before").isNull() | (F.col("_latest_before") <= F.col("landed_at")))
     late = framed.where(F.col("_latest_before") > F.col("landed_at")).select(*cols, "_id")
     late = late.checkpoint(eager=True)
-    seen = rows.select(*cols, "_id")
-
-    # Nearest earlier-landed predecessors of each late row: first among the
-    # rows of the same and the previous calendar year (an equi-join on
-    # (ticker, year), so a busy ticker is spread over years), then, for the
-    # few rows that found fewer than long - 1 there, over the whole ticker.
-    near = _visible_predecessors(late, seen, long - 1, years_back=1)
-    found = near.groupBy("_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= long - 1).select("_id")
-    rest = late.join(found, "_id", "left_anti")
-    far = _visible_predecessors(rest, seen, long - 1, years_back=None)
-    before = near.join(found, "_id", "left_semi").unionByName(far)
+    if late.isEmpty():
+        return clean.select(*cols, *feats)
+    # Nearest earlier-landed predecessors of each late row, found by a band
+    # join over positions in the ticker's order.
+    late_tickers = late.select(F.col("ticker").alias("_t")).distinct()
+    candidates = rows.select(*cols, "_id")
+    candidates = candidates.join(late_tickers, candidates["ticker"].eqNullSafe(late_tickers["_t"]), "left_semi")
+    placed = _positions(candidates, order).checkpoint(eager=True)
+    late_placed = placed.join(late.select("_id"), "_id", "left_semi")
+    before = _visible_predecessors(late_placed, placed, long - 1)
     own = late.select("_id", F.col("price").alias("_p"), F.lit(0).alias("_rank"))
     frame = before.select("_id", "_p", "_rank").unionByName(own)
     p = F.col("_p")

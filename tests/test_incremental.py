@@ -80,3 +80,37 @@ def test_new_rows_with_warm_up_equal_full_recomputation(spark):
     full = gold_features(spark.createDataFrame(rows, silver), chunk_rows=None)
     want = full.where(F.col("trade_date").isin([r[1] for r in new])).collect()
     assert canon(got) == canon(want)
+
+
+@pytest.mark.parametrize("first_band", [4, 64])
+def test_late_rows_skipping_many_later_landed_rows(spark, monkeypatch, first_band):
+    import pricelake.plans.incremental as incremental
+
+    monkeypatch.setattr(incremental, "FIRST_BAND", first_band)
+    rnd = random.Random(3)
+    t0 = dt.datetime(2024, 1, 1)
+    early, later, middle = (dt.datetime(2024, 9, 1, tzinfo=UTC) + dt.timedelta(days=i) for i in range(3))
+    rows = []
+    for ticker in ("B", None):
+        rows += [(ticker, t0 + dt.timedelta(days=i), float(i % 17), 1, early) for i in range(120)]
+        rows += [(ticker, t0 + dt.timedelta(days=120 + i // 2), 100.0 + i % 5, 2, later) for i in range(90)]
+        rows += [(ticker, t0 + dt.timedelta(days=170 + i), 50.0 + i, 3, middle) for i in range(6)]
+    rows += [("C", t0 + dt.timedelta(days=rnd.randint(0, 60)), round(rnd.uniform(1, 9), 1), rnd.randint(1, 3),
+              early + dt.timedelta(days=rnd.randint(0, 30))) for _ in range(80)]
+    rnd.shuffle(rows)
+    history, new = rows[:150], rows[150:]
+    got = gold_as_of_arrival(spark.createDataFrame(history, ROWS), spark.createDataFrame(new, ROWS)).drop("landed_at")
+    want = brute_force(rows)[150:]
+    assert canon(got.collect()) == canon(want)
+
+
+def test_new_rows_of_a_null_ticker_get_their_warm_up(spark):
+    rnd = random.Random(9)
+    silver = "ticker string, trade_date timestamp_ntz, price double"
+    rows = [(t, dt.datetime(2024, 1, 1) + dt.timedelta(days=i), round(rnd.uniform(1, 9), 2)) for t in (None, "A") for i in range(80)]
+    history = [r for r in rows if r[1].day % 3]
+    new = [r for r in rows if not r[1].day % 3]
+    got = gold_for_new_rows(spark.createDataFrame(history, silver), spark.createDataFrame(new, silver)).collect()
+    full = gold_features(spark.createDataFrame(rows, silver), chunk_rows=None)
+    want = full.where(F.dayofmonth("trade_date") % 3 == 0).collect()
+    assert canon(got) == canon(want)
