@@ -127,7 +127,7 @@ class SqlMirror:
         )
         try:
             first, last = _month_of(bounds[0]), _month_of(bounds[1])
-        except (TypeError, ValueError):
+        except (TypeError, ValueError, IndexError):
             return None
         months = (last[0] - first[0]) * 12 + last[1] - first[1] + 1
         pieces = min(self.partitions, months)

@@ -232,3 +232,12 @@ def test_reconcile_through_a_split_read(spark, tmp_dir):
     assert outcome.ok and appended.count() == len(rows) - len(rows[::3])
     got = mirror.read(spark, "silver").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, timestamps_to_text(lake).collect()), key=repr)
+
+
+def test_split_mirror_read_of_text_that_is_not_a_date(spark, tmp_dir):
+    mirror = SqlMirror(f"jdbc:derby:{tmp_dir}/db;create=true", partitions=4)
+    rows = spark.createDataFrame([("A", "x"), ("B", "2024-01-05"), ("C", None)], "ticker string, trade_date string")
+    assert mirror.write(rows, "silver").ok
+    got = mirror.read(spark, "silver", split_column="trade_date")
+    assert got.rdd.getNumPartitions() == 1
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
