@@ -115,8 +115,16 @@ def split_series(df: DataFrame, key: Sequence[str], time: str, lookback: int, ch
     )
     day_end = F.col("_start") + F.col("_n")
     needed_by = F.transform(F.filter(ahead, lambda x: x["s"] < day_end + F.lit(lookback)), lambda x: x["c"])
-    assign = counts.select(*key, "_bucket", "_chunk", F.concat(F.array(F.col("_chunk")), needed_by).alias("_chunks"))
-    joined = tagged.join(assign, on=[*key, "_bucket"], how="inner")
+    assign = counts.select(
+        *[F.col(k).alias(f"_a{i}") for i, k in enumerate(key)],
+        F.col("_bucket").alias("_ab"),
+        "_chunk",
+        F.concat(F.array(F.col("_chunk")), needed_by).alias("_chunks"),
+    )
+    # NULL keys form a series of their own, so the join is NULL-safe.
+    same = [tagged[k].eqNullSafe(assign[f"_a{i}"]) for i, k in enumerate(key)]
+    joined = tagged.join(assign, [*same, tagged["_bucket"] == assign["_ab"]], how="inner")
+    joined = joined.drop(*[f"_a{i}" for i in range(len(key))], "_ab")
     return (
         joined.withColumn("_own", F.col("_chunk"))
         .withColumn("_chunk", F.explode("_chunks"))

@@ -13,7 +13,8 @@ from pyspark.sql import types as T
 
 from pricelake.functions.cleaning import nan_to_null, symbol_key
 from pricelake.operators.features import gold_features
-from pricelake.operators.series import rolling
+from pricelake.operators import series
+from pricelake.operators.series import largest_group, rolling
 from pricelake.plans.lake import Lake
 from pricelake.schemas import FEATURE_COLUMNS
 from pricelake.session import shared_dir
@@ -243,9 +244,13 @@ def gold_as_of_arrival(
     price = F.col("price")
     feats = [f"moving_avg_{short}d", f"moving_avg_{long}d", f"volatility_{long}d", f"high_{long}d", f"low_{long}d"]
 
+    # Positions in the ticker's order come from the feature window itself
+    # when no ticker needs the split plan; otherwise they are counted apart.
+    hot = largest_group(rows, ["ticker"]) > series.DEFAULT_CHUNK_ROWS
+
     def columns(w):
         ws, wl = w.rowsBetween(1 - short, 0), w.rowsBetween(1 - long, 0)
-        return {
+        out = {
             "_latest_before": F.max("landed_at").over(w.rowsBetween(1 - long, -1)),
             feats[0]: F.avg(price).over(ws),
             feats[1]: F.avg(price).over(wl),
@@ -253,20 +258,27 @@ def gold_as_of_arrival(
             feats[3]: F.max(price).over(wl),
             feats[4]: F.min(price).over(wl),
         }
-
-    framed = rolling(rows, ["ticker"], order, "trade_date", long - 1, columns, "auto").where(F.col("_new"))
-    clean = framed.where(F.col("_latest_before").isNull() | (F.col("_latest_before") <= F.col("landed_at")))
-    late = framed.where(F.col("_latest_before") > F.col("landed_at")).select(*cols, "_id")
-    late = late.checkpoint(eager=True)
+        if not hot:
+            out["_pos"] = F.row_number().over(w)
+        return out
+
+    framed = rolling(rows, ["ticker"], order, "trade_date", long - 1, columns, "auto" if hot else None)
+    framed = framed.checkpoint(eager=True)
+    new_rows = framed.where(F.col("_new"))
+    clean = new_rows.where(F.col("_latest_before").isNull() | (F.col("_latest_before") <= F.col("landed_at")))
+    late = new_rows.where(F.col("_latest_before") > F.col("landed_at")).select(*cols, "_id", *([] if hot else ["_pos"]))
     if late.isEmpty():
         return clean.select(*cols, *feats)
     # Nearest earlier-landed predecessors of each late row, found by a band
     # join over positions in the ticker's order.
-    late_tickers = late.select(F.col("ticker").alias("_t")).distinct()
-    candidates = rows.select(*cols, "_id")
-    candidates = candidates.join(late_tickers, candidates["ticker"].eqNullSafe(late_tickers["_t"]), "left_semi")
-    placed = _positions(candidates, order).checkpoint(eager=True)
-    late_placed = placed.join(late.select("_id"), "_id", "left_semi")
+    if hot:
+        late_tickers = late.select(F.col("ticker").alias("_t")).distinct()
+        candidates = rows.select(*cols, "_id")
+        candidates = candidates.join(late_tickers, candidates["ticker"].eqNullSafe(late_tickers["_t"]), "left_semi")
+        placed = _positions(candidates, order).checkpoint(eager=True)
+        late_placed = placed.join(late.select("_id"), "_id", "left_semi")
+    else:
+        placed, late_placed = framed.select(*cols, "_id", "_pos"), late
     before = _visible_predecessors(late_placed, placed, long - 1)
     own = late.select("_id", F.col("price").alias("_p"), F.lit(0).alias("_rank"))
     frame = before.select("_id", "_p", "_rank").unionByName(own)

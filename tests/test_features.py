@@ -191,3 +191,12 @@ def test_auto_plan_collapses_a_hot_day(spark, monkeypatch):
     auto = gold_features(silver, chunk_rows="auto").collect()
     assert chosen == [29]
     assert canon(auto) == canon(gold_features(silver, chunk_rows=None).collect())
+
+
+def test_split_series_keeps_rows_of_a_null_ticker(spark):
+    rows = series(None, [float(i % 7) for i in range(90)]) + series("A", [1.0] * 40)
+    silver = spark.createDataFrame(rows, SILVER)
+    whole = gold_features(silver, chunk_rows=None).collect()
+    split = gold_features(silver, chunk_rows=25).collect()
+    assert len(split) == len(rows)
+    assert canon(split) == canon(whole)

@@ -82,11 +82,14 @@ def test_new_rows_with_warm_up_equal_full_recomputation(spark):
     assert canon(got) == canon(want)
 
 
-@pytest.mark.parametrize("first_band", [4, 64])
-def test_late_rows_skipping_many_later_landed_rows(spark, monkeypatch, first_band):
+@pytest.mark.parametrize("first_band,hot_above", [(4, None), (64, None), (4, 50)])
+def test_late_rows_skipping_many_later_landed_rows(spark, monkeypatch, first_band, hot_above):
+    import pricelake.operators.series as series
     import pricelake.plans.incremental as incremental
 
     monkeypatch.setattr(incremental, "FIRST_BAND", first_band)
+    if hot_above:
+        monkeypatch.setattr(series, "DEFAULT_CHUNK_ROWS", hot_above)
     rnd = random.Random(3)
     t0 = dt.datetime(2024, 1, 1)
     early, later, middle = (dt.datetime(2024, 9, 1, tzinfo=UTC) + dt.timedelta(days=i) for i in range(3))
