@@ -143,8 +143,10 @@ class TickPipeline:
         starts = resample_ticks(new.select(*TICK_COLUMNS), "1h").groupBy("ticker").agg(F.min("Date").alias("_from"))
         changed = hourly.join(starts, "ticker").where(F.col("trade_date") >= F.col("_from")).drop("_from")
         history = hourly.join(starts, "ticker").where(F.col("trade_date") < F.col("_from")).drop("_from")
-        gold = gold_for_new_rows(history, changed).withColumn("ticker_key", F.col("ticker"))
-        _replace_keys(spark, self.table("hourly_gold"), gold, ["ticker", "trade_date"], "ticker_key")
+        # Partitioned by day: recomputation starts at each ticker's first
+        # touched hour, so a batch rewrites only the days from there on.
+        gold = gold_for_new_rows(history, changed).withColumn("day", utc_day("trade_date"))
+        _replace_keys(spark, self.table("hourly_gold"), gold, ["ticker", "trade_date"], "day")
 
     def start(
         self,
