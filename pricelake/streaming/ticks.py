@@ -40,6 +40,11 @@ from pricelake.schemas import GOLD_COLUMNS, TRADE_TICKS
 from pricelake.session import shared_dir
 
 
+# Hourly bars of warm-up a gold row needs, and the days first searched for them.
+HOURLY_WARM_UP = 29
+WARM_UP_DAYS = 14
+
+
 def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The landing folder of trade files as a stream with a fixed schema."""
     reader = spark.readStream.schema(TRADE_TICKS)
@@ -136,13 +141,27 @@ class TickPipeline:
 
     def _update_hourly_gold(self, spark: SparkSession, new: DataFrame) -> None:
         """Recompute gold from each ticker's first touched hour on; earlier
-        hourly bars serve as warm-up."""
-        hourly = spark.read.parquet(self.table("hourly_bars")).select(
-            "ticker", F.col("Date").alias("trade_date"), F.col("Close").alias("price")
-        )
+        hourly bars serve as warm-up.
+
+        Only day partitions from ``WARM_UP_DAYS`` before the earliest touched
+        hour are read; tickers that find fewer than 29 earlier bars there
+        (new or long-quiet ones) also read the older days, for those tickers
+        only.
+        """
+        stored = spark.read.parquet(self.table("hourly_bars"))
+        hourly = stored.select("ticker", F.col("Date").alias("trade_date"), F.col("Close").alias("price"), "day")
         starts = resample_ticks(new.select(*TICK_COLUMNS), "1h").groupBy("ticker").agg(F.min("Date").alias("_from"))
-        changed = hourly.join(starts, "ticker").where(F.col("trade_date") >= F.col("_from")).drop("_from")
-        history = hourly.join(starts, "ticker").where(F.col("trade_date") < F.col("_from")).drop("_from")
+        lower = starts.agg(F.date_sub(F.min(utc_day("_from")), WARM_UP_DAYS)).first()[0]
+        if lower is None:
+            return
+        recent = hourly.where(F.col("day") >= F.lit(lower)).join(starts, "ticker")
+        changed = recent.where(F.col("trade_date") >= F.col("_from")).drop("_from", "day")
+        history = recent.where(F.col("trade_date") < F.col("_from")).drop("_from", "day").checkpoint(eager=True)
+        found = history.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n"))
+        short = starts.join(found, "ticker", "left").where(F.coalesce("_n", F.lit(0)) < HOURLY_WARM_UP).select("ticker", "_from")
+        if not short.isEmpty():
+            older = hourly.where(F.col("day") < F.lit(lower)).join(short, "ticker")
+            history = history.unionByName(older.where(F.col("trade_date") < F.col("_from")).drop("_from", "day"))
         # Partitioned by day: recomputation starts at each ticker's first
         # touched hour, so a batch rewrites only the days from there on.
         gold = gold_for_new_rows(history, changed).withColumn("day", utc_day("trade_date"))

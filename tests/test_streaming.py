@@ -46,7 +46,11 @@ def land(spark, rows, folder, schema):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_tick_stream_equals_batch_after_restart(spark, tmp_dir):
+@pytest.mark.parametrize("warm_up_days", [14, 0])
+def test_tick_stream_equals_batch_after_restart(spark, tmp_dir, monkeypatch, warm_up_days):
+    import pricelake.streaming.ticks as ticks_module
+
+    monkeypatch.setattr(ticks_module, "WARM_UP_DAYS", warm_up_days)
     rows = made_up_ticks()
     src, ck = f"{tmp_dir}/landing", f"{tmp_dir}/checkpoint"
     pipe = TickPipeline(f"{tmp_dir}/tables", bar_interval="5m")
