@@ -28,6 +28,22 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
         return None
 
 
+def touched_partitions(df: DataFrame, column: str) -> list:
+    """Distinct values of the partition column ``column`` in ``df``.
+
+    One value per day or year partition a batch touches, so the list is
+    bounded by the calendar, not by the data; it becomes a literal filter
+    (``in_partitions``) that Spark prunes at planning time, which a join with
+    the batch would not do.
+    """
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def in_partitions(table: DataFrame, column: str, values: list) -> DataFrame:
+    """Rows of ``table`` in the partitions ``values`` (a pruned scan)."""
+    return table.where(F.col(column).isin(values))
+
+
 def merge_by_key(
     spark: SparkSession,
     path: str,
@@ -49,8 +65,8 @@ def merge_by_key(
     current = _read_or_none(spark, path, batch.schema)
     rows = batch
     if current is not None:
-        touched = batch.select(partition_by).distinct()
-        rows = current.join(touched, partition_by, "left_semi").select(*columns).unionByName(batch)
+        touched = touched_partitions(batch, partition_by)
+        rows = in_partitions(current, partition_by, touched).select(*columns).unionByName(batch)
     payload = [c for c in columns if c not in key]
     best = rows.groupBy(*key).agg(F.max(F.struct(*order, *[c for c in payload if c not in order])).alias("_v"))
     merged = best.select(*key, *[F.col(f"_v.{c}").alias(c) for c in payload]).select(*columns)

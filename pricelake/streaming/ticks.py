@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricelake.functions.timecols import utc_day
 from pricelake.operators.ticks import TICK_COLUMNS, daily_vwap, resample_ticks, unique_trades
-from pricelake.plans.incremental import gold_for_new_rows
+from pricelake.plans.incremental import gold_for_new_rows, in_partitions, touched_partitions
 from pricelake.schemas import GOLD_COLUMNS, TRADE_TICKS
 from pricelake.session import shared_dir
 
@@ -63,14 +63,15 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 def _replace_keys(spark: SparkSession, path: str, fresh: DataFrame, key: list[str], partition: str) -> None:
     """Replace the rows of ``fresh``'s keys in the table at ``path``.
 
-    Only partitions holding a fresh key are read and rewritten; the result
-    is checkpointed first because the same job overwrites what it reads.
+    Only partitions holding a fresh key are read (a pruned scan) and
+    rewritten; the result is checkpointed first because the same job
+    overwrites what it reads.
     """
     current = _read(spark, path)
     rows = fresh
     if current is not None:
-        touched = fresh.select(partition).distinct()
-        kept = current.join(touched, partition, "left_semi").join(fresh.select(*key), key, "left_anti")
+        touched = touched_partitions(fresh, partition)
+        kept = in_partitions(current, partition, touched).join(fresh.select(*key), key, "left_anti")
         rows = kept.select(*fresh.columns).unionByName(fresh)
     rows = rows.checkpoint(eager=True)
     (
@@ -109,8 +110,7 @@ class TickPipeline:
         stored = _read(spark, self.trades_path)
         written = None
         if stored is not None:
-            days = first.select("day").distinct()
-            near = stored.join(days, "day", "left_semi")
+            near = in_partitions(stored, "day", touched_partitions(first, "day"))
             seen = near.where(F.col("epoch") != epoch).select("tick_id")
             first = first.join(seen, "tick_id", "left_anti")
             # A replayed epoch may have stored its trades before it stopped.
@@ -121,8 +121,7 @@ class TickPipeline:
         pending = new if written is None else new.join(written, "tick_id", "left_anti")
         pending.write.mode("append").partitionBy("day").parquet(self.trades_path)
         trades = spark.read.parquet(self.trades_path)
-        days = new.select("day").distinct()
-        recent = trades.join(days, "day", "left_semi").select(*TICK_COLUMNS)
+        recent = in_partitions(trades, "day", touched_partitions(new, "day")).select(*TICK_COLUMNS)
         if "bars" in self.outputs:
             self._update_bars(spark, new, recent, self.bar_interval, "bars")
         if "vwap" in self.outputs:
