@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import simhash, token_files, tokenize
+from pricelake.llm import repeats, simhash, token_files, tokenize
 from pricelake.session import new_run_dir
 
 
@@ -51,3 +51,16 @@ def simhash_components(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest document it is linked with."""
     found = simhash.near_duplicates(table(spark, tables, "documents"), shingle=4, most_bits=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that occur more than once."""
+    found = repeats.remove_repeats(table(spark, tables, "documents").select("doc_id", "text"), length=200)
+    size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return found.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

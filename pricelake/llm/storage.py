@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.session import new_run_dir
 
+#: Folders that this process wrote, by the name Spark gives them when it reads them.
+MADE: dict[str, str] = {}
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -40,4 +42,16 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
     with shuffle_files_removed(spark):
         df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    found = spark.read.schema(df.schema).parquet(path)
+    MADE.update({file.rpartition("/")[0]: path for file in found.inputFiles()[:1]})
+    return found
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``written`` made in this run and that no later step reads."""
+    for df in tables:
+        context = df.sparkSession.sparkContext
+        folders = {file.rpartition("/")[0] for file in df.inputFiles()}
+        for folder in folders & MADE.keys():
+            path = context._jvm.org.apache.hadoop.fs.Path(MADE.pop(folder))
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
