@@ -14,11 +14,10 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+from pricelake.llm.hashes import word_hashes
 from pricelake.llm.text_blocks import ragged_ranges
 
 UNKNOWN, WHITE, LETTER, NUMBER, OTHER = 255, 0, 1, 2, 3
-MULTIPLIER = 0x9E3779B97F4A7C15
-INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
 
 def byte_letters() -> dict[int, int]:
@@ -31,21 +30,12 @@ def byte_letters() -> dict[int, int]:
     return {b: b for b in plain} | {b: 256 + i for i, b in enumerate(others)}
 
 
-def powers(base: int, size: int) -> np.ndarray:
-    """``base`` to the powers 0, 1, ... modulo 2**64."""
-    found = np.full(size, base, np.uint64)
-    found[0] = 1
-    return np.cumprod(found, out=found)
-
-
 class WordSplitter:
-    """Cuts texts into the words of a byte-level tokenizer and names each word by a hash."""
+    """Cuts texts into the words of a byte-level tokenizer."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.cut = tokenizer.pre_tokenizer.pre_tokenize_str
         self.kinds = np.full(0x110000, UNKNOWN, np.uint8)
-        self.powers = np.ones(1, np.uint64)
-        self.inverses = np.ones(1, np.uint64)
 
     def _kind(self, character: str) -> int:
         """The class of a character, learnt from what the tokenizer joins it with."""
@@ -96,19 +86,6 @@ class WordSplitter:
             start[at + 1] = False
             start[at + k + 1] = True
 
-    def hashes(self, points: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """A 64-bit polynomial hash of every word."""
-        if not len(starts):
-            return np.zeros(0, np.uint64)
-        if len(self.powers) < len(points):
-            size = 1 << len(points).bit_length()
-            self.powers, self.inverses = (powers(x, size) for x in (MULTIPLIER, INVERSE))
-        values = (points.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
-        values ^= values >> np.uint64(32)
-        values *= self.powers[: len(points)]
-        found = np.add.reduceat(values, starts) * self.inverses[starts]
-        return found ^ (found >> np.uint64(29))
-
 
 class WordIds:
     """Token ids of distinct words, looked up by word hash."""
@@ -202,7 +179,7 @@ class ByteBpe:
     def encode_words_once(self, text: str, points: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words between ``ends``, and the number of ids of each; known words are looked up."""
         distinct, at, which = np.unique(
-            self.splitter.hashes(points, ends[:-1]), return_index=True, return_inverse=True
+            word_hashes(points, ends[:-1]), return_index=True, return_inverse=True
         )
         if len(self.known.keys) > self.most_words:
             self.known = WordIds()

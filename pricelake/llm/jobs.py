@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import repeats, simhash, token_files, tokenize
+from pricelake.llm import decontamination, repeats, simhash, token_files, tokenize
 from pricelake.session import new_run_dir
 
 
@@ -64,3 +64,8 @@ def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the size of each overlap."""
+    return decontamination.contaminated(table(spark, tables, "documents"), table(spark, tables, "benchmark"))

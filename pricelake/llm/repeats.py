@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricelake.llm.storage import discard, quoted, written
-from pricelake.llm.text_blocks import ragged_ranges, text_blocks
+from pricelake.llm.text_blocks import ragged_ranges, runs_of, text_blocks
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 RUNS = "a long, b long, start int, size int, place int, core long, whole long"
@@ -182,10 +182,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             np.add.at(depth, start, 1)
             np.add.at(depth, start + size - 1 + length, -1)
             gone = np.cumsum(depth)[:-1] > 0
-            edge = np.zeros(len(data) + 1, bool)
-            edge[bounds] = True
-            first = np.flatnonzero(gone & (edge[:-1] | ~np.append(False, gone[:-1])[: len(data)]))
-            last = np.flatnonzero(gone & (edge[1:] | ~np.append(gone[1:], False)[: len(data)])) + 1
+            first, last, _ = runs_of(gone, bounds)
             cuts = np.searchsorted(first, bounds).astype(np.int32)
             base = np.repeat(bounds[:-1], np.diff(cuts))
             ranges = pa.StructArray.from_arrays(

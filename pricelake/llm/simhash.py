@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pricelake.llm.graph import components, merge_labels
 from pricelake.llm.storage import written
-from pricelake.llm.text_blocks import text_blocks
+from pricelake.llm.text_blocks import runs_of, text_blocks
 
 SEED = 42
 #: Reference fingerprints: multiples of the golden ratio's bits, well spread over all 64-bit numbers.
@@ -33,13 +33,8 @@ LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256)
 def block_fingerprints(data: np.ndarray, bounds: np.ndarray, shingle: int) -> np.ndarray:
     """The fingerprints of a block of UTF-8 texts."""
     texts = len(bounds) - 1
-    white = WHITE[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[bounds] = True
-    inside = ~white
-    starts = np.flatnonzero(inside & (edge[:-1] | np.append(True, white[:-1])[: len(data)]))
-    ends = np.flatnonzero(inside & (edge[1:] | np.append(white[1:], True)[: len(data)])) + 1
-    owner = np.searchsorted(bounds, starts, side="right") - 1
+    inside = ~WHITE[data]
+    starts, ends, owner = runs_of(inside, bounds)
     # One blank after each word, whatever stood there before.
     lengths = ends - starts
     joined = np.full(int(lengths.sum()) + len(lengths), 32, np.uint8)

@@ -66,6 +66,17 @@ def code_points(data: np.ndarray, bounds: np.ndarray) -> tuple[str, np.ndarray,
     return text, np.frombuffer(text.encode("utf-32-le"), np.uint32), before[bounds]
 
 
+def runs_of(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and text numbers of the maximal runs of true bytes within each text."""
+    edge = np.zeros(len(inside) + 1, bool)
+    edge[bounds] = True
+    before = np.append(False, inside)[:-1]
+    after = np.append(inside, False)[1:]
+    starts = np.flatnonzero(inside & (edge[:-1] | ~before))
+    ends = np.flatnonzero(inside & (edge[1:] | ~after)) + 1
+    return starts, ends, np.searchsorted(bounds, starts, side="right") - 1
+
+
 def ragged_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices ``starts[i] .. starts[i] + lengths[i]`` of every range, one after another."""
     ends = np.cumsum(lengths)

@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
 
 from pricelake.llm.byte_bpe import WordIds, byte_bpe, byte_letters
+from pricelake.llm.hashes import word_hashes
 from pricelake.llm.storage import quoted, written
 from pricelake.llm.text_blocks import code_points, list_column, ragged_ranges, small_batches, text_blocks, utf8_arrays
 
@@ -43,7 +44,7 @@ def frequent_words(docs: DataFrame, tokenizer_json: str, most: int) -> WordIds:
         for _, data, bounds in text_blocks(batches, most_bytes=COUNT_BLOCK):
             text, points, bounds = code_points(data, bounds)
             starts = splitter.word_starts(points, bounds)
-            _, at, n = np.unique(splitter.hashes(points, starts), return_index=True, return_counts=True)
+            _, at, n = np.unique(word_hashes(points, starts), return_index=True, return_counts=True)
             at, n = at[n >= LEAST_COUNT], n[n >= LEAST_COUNT]
             ends = np.append(starts, len(points))
             yield pa.RecordBatch.from_arrays(
@@ -82,7 +83,7 @@ def word_ids(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator
         text, points, bounds = code_points(data, bounds)
         if len(bounds) > 1:
             words = [text[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-            yield encoder.splitter.hashes(points, bounds[:-1]), *encoder.encode_words(words)
+            yield word_hashes(points, bounds[:-1]), *encoder.encode_words(words)
 
 
 def encode(docs: DataFrame, tokenizer_json: str, most_frequent: int = 300_000) -> DataFrame:
@@ -116,7 +117,7 @@ def encode(docs: DataFrame, tokenizer_json: str, most_frequent: int = 300_000) -
             whole = [encoder.holds_added_token(text) and encoder.holds_added_token(text[a:b])
                      for a, b in zip(bounds[:-1], bounds[1:])]
             starts = encoder.splitter.word_starts(points, bounds)
-            names = encoder.splitter.hashes(points, starts)
+            names = word_hashes(points, starts)
             slots = known.value.find(names)
             new = np.flatnonzero(slots < 0)
             distinct, at, which = np.unique(names[new], return_index=True, return_inverse=True)
