@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import decontamination, repeats, simhash, token_files, tokenize
+from pricelake.llm import decontamination, language_id, quality_model, repeats, simhash, token_files, tokenize
+from pricelake.llm.storage import written
 from pricelake.session import new_run_dir
 
 
@@ -69,3 +70,24 @@ def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the size of each overlap."""
     return decontamination.contaminated(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+
+
+def held_out() -> Column:
+    """Whether a document takes no part in training: a fixed quarter of all documents."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+
+
+def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learnt from the languages of the documents that are not held out."""
+    documents = table(spark, tables, "documents")
+    model = language_id.train(documents.where(~held_out()))
+    found = language_id.predict(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The quality of every document, learnt from the labels of the documents that are not held out."""
+    measured = written(quality_model.with_statistics(table(spark, tables, "documents").select("doc_id", "text")), "statistics")
+    labels = table(spark, tables, "labels").where(~held_out()).select("doc_id", "quality")
+    model = quality_model.train(measured.join(labels, "doc_id"))
+    return quality_model.predict(measured, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
