@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import decontamination, language_id, quality_model, repeats, simhash, token_files, tokenize
+from pricelake.llm import chat_format, decontamination, language_id, quality_model, quality_rules, repeats, simhash, token_files, tokenize
 from pricelake.llm.storage import written
 from pricelake.session import new_run_dir
 
@@ -91,3 +91,23 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     labels = table(spark, tables, "labels").where(~held_out()).select("doc_id", "quality")
     model = quality_model.train(measured.join(labels, "doc_id"))
     return quality_model.predict(measured, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of every document's words, symbols and repeats, and whether the adaptive rules keep it."""
+    columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return quality_rules.judge(table(spark, tables, "documents")).select(*columns)
+
+
+def formatted_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of the turns and of the text under the loss mask, read back from formatted conversations."""
+    formatted = chat_format.format_conversations(conversations, byte_tokenizer())
+    turns = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return chat_format.read_back(formatted).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

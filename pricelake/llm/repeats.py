@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from pricelake.llm.storage import discard, quoted, written
 from pricelake.llm.text_blocks import ragged_ranges, runs_of, text_blocks
@@ -156,6 +156,12 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return written(spans.agg(F.collect_list(F.struct("start", "size")).alias("spans")), "spans")
 
 
+@F.arrow_udf(StringType())
+def readable(kept: pa.Array) -> pa.Array:
+    """Kept bytes as text, without characters of which a part was removed."""
+    return pa.array([data and data.decode("utf-8", "ignore") for data in kept.to_pylist()], pa.string())
+
+
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """Drop every byte of ``text`` that lies in a string of ``length`` bytes found at another place too.
 
