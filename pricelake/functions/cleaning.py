@@ -24,9 +24,14 @@ def whole_number(c: str | Column) -> Column:
     return nan_to_null(c).cast("bigint")
 
 
+def stripped(c: str | Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col_of(c), r"^\s+|\s+\z", "")
+
+
 def symbol_key(c: str | Column) -> Column:
     """The comparison form of a symbol: surrounding space trimmed, upper case."""
-    return F.upper(F.trim(col_of(c)))
+    return F.upper(stripped(c))
 
 
 def positive(c: str | Column) -> Column:

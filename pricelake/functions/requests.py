@@ -15,14 +15,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelake.functions.cleaning import col_of
+from pricelake.functions.cleaning import col_of, stripped
 
 # Accepted spellings of a look-back period and of a bar interval.
-PERIOD_PATTERN = r"^(max|ytd|[0-9]*[1-9][0-9]*(d|wk|mo|y))$"
-INTERVAL_PATTERN = r"^([0-9]*[1-9][0-9]*(m|h)|1d|1wk|1mo|3mo)$"
+PERIOD_PATTERN = r"^(max|ytd|[0-9]*[1-9][0-9]*(d|wk|mo|y))(?![\s\S])"
+INTERVAL_PATTERN = r"^([0-9]*[1-9][0-9]*(m|h)|1d|1wk|1mo|3mo)(?![\s\S])"
 # Intervals of one day or more: their bar time is a date.
 DAILY_INTERVALS = ("1d", "1wk", "1mo", "3mo")
 
+# Days after which a look-back period counts as unlimited: about 1,900 years.
+FAR = 700_000
+
 REASONS = ("missing_ticker", "multiple_tickers", "bad_period", "bad_interval")
 
 
@@ -49,7 +52,7 @@ def check_request(ticker: str | None, period: str | None, interval: str | None)
 
 def rejection_reason(ticker: str | Column, period: str | Column, interval: str | Column) -> Column:
     """The first failing check of a request row, NULL when it is valid."""
-    symbol = F.trim(col_of(ticker))
+    symbol = stripped(ticker)
     period, interval = col_of(period), col_of(interval)
     return (
         F.when(symbol.isNull() | (symbol == ""), F.lit("missing_ticker"))
@@ -70,7 +73,10 @@ def period_start(as_of: Column, period: str | Column) -> Column:
     p = F.lit(period) if isinstance(period, str) else period
     n = F.regexp_extract(p, r"^([0-9]+)", 1)
     unit = F.regexp_extract(p, r"^[0-9]+([a-z]+)$", 1)
-    count = F.when(n != "", n).cast("int")
+    # A window that starts before the calendar does has no lower bound.
+    count = F.when(n != "", F.coalesce(n.try_cast("int"), F.lit(FAR)))
+    reach = count * F.when(unit == "wk", 7).when(unit == "mo", 31).when(unit == "y", 366).otherwise(1).cast("bigint")
+    count = F.when(reach < FAR, count)
     jan_first = F.make_timestamp_ntz(F.year(as_of), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     return (
         F.when(p == "max", F.lit(None).cast("timestamp_ntz"))

@@ -126,5 +126,5 @@ def return_correlations(
     va = n * F.col("saa") - F.col("sa") * F.col("sa")
     vb = n * F.col("sbb") - F.col("sb") * F.col("sb")
     constant = (F.col("amin") == F.col("amax")) | (F.col("bmin") == F.col("bmax"))
-    corr = F.when(~constant, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
+    corr = F.when(~constant & (va * vb > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(cov, F.sqrt(F.greatest(va * vb, F.lit(0.0)))))))
     return s.where(n >= min_days).select("ticker_a", "ticker_b", n.alias("days"), corr.alias("correlation"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.functions.cleaning import symbol_key
+from pricelake.functions.cleaning import stripped, symbol_key
 from pricelake.functions.requests import period_start, rejection_reason
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Mark each request valid or rejected with the first failing check."""
-    symbol = F.trim("ticker")
+    symbol = stripped("ticker")
     reason = rejection_reason("ticker", "period", "interval")
     return requests.select(
         "request_id",
@@ -25,8 +25,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 def expand_requests(requests: DataFrame) -> DataFrame:
     """One row per request and named symbol, positions counted from 1."""
-    pieces = F.split(F.trim("ticker"), r"\s+")
-    nonempty = requests.where(F.col("ticker").isNotNull() & (F.trim("ticker") != ""))
+    pieces = F.split(stripped("ticker"), r"\s+")
+    nonempty = requests.where(F.col("ticker").isNotNull() & (stripped("ticker") != ""))
     exploded = nonempty.select("request_id", "period", "interval", "as_of", F.posexplode(pieces).alias("pos", "symbol"))
     return exploded.select(
         "request_id",

@@ -90,6 +90,8 @@ class Lake:
         if self.rebalance:
             batch = batch.hint("rebalance")
         writer = batch.withColumn(LOAD_COLUMN, F.lit(load)).write.format(self.fmt).mode(mode).partitionBy(LOAD_COLUMN)
+        # A session may default to replacing only the partitions that a write touches.
+        writer = writer.option("partitionOverwriteMode", "static")
         if self.fmt == "delta":
             writer = writer.option("mergeSchema", "true")
         writer.save(self.path(table))

@@ -61,6 +61,8 @@ def shared_dir(spark: SparkSession) -> str:
     found = _configured_checkpoint_dir(spark)
     if found:
         return found.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="pricelake-")
     spark.sparkContext.setCheckpointDir(local)
     return local
