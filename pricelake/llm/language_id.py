@@ -106,7 +106,7 @@ def fitted_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 def train(
-    labelled: DataFrame, sample_rows: int = 3000, epochs: int = 3, rate: float = 5.0, l1: float = 0.002, l2: float = 0.01
+    labelled: DataFrame, sample_rows: int = 2000, epochs: int = 3, rate: float = 5.0, l1: float = 0.002, l2: float = 0.01
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the given rows.
 
@@ -129,7 +129,7 @@ def train(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in text_blocks(batches):
-            counts = gram_counts(data, bounds)[0].astype(np.float32)
+            counts = np.minimum(gram_counts(data, bounds)[0], 65535).astype(np.uint16)
             yield pa.RecordBatch.from_arrays([rows.column("lang"), pa.array([c.tobytes() for c in counts], pa.binary())], names=["lang", "counts"])
 
     texts = np.zeros(SIZE)
@@ -143,7 +143,7 @@ def train(
     model = LanguageModel(languages, np.log((1 + total) / (1 + texts)).astype(np.float32) + 1, np.zeros((SIZE, 0), np.float32))
     vectors = np.zeros((len(labels), SIZE), np.float32)
     for i, counts in enumerate(sample["counts"]):
-        vectors[i] = model.vectors(np.frombuffer(counts.as_buffer(), np.float32)[None])[0]
+        vectors[i] = model.vectors(np.frombuffer(counts.as_buffer(), np.uint16)[None])[0]
     aside = np.arange(len(labels)) % 5 == 4
     model.weights = follow_the_leader(vectors[~aside], labels[~aside], len(languages), epochs, rate, l1, l2)
     if aside.any():
