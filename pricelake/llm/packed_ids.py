@@ -69,7 +69,7 @@ def pack_file(keys: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
         np.array([len(keys), len(ids), len(words), len(large)], np.int64),
         keys.astype(np.int64), counts.astype(np.int64), least, widths, starts, large_starts.astype(np.int64),
         large_at.astype(np.uint16), large, words,
-    )
+    )
     return MAGIC + b"".join(np.ascontiguousarray(p).tobytes() for p in parts)
 
 
@@ -87,7 +87,7 @@ class PackedFile:
             (np.int64, documents), (np.int64, documents), (np.uint32, blocks), (np.uint8, blocks),
             (np.int64, blocks + 1), (np.int64, blocks + 1), (np.uint16, n_large), (np.uint32, n_large),
             (np.uint64, n_words),
-        ):
+        ):
             found.append(np.frombuffer(data, kind, int(n), at))
             at += found[-1].nbytes
         self.keys, self.counts, self.least, self.widths, self.starts = found[:5]

@@ -103,7 +103,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                     pa.array(whole.view(np.int64)),
                 ],
                 names=RUN_COLUMNS,
-            )
+            )
 
     def refine(step: int):
         """Cut runs into pieces of up to ``step`` suffixes, in line with their least q-grams.
@@ -133,7 +133,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                         pa.array(cores[base - part].view(np.int64)), pa.array(whole.view(np.int64)),
                     ],
                     names=RUN_COLUMNS,
-                )
+                )
 
         return pieces
 

@@ -115,7 +115,7 @@ def encode(docs: DataFrame, tokenizer_json: str, most_frequent: int = 300_000) -
         for block, (rows, data, bounds) in enumerate(text_blocks(batches, most_bytes=JOIN_BLOCK), first_block):
             text, points, bounds = code_points(data, bounds)
             whole = [encoder.holds_added_token(text) and encoder.holds_added_token(text[a:b])
-                     for a, b in zip(bounds[:-1], bounds[1:])]
+                     for a, b in zip(bounds[:-1], bounds[1:])]
             starts = encoder.splitter.word_starts(points, bounds)
             names = word_hashes(points, starts)
             slots = known.value.find(names)

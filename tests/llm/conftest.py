@@ -13,7 +13,7 @@ def tokenizer_json():
 ODD_TEXTS = [
     None, "", " \n\t", "word", "It's they'll  we've  'S x'd", "a\r\n b　c", "日本語 текст ñandú 🎉🎉 \x00",
     "<|endoftext|> in a text", "1²٣ % $$ ''t", "word", "x" * 3000, "one two three four five " * 60,
-]
+]
 
 
 @pytest.fixture

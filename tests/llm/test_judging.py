@@ -71,7 +71,7 @@ def test_licences_are_found_and_inherited(spark):
             ("z/f.txt", None, None), ("z/f.txt", None, None), (None, None, None),
         ],
         key=str,
-    )
+    )
 
 
 def test_formatted_conversations_read_back(spark, tokenizer_json):
@@ -79,7 +79,7 @@ def test_formatted_conversations_read_back(spark, tokenizer_json):
     turns = [
         (1, 0, "user", r"<|end|> <\|text|> 'll"), (1, 1, "assistant", "<|role|>é日<"), (1, 2, "assistant", "!|x|>"),
         (2, 0, None, None), (2, 1, "assistant", None), (3, None, "assistant", "only"), (3, None, "assistant", "only"),
-    ]
+    ]
     table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
     formatted = chat_format.format_conversations(table, tokenizer_json)
     found = {r.conv_id: r for r in chat_format.read_back(formatted).collect()}
