@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.functions.cleaning import nan_to_null
+from pricelake.functions.requests import check_request
 from pricelake.functions.timecols import utc_instant
 from pricelake.operators import approx, calendar, features, models, quality, ranking, requests, returns, ticks
 from pricelake.operators.bars import (
@@ -342,21 +343,31 @@ def busiest_valid_request(spark: SparkSession, root: str) -> Row:
 # ---- flows ----------------------------------------------------------------
 
 
-def _request_inputs(spark: SparkSession, root: str):
-    """The busiest valid request and its download rows."""
-    req = busiest_valid_request(spark, root)
+def _request_inputs(spark: SparkSession, root: str, request_id: int | None = None):
+    """A request and its download rows: the given one, else the busiest valid one.
+
+    A given request is checked before any download is read; an unknown or
+    invalid one raises ValueError.
+    """
+    if request_id is None:
+        req = busiest_valid_request(spark, root)
+    else:
+        req = read_table(spark, root, "bar_requests").where(F.col("request_id") == request_id).first()
+        if req is None:
+            raise ValueError(f"no request has the id {request_id}")
+        check_request(req.ticker, req.period, req.interval)
     downloads = read_table(spark, root, "download_rows").where(F.col("request_id") == req.request_id)
-    return req, downloads
+    return req, downloads.drop("request_id")
 
 
-def ingest_busiest_request(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the busiest valid request into a fresh lake; rows read back."""
-    req, downloads = _request_inputs(spark, root)
+def ingest_busiest_request(spark: SparkSession, root: str, request_id: int | None = None) -> DataFrame:
+    """Ingest one request (by default the busiest valid one) into a fresh lake; rows read back."""
+    req, downloads = _request_inputs(spark, root, request_id)
     run = new_run_dir(spark, "ingest")
     rows, _ = flows.ingest_to_bronze(
         Lake(spark, f"{run}/lake"), downloads, req.ticker, req.period, req.interval, req.as_of, default_mirror(spark, run)
     )
-    return rows
+    return rows.select(*flows.BRONZE_COLUMNS)
 
 
 def promote_landed_to_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -377,9 +388,9 @@ def promote_landed_to_gold(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-def staged_run(spark: SparkSession, root: str) -> DataFrame:
-    """One staged run of the busiest valid request on an empty lake; gold read back."""
-    req, downloads = _request_inputs(spark, root)
+def staged_run(spark: SparkSession, root: str, request_id: int | None = None) -> DataFrame:
+    """One staged run of a request (by default the busiest valid one) on an empty lake; gold read back."""
+    req, downloads = _request_inputs(spark, root, request_id)
     run = new_run_dir(spark, "staged")
     gold, _ = flows.run_staged(
         Lake(spark, f"{run}/lake"), downloads, req.ticker, req.period, req.interval, req.as_of, default_mirror(spark, run)
@@ -387,9 +398,9 @@ def staged_run(spark: SparkSession, root: str) -> DataFrame:
     return gold
 
 
-def staged_run_overwrite(spark: SparkSession, root: str) -> DataFrame:
+def staged_run_overwrite(spark: SparkSession, root: str, request_id: int | None = None) -> DataFrame:
     """Two staged runs in overwrite mode: gold over bronze holding the batch twice."""
-    req, downloads = _request_inputs(spark, root)
+    req, downloads = _request_inputs(spark, root, request_id)
     run = new_run_dir(spark, "staged-overwrite")
     lake, mirror = Lake(spark, f"{run}/lake"), default_mirror(spark, run)
     gold = None
@@ -398,9 +409,9 @@ def staged_run_overwrite(spark: SparkSession, root: str) -> DataFrame:
     return gold
 
 
-def direct_run(spark: SparkSession, root: str) -> DataFrame:
-    """One direct run of the busiest valid request on an empty lake; its gold batch."""
-    req, downloads = _request_inputs(spark, root)
+def direct_run(spark: SparkSession, root: str, request_id: int | None = None) -> DataFrame:
+    """One direct run of a request (by default the busiest valid one) on an empty lake; its gold batch."""
+    req, downloads = _request_inputs(spark, root, request_id)
     run = new_run_dir(spark, "direct")
     gold, _ = flows.run_direct(
         Lake(spark, f"{run}/lake"), downloads, req.ticker, req.period, req.interval, req.as_of, default_mirror(spark, run)
@@ -417,7 +428,7 @@ def ingest_every_request(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "download_rows"),
         default_mirror(spark, run),
     )
-    return rows
+    return rows.select(*flows.INGEST_COLUMNS)
 
 
 def land_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -49,11 +49,15 @@ def gap_report(landed: DataFrame) -> DataFrame:
 
     Bar dates are de-duplicated (an aggregation), then each pair of
     consecutive bar dates with weekdays strictly between them is one run.
+    A bar on a weekend does not split a run; it only counts as a first or last bar.
     """
     days = landed.where(F.col("Date").isNotNull()).select(
         symbol_key("ticker").alias("ticker"), F.to_date("Date").alias("d")
     ).distinct()
-    prev = F.lag("d").over(Window.partitionBy("ticker").orderBy("d"))
+    by_day = Window.partitionBy("ticker").orderBy("d")
+    prev = F.lag("d").over(by_day)
+    outermost = prev.isNull() | F.lead("d").over(by_day).isNull()
+    days = days.withColumn("outermost", outermost).where(F.col("outermost") | is_weekday(F.col("d")))
     pairs = days.withColumn("p", prev).where(F.col("p").isNotNull())
     missing = weekday_index(F.col("d")) - weekday_index(F.date_add(F.col("p"), 1))
     gaps = pairs.withColumn("missing_days", missing.cast("int")).where(F.col("missing_days") > 0)
@@ -70,19 +74,18 @@ def forward_fill_business_days(current: DataFrame) -> DataFrame:
     the last known close carried over missing days.
 
     The calendar is generated per ticker from its first and last dates (one
-    row each), so it grows with the span, not with the input.
+    row each), so it grows with the span, not with the input.  A close of a
+    weekend bar is carried to the weekdays after it.
     """
     bars = current.select("ticker", F.to_date("Date").alias("d"), "Close")
     span = bars.groupBy("ticker").agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
     cal = span.select("ticker", F.explode(F.sequence("lo", "hi")).alias("d")).where(is_weekday(F.col("d")))
-    joined = cal.join(bars, on=["ticker", "d"], how="left")
+    joined = cal.join(bars, on=["ticker", "d"], how="full")
     upto = Window.partitionBy("ticker").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(
-        "ticker",
-        wall_midnight(F.col("d")).alias("Date"),
-        F.last("Close", ignorenulls=True).over(upto).alias("Close"),
-        F.col("Close").isNull().alias("filled"),
+    filled = joined.select(
+        "ticker", "d", F.last("Close", ignorenulls=True).over(upto).alias("Close"), F.col("Close").isNull().alias("filled")
     )
+    return filled.where(is_weekday(F.col("d"))).select("ticker", wall_midnight(F.col("d")).alias("Date"), "Close", "filled")
 
 
 def stale_price_runs(current: DataFrame, min_bars: int = 3) -> DataFrame:

@@ -33,19 +33,27 @@ class MirrorOutcome:
     error: str | None = None
 
 
-def timestamps_to_text(df: DataFrame, date_columns=DAILY_TIME_COLUMNS, daily: bool = True) -> DataFrame:
+def timestamps_to_text(df: DataFrame, date_columns=DAILY_TIME_COLUMNS, daily: bool | str = True) -> DataFrame:
     """Every timestamp column as text, other columns unchanged and in order.
 
     Columns in ``date_columns`` (when ``daily``) become ``yyyy-MM-dd``; all
     other timestamps ``yyyy-MM-dd HH:mm:ss``, zoned ones in UTC.  NULL stays
-    NULL.
+    NULL.  ``daily`` may name a boolean column that decides row by row; the
+    result leaves that column out.
     """
     out = []
     for f in df.schema.fields:
+        if f.name == daily:
+            continue
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
             zoned = isinstance(f.dataType, T.TimestampType)
-            date_only = daily and f.name in date_columns
-            out.append(timestamp_text(F.col(f"`{f.name}`"), zoned, date_only).alias(f.name))
+            text = [timestamp_text(F.col(f"`{f.name}`"), zoned, date_only) for date_only in (False, True)]
+            if f.name not in date_columns:
+                out.append(text[0].alias(f.name))
+            elif isinstance(daily, str):
+                out.append(F.when(F.col(daily), text[1]).otherwise(text[0]).alias(f.name))
+            else:
+                out.append(text[daily].alias(f.name))
         else:
             out.append(F.col(f"`{f.name}`"))
     return df.select(*out)
@@ -79,13 +87,15 @@ class SqlMirror:
     def _props(self) -> dict[str, str]:
         return {"batchsize": str(self.batchsize), **self.properties}
 
-    def write(self, df: DataFrame, table: str, mode: str = "append") -> MirrorOutcome:
+    def write(self, df: DataFrame, table: str, mode: str = "append", daily: bool | str | None = None) -> MirrorOutcome:
         """Write ``df`` to ``table``; report failure instead of raising.
 
         Append creates a missing table and never alters an existing one, so
         a batch with a column the table lacks fails and is reported.
+        ``daily`` tells for this batch whether bar times are dates (see
+        ``timestamps_to_text``), by default as the mirror was set up.
         """
-        rows = timestamps_to_text(df, daily=self.daily)
+        rows = timestamps_to_text(df, daily=self.daily if daily is None else daily)
         if self.partitions:
             rows = rows.coalesce(self.partitions)
         try:
@@ -151,7 +161,7 @@ def _month_text(start: tuple[int, int], offset: int) -> str:
     return f"{n // 12:04d}-{n % 12 + 1:02d}"
 
 
-def reconcile(lake_rows: DataFrame, mirror: SqlMirror, table: str) -> tuple[DataFrame, MirrorOutcome]:
+def reconcile(lake_rows: DataFrame, mirror: SqlMirror, table: str, daily: bool | str | None = None) -> tuple[DataFrame, MirrorOutcome]:
     """Append the lake rows missing from the mirror table.
 
     Rows are compared in mirror form (timestamps as text), as multisets with
@@ -160,9 +170,10 @@ def reconcile(lake_rows: DataFrame, mirror: SqlMirror, table: str) -> tuple[Data
     by aggregation first, so only distinct rows are joined.  Returns the
     appended rows and the write outcome.  The mirror is read split by the
     table's bar-date column when it has one (see ``SqlMirror.read``).
+    ``daily`` must be what the mirrored batches were written with.
     """
     spark = lake_rows.sparkSession
-    lake_form = timestamps_to_text(lake_rows, daily=mirror.daily)
+    lake_form = timestamps_to_text(lake_rows, daily=mirror.daily if daily is None else daily)
     cols = lake_form.columns
     split = next((c for c in DAILY_TIME_COLUMNS if c in cols), None)
     have = mirror.read(spark, table, split_column=split).select(*cols)

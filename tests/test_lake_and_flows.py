@@ -1,10 +1,12 @@
 """Lake appends, schema evolution, reruns and the SQL mirror."""
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from pricelake import jobs
 from pricelake.plans import flows
 from pricelake.plans.lake import Lake, SchemaConflict
 from pricelake.plans.mirror import SqlMirror, reconcile, timestamps_to_text
@@ -96,6 +98,38 @@ def test_period_filter_in_ingest(spark, tmp_dir):
     assert {r.ticker for r in rows.collect()} == {"RAMP"}
 
 
+def test_bronze_takes_new_vendor_columns(spark, tmp_dir):
+    lake = Lake(spark, tmp_dir)
+    flows.ingest_to_bronze(lake, download(spark, 2), "RAMP", "max", "1d")
+    rows, _ = flows.ingest_to_bronze(lake, download(spark, 2).withColumn("Splits", F.lit(2.0)), "RAMP", "max", "1d")
+    assert [r.Splits for r in rows.collect()] == [2.0, 2.0]
+    assert lake.read("bronze").where("Splits is null").count() == 2
+
+
+def test_mirror_text_follows_the_interval(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 9, 35), True), (dt.datetime(2024, 1, 1, 9, 35), False)], "Date timestamp_ntz, day boolean")
+    assert [tuple(r) for r in timestamps_to_text(df, daily="day").collect()] == [("2024-01-01",), ("2024-01-01 09:35:00",)]
+    seen = []
+
+    class Recorder(SqlMirror):
+        def write(self, df, table, mode="append", daily=None):
+            seen.append((table, daily))
+
+    for interval in ("5m", "1d"):
+        flows.run_direct(Lake(spark, tempfile.mkdtemp()), download(spark, 2), "RAMP", "max", interval, mirror=Recorder("jdbc:none"))
+    assert seen == [(t, daily) for daily in (False, True) for t in ("bronze", "silver", "gold")]
+
+
+def test_a_given_request_is_checked_before_downloads_are_read(spark, tmp_dir):
+    rows = [(1, "A", "forever", "1d", None)]
+    spark.createDataFrame(rows, "request_id long, ticker string, period string, interval string, as_of timestamp_ntz").write.parquet(
+        f"{tmp_dir}/bar_requests.parquet"
+    )
+    for request_id, reason in ((1, "bad_period"), (2, "no request")):
+        with pytest.raises(ValueError, match=reason):
+            jobs.direct_run(spark, tmp_dir, request_id)
+
+
 def test_mirror_failure_is_reported_and_lake_kept(spark, tmp_dir):
     lake = Lake(spark, tmp_dir)
     bad = SqlMirror("jdbc:derby:memory:never-created-here")

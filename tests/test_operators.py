@@ -97,6 +97,16 @@ def test_gap_report_and_forward_fill(spark):
     ]
 
 
+def test_weekend_bars_fill_but_do_not_split_gaps(spark):
+    # Thu 4 Jan, Sat 6 Jan, Tue 9 Jan: Fri 5 and Mon 8 are one gap.
+    rows = [("A", d(2024, 1, 4), 1.0), ("A", d(2024, 1, 6), 2.0), ("A", d(2024, 1, 9), 3.0), ("B", d(2024, 1, 6), 1.0), ("B", d(2024, 1, 9), 1.0)]
+    df = spark.createDataFrame(rows, BARS)
+    gaps = sorted((g.ticker, g.gap_start, g.gap_end, g.missing_days) for g in calendar.gap_report(df).collect())
+    assert gaps == [("A", d(2024, 1, 5), d(2024, 1, 8), 2), ("B", d(2024, 1, 8), d(2024, 1, 8), 1)]
+    filled = calendar.forward_fill_business_days(df.where("ticker = 'A'")).orderBy("Date").collect()
+    assert [(r.Date.day, r.Close, r.filled) for r in filled] == [(4, 1.0, False), (5, 1.0, True), (8, 2.0, True), (9, 3.0, False)]
+
+
 def test_stale_runs_end_at_null(spark):
     closes = [5.0, 5.0, 5.0, None, 5.0, 5.0, 5.0, 5.0, 6.0]
     rows = [("A", d(2024, 1, 1) + dt.timedelta(days=i), c) for i, c in enumerate(closes)]
