@@ -141,7 +141,7 @@ class ByteBpe:
             raise ValueError("a byte-level tokenizer without normalizer and prefix blank is needed")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
-        self.letters = byte_letters()
+        self.letters = np.array([letter for _, letter in sorted(byte_letters().items())], np.uint32)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -151,8 +151,12 @@ class ByteBpe:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token counts of words that the splitter cut, and all their ids."""
-        merge, letters = self.model.tokenize, self.letters
-        return self._flat([[t.id for t in merge(w.encode().decode("latin-1").translate(letters))] for w in words])
+        data = np.frombuffer("".join(words).encode(), np.uint8)
+        characters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+        ends = characters[np.cumsum([0, *map(len, words)])].tolist()
+        text = self.letters[data].tobytes().decode("utf-32-le")
+        merge = self.model.tokenize
+        return self._flat([[t.id for t in merge(text[a:b])] for a, b in zip(ends, ends[1:])])
 
     def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token counts of whole texts, which may spell out added tokens, and all their ids."""

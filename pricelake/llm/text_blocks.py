@@ -61,9 +61,8 @@ def small_batches(batches: Iterator[pa.RecordBatch], sizes: str, most: int) -> I
 def code_points(data: np.ndarray, bounds: np.ndarray) -> tuple[str, np.ndarray, np.ndarray]:
     """A block as one Python string, its code points, and the rows' bounds in them."""
     text = data.tobytes().decode("utf-8")
-    before = np.zeros(len(data) + 1, np.int64)
-    np.cumsum((data & 0xC0) != 0x80, out=before[1:])
-    return text, np.frombuffer(text.encode("utf-32-le"), np.uint32), before[bounds]
+    inner = np.flatnonzero((data & 0xC0) == 0x80)
+    return text, np.frombuffer(text.encode("utf-32-le"), np.uint32), bounds - np.searchsorted(inner, bounds)
 
 
 def runs_of(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,8 +83,7 @@ def ragged_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
-def list_column(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Array:
-    """An Arrow list column whose row ``i`` holds the next ``counts[i]`` values."""
-    bounds = np.zeros(len(counts) + 1, np.int32)
-    np.cumsum(counts, out=bounds[1:])
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values, kind))
+def binary_column(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """An Arrow binary column whose rows hold the bytes of the values up to each of ``ends``."""
+    bounds = (np.append(0, ends) * values.itemsize).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(values))])

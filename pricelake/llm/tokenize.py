@@ -1,11 +1,10 @@
 """BPE encoding through a table of distinct words, and decoding.
 
-Texts are split into words in Spark, every distinct word is encoded once, and
-its ids are joined back to the places where it stands.  Frequent words would
-make that join move nearly the whole corpus, so it is split in two: the ids of
-at most ``most_frequent`` words are sent to every task, and only the other
-words are shuffled to where they are encoded, and their ids back to the block
-of documents that asked for them.
+Texts are cut into words in blocks of a few megabytes.  Every block sends each
+of its distinct words once to the task that looks after that word, which encodes
+a word once for the whole corpus, and the ids come back to the block and are put
+in the places where the word stands.  A very frequent word thus costs one entry
+a block, however often it occurs.
 """
 
 from __future__ import annotations
@@ -17,143 +16,95 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
 
 from pricelake.llm.byte_bpe import WordIds, byte_bpe, byte_letters
 from pricelake.llm.hashes import word_hashes
-from pricelake.llm.storage import quoted, written
-from pricelake.llm.text_blocks import code_points, list_column, ragged_ranges, small_batches, text_blocks, utf8_arrays
+from pricelake.llm.storage import quoted
+from pricelake.llm.text_blocks import binary_column, code_points, ragged_ranges, small_batches, text_blocks, utf8_arrays
 
-COUNT_BLOCK = 1 << 20
-LEAST_COUNT = 2
-JOIN_BLOCK = 1 << 20
+WORDS_AT_ONCE = 1 << 17
 
 
-def frequent_words(docs: DataFrame, tokenizer_json: str, most: int) -> WordIds:
-    """Ids of up to ``most`` of the most frequent words of all texts.
+def pack_words(words: list[str]) -> bytes:
+    """Words as compressed Arrow data, far smaller in a shuffle than a list of strings."""
+    sink = pa.BufferOutputStream()
+    batch = pa.record_batch([pa.array(words, pa.string())], names=["word"])
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
-    Counts leave out a word in blocks of about 1 MB that hold it once, which
-    can only move it to the joined part of the words.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = byte_bpe(tokenizer_json).splitter
-        for _, data, bounds in text_blocks(batches, most_bytes=COUNT_BLOCK):
-            text, points, bounds = code_points(data, bounds)
-            starts = splitter.word_starts(points, bounds)
-            _, at, n = np.unique(word_hashes(points, starts), return_index=True, return_counts=True)
-            at, n = at[n >= LEAST_COUNT], n[n >= LEAST_COUNT]
-            ends = np.append(starts, len(points))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([text[ends[i] : ends[i + 1]] for i in at], pa.string()), pa.array(n, pa.int64())],
-                names=["word", "n"],
-            )
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for names, counts, ids in word_ids(batches, tokenizer_json):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names.view(np.int64)), list_column(ids, counts, pa.int32())], names=["name", "ids"]
-            )
 
-    counted = written(
-        docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
-        "word-counts",
-    )
-    # One row for each distinct count is few; the cut keeps whole counts within the bound.
-    steps = counted.groupBy("n").agg(F.count("*").alias("words"))
-    total = F.sum("words").over(Window.orderBy(F.desc("n")))
-    cut = steps.select("n", total.alias("total")).where(F.col("total") <= most).agg(F.min("n")).first()[0]
-    chosen = counted.where(F.col("n") >= F.lit(cut)).select("word")
-    table = chosen.mapInArrow(encode, "name long, ids array<int>").toArrow().combine_chunks()
-    if not table.num_rows:
-        return WordIds()
-    ids = table["ids"].combine_chunks()
-    names, at = np.unique(table["name"].to_numpy().astype(np.int64).view(np.uint64), return_index=True)
-    ids = ids.take(pa.array(at))
-    return WordIds(names, ids.value_lengths().to_numpy().astype(np.int64), ids.flatten().to_numpy().astype(np.uint32))
-
-
-def word_ids(batches: Iterator[pa.RecordBatch], tokenizer_json: str) -> Iterator[tuple[np.ndarray, ...]]:
-    """The hashes, token counts and ids of words, the first column of each batch."""
-    encoder = byte_bpe(tokenizer_json)
-    for _, data, bounds in text_blocks(batches, column=0):
-        text, points, bounds = code_points(data, bounds)
-        if len(bounds) > 1:
-            words = [text[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-            yield word_hashes(points, bounds[:-1]), *encoder.encode_words(words)
+def unpack_words(words: pa.BinaryScalar) -> pa.Array:
+    return pa.ipc.open_stream(words.as_buffer()).read_next_batch().column(0)
 
 
-def encode(docs: DataFrame, tokenizer_json: str, most_frequent: int = 300_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_json: str, block_bytes: int = 1 << 21) -> DataFrame:
     """Replace ``text`` by ``token_ids``, the ids of the whole text.
 
     The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``
     for a byte-level tokenizer, without truncation or padding, stored as
     little-endian unsigned 32-bit integers; ``decode`` gives the text back.  A
     NULL or empty text has no ids.  Repeated rows, NULLs and all other columns
-    are kept; a column ``token_ids`` is replaced.
+    are kept; a column ``token_ids`` is replaced.  Texts are cut into words in
+    blocks of about ``block_bytes``, or of one longer text.
 
     ``docs`` is read twice and must give its rows in the same order both times,
     as files do; the job fails if it does not.
     """
-    spark = docs.sparkSession
-    known = spark.sparkContext.broadcast(frequent_words(docs, tokenizer_json, most_frequent))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     others = [F.col(quoted(c)) for c in docs.columns if c not in ("text", "token_ids")]
     rows = docs.select(F.struct(*others, F.lit(0).alias("_")).alias("row"), "text")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Blocks of texts with the slots of their words.
-
-        The block's other distinct words, ordered by bucket, have the slots
-        after those of the frequent words.
-        """
+        """Blocks of texts with the number of every word in the block's distinct words, ordered by bucket."""
         encoder = byte_bpe(tokenizer_json)
         first_block = TaskContext.get().partitionId() << 32
-        for block, (rows, data, bounds) in enumerate(text_blocks(batches, most_bytes=JOIN_BLOCK), first_block):
+        for block, (rows, data, bounds) in enumerate(text_blocks(batches, most_bytes=block_bytes), first_block):
             text, points, bounds = code_points(data, bounds)
             whole = [encoder.holds_added_token(text) and encoder.holds_added_token(text[a:b])
                      for a, b in zip(bounds[:-1], bounds[1:])]
             starts = encoder.splitter.word_starts(points, bounds)
             names = word_hashes(points, starts)
-            slots = known.value.find(names)
-            new = np.flatnonzero(slots < 0)
-            distinct, at, which = np.unique(names[new], return_index=True, return_inverse=True)
+            distinct, at, which = np.unique(names, return_index=True, return_inverse=True)
             order = np.argsort(distinct % np.uint64(buckets), kind="stable")
-            rank = np.empty(len(order), np.int64)
+            rank = np.empty(len(order), np.int32)
             rank[order] = np.arange(len(order))
-            slots[new] = len(known.value.counts) + rank[which]
+            slots = rank[which]
             ends = np.append(starts, len(points))
-            words = [text[ends[i] : ends[i + 1]] for i in new[at[order]]]
+            words = [text[ends[i] : ends[i + 1]] for i in at[order]]
             yield block, rows, text, bounds, np.searchsorted(starts, bounds), slots, words, distinct[order], whole
 
-    def other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For every block and bucket, the distinct words that are not frequent."""
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For every block and bucket, the distinct words."""
         for block, *_, words, names, _ in split(batches):
-            bucket, n = np.unique(names % np.uint64(buckets), return_counts=True)
-            words = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)).astype(np.int32)), pa.array(words, pa.string()))
+            bucket, at, n = np.unique(names % np.uint64(buckets), return_index=True, return_counts=True)
+            words = [pack_words(words[a : a + k]) for a, k in zip(at, n)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket.astype(np.int32)), pa.array(np.full(len(n), block)), words],
-                names=["bucket", "block", "words"],
+                [pa.array(bucket.astype(np.int32)), pa.array(np.full(len(n), block)), pa.array(n.astype(np.int32)), pa.array(words, pa.binary())],
+                names=["bucket", "block", "n", "words"],
             )
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ids in place of words; all uses of a word are in one bucket, which encodes it once."""
         encoder = byte_bpe(tokenizer_json)
-        for batch in batches:
-            for bucket, block, words in zip(*batch.columns):
-                data, bounds = utf8_arrays(words.values)
-                ids, counts = encoder.encode_words_once(*code_points(data, bounds))
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "bucket": pa.array([bucket.as_py()], pa.int32()),
-                        "block": [block.as_py()],
-                        "counts": [counts.astype(np.int32).tobytes()],
-                        "ids": [ids.astype(np.uint32).tobytes()],
-                    }
-                )
+        for rows in small_batches(batches, "n", WORDS_AT_ONCE):
+            data, bounds = utf8_arrays(pa.chunked_array([unpack_words(words) for words in rows.column("words")], pa.string()))
+            ids, counts = encoder.encode_words_once(*code_points(data, bounds))
+            last = np.cumsum(rows.column("n").to_numpy())
+            ends = np.append(0, np.cumsum(counts))[last]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows.column("bucket"),
+                    rows.column("block"),
+                    binary_column(counts.astype(np.int32), last),
+                    binary_column(ids.astype(np.uint32), ends),
+                ],
+                names=["bucket", "block", "counts", "ids"],
+            )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each block: its documents and the slots of their words."""
@@ -164,25 +115,25 @@ def encode(docs: DataFrame, tokenizer_json: str, most_frequent: int = 300_000) -
                     pa.array([block]),
                     pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column("row")),
                     pa.array([np.diff(first).tolist()], pa.list_(pa.int32())),
-                    pa.array([pa.compress(slots.astype(np.int32).tobytes(), "zstd", asbytes=True)]),
+                    pa.array([pa.compress(slots.tobytes(), "zstd", asbytes=True)]),
                     pa.array([len(words)], pa.int32()),
                     pa.array([special], pa.list_(pa.string())),
                 ],
-                names=["block", "rows", "words", "slots", "others", "special"],
+                names=["block", "rows", "words", "slots", "distinct", "special"],
             )
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Put the ids of all words in their places."""
         encoder = byte_bpe(tokenizer_json)
         for batch in batches:
-            for documents, words, slots, others, special, found in zip(*batch.columns):
+            for documents, words, slots, distinct, special, found in zip(*batch.columns):
                 first = np.append(0, np.cumsum(words.values.to_numpy(), dtype=np.int64))
                 slots = np.frombuffer(pa.decompress(slots.as_buffer(), int(first[-1]) * 4, "zstd"), np.int32)
                 found = found.as_py() or []
                 counts = np.frombuffer(b"".join(f["counts"] for f in found), np.int32)
-                if len(counts) != others.as_py():
+                if len(counts) != distinct.as_py():
                     raise ValueError("the documents came in another order when they were read again")
-                table = known.value.extended(counts, np.frombuffer(b"".join(f["ids"] for f in found), np.uint32))
+                table = WordIds().extended(counts, np.frombuffer(b"".join(f["ids"] for f in found), np.uint32))
                 before = np.append(0, np.cumsum(table.counts[slots]))[first] * 4
                 data = table.spell(slots).tobytes()
                 ids = [data[a:b] for a, b in zip(before[:-1], before[1:])]
@@ -192,7 +143,7 @@ def encode(docs: DataFrame, tokenizer_json: str, most_frequent: int = 300_000) -
                 yield pa.RecordBatch.from_arrays([documents.values, pa.array(ids, pa.binary())], names=["row", "token_ids"])
 
     placed = (
-        rows.mapInArrow(other_words, "bucket int, block long, words array<string>")
+        rows.mapInArrow(distinct_words, "bucket int, block long, n int, words binary")
         .repartition(buckets, "bucket")
         .mapInArrow(encode_words, "bucket int, block long, counts binary, ids binary")
         .groupBy("block")
@@ -206,7 +157,7 @@ def encode(docs: DataFrame, tokenizer_json: str, most_frequent: int = 300_000) -
         .add("rows", ArrayType(row))
         .add("words", ArrayType(IntegerType()))
         .add("slots", "binary")
-        .add("others", "integer")
+        .add("distinct", "integer")
         .add("special", ArrayType(StringType())),
     )
     joined = packed.join(placed, "block", "left").drop("block")

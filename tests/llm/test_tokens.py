@@ -22,12 +22,12 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, odd_docs, tokenizer
         assert row.text == library.decode(want, skip_special_tokens=False)
 
 
-def test_words_outside_the_frequent_table_are_joined_back(spark, tokenizer_json):
+def test_words_come_back_to_every_block_that_holds_them(spark, tokenizer_json):
     texts = [f"common words and rare{i} again rare{i} common words" for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     library = Tokenizer.from_str(tokenizer_json)
-    for most in (0, 5):
-        for row in tokenize.encode(docs, tokenizer_json, most_frequent=most).collect():
+    for size in (1, 200):
+        for row in tokenize.encode(docs, tokenizer_json, block_bytes=size).collect():
             assert np.frombuffer(row.token_ids, "<u4").tolist() == library.encode(texts[row.doc_id]).ids
 
 
