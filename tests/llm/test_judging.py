@@ -74,6 +74,50 @@ def test_licences_are_found_and_inherited(spark):
     )
 
 
+GNU_HEADER = """\
+# Copyright (C) 2019  The Authors
+#
+# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {name} as published by
+# the Free Software Foundation; either version {version} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU {name} for more details.
+import os
+"""
+MPL_HEADER = """\
+/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */
+int x;
+"""
+
+
+def test_licences_of_real_headers_and_whole_texts(spark):
+    general, lesser = "General Public License", "Lesser General Public License"
+    want = {
+        "GPL-2.0": GNU_HEADER.format(name=general, version=2),
+        "GPL-3.0": GNU_HEADER.format(name=general, version=3),
+        "LGPL-2.1": GNU_HEADER.format(name=lesser, version=2.1),
+        "LGPL-3.0": GNU_HEADER.format(name=lesser, version=3),
+        "MPL-2.0": MPL_HEADER,
+        "MIT": "// SPDX-License-Identifier: MIT\nint x;",
+        "Apache-2.0": "# SPDX-License-Identifier: Apache-2.0\nx = 1",
+        "GPL-1.0": "/* SPDX-License-Identifier: GPL-1.0-or-later */",
+        "Apache-2.0 OR MIT": "<!-- SPDX-License-Identifier: Apache-2.0 OR MIT-->",
+        None: "You need a driving license to take part in the race.",
+    }
+    files = [(f"{i}/x.c", text, licence) for i, (licence, text) in enumerate(want.items())]
+    # Whole texts with an owner of their own above them.
+    texts = [(f.stem, f.read_text()) for f in licences.TEXTS.glob("*.txt")]
+    files += [(f"{name}/COPYING", f"Copyright 2020 The Authors of Something\n\n{text}", name) for name, text in texts]
+    found = licences.scan(spark.createDataFrame(files, "path string, text string, want string")).collect()
+    assert [(r.path, r.licence) for r in found if r.licence != r.want] == []
+
+
 def test_formatted_conversations_read_back(spark, tokenizer_json):
     # Made-up turns with the markers of the format and broken escapes in them.
     turns = [
