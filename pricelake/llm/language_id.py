@@ -76,17 +76,19 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def follow_the_leader(
-    vectors: np.ndarray, labels: np.ndarray, classes: int, epochs: int, rate: float, l1: float, l2: float
+    vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, classes: int, epochs: int, rate: float, l1: float, l2: float
 ) -> np.ndarray:
-    """Weights of a multinomial logistic regression after ``epochs`` passes over the rows."""
-    z = np.zeros((vectors.shape[1], classes))
+    """Weights of a multinomial logistic regression after ``epochs`` passes over the rows.
+
+    A row is the places and the values of a vector's numbers other than zero.
+    """
+    z = np.zeros((SIZE, classes))
     n = np.zeros_like(z)
     weights = np.zeros_like(z)
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for row in order.permutation(len(vectors)):
-            at = np.flatnonzero(vectors[row])
-            values = vectors[row, at, None]
+            at, values = vectors[row][0], vectors[row][1][:, None]
             error = softmax(values[:, 0] @ weights[at])
             error[labels[row]] -= 1
             gradient = values * error
@@ -106,17 +108,21 @@ def fitted_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 def train(
-    labelled: DataFrame, sample_rows: int = 2000, epochs: int = 3, rate: float = 5.0, l1: float = 0.002, l2: float = 0.01
+    labelled: DataFrame, texts_per_language: int = 500, epochs: int = 3, rate: float = 5.0, l1: float = 0.002, l2: float = 0.01
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the given rows.
 
-    Document frequencies come from all rows, the weights from about
-    ``sample_rows`` of them, a bounded sample chosen by a hash of the text; a
-    fifth of the sample only sets the temperature.  Rows with NULLs are left
-    out.  Without labelled rows the model knows no language.
+    Document frequencies come from all rows, the weights from
+    ``texts_per_language`` distinct texts of each language, those with the
+    smallest hashes, or all texts of a language that has fewer.  Every language
+    is therefore learnt, however rare it is, and copies of a text count once.  A
+    fifth of each language's texts only sets the temperature.  Rows with NULLs
+    are left out.  Without labelled rows the model knows no language.
     """
+    digest = F.xxhash64(F.lit("sample"), "text")
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    per_language = labelled.groupBy("lang").count().orderBy("lang").collect()
+    per_language = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct(digest, 0.02)).collect()
+    per_language.sort(key=lambda row: row[0])
     languages, total = [r[0] for r in per_language], sum(r[1] for r in per_language)
     if not total:
         return LanguageModel([], np.zeros(SIZE, np.float32), np.zeros((SIZE, 0), np.float32))
@@ -127,27 +133,47 @@ def train(
             found += (gram_counts(data, bounds)[0] > 0).sum(axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(SIZE)), pa.array(found)], names=["gram", "texts"])
 
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for rows in batches:
+            keys = zip(rows.column("label").to_pylist(), rows.column("digest").to_pylist())
+            new = [i for i, key in enumerate(keys) if key not in seen and not seen.add(key)]
+            yield rows.take(pa.array(new, pa.int64()))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_blocks(batches):
-            counts = np.minimum(gram_counts(data, bounds)[0], 65535).astype(np.uint16)
-            yield pa.RecordBatch.from_arrays([rows.column("lang"), pa.array([c.tobytes() for c in counts], pa.binary())], names=["lang", "counts"])
+        for rows, data, bounds in text_blocks(first_copies(batches)):
+            counts = np.minimum(gram_counts(data, bounds)[0], 65535)
+            grams = [np.stack([at, c[at]]).astype(np.uint16).tobytes() for c in counts for at in [np.flatnonzero(c)]]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("label"), rows.column("digest"), pa.array(grams, pa.binary())], names=["label", "digest", "grams"]
+            )
 
     texts = np.zeros(SIZE)
     grams = labelled.select("text").mapInArrow(frequencies, "gram long, texts long").groupBy("gram").agg(F.sum("texts"))
     for gram, n in grams.collect():
         texts[gram] = n
-    share = min(1.0, sample_rows / total)
-    chosen = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = labelled.where(chosen).mapInArrow(count, "lang string, counts binary").toArrow()
-    labels = np.searchsorted(languages, np.array(sample["lang"].to_pylist(), dtype=str))
+    # Half as many again as needed, since the numbers of distinct texts are estimates; the surplus goes below.
+    shares = [min(1.0, (1.5 * texts_per_language + 50) / max(distinct, 1)) for _, _, distinct in per_language]
+    highest = [min(int(share * 2**64) - 2**63, 2**63 - 1) for share in shares]
+    wanted = labelled.sparkSession.createDataFrame(list(zip(languages, range(len(languages)), highest)), "lang string, label int, highest long")
+    drawn = labelled.withColumn("digest", digest).join(F.broadcast(wanted), "lang").where("digest <= highest")
+    sample = drawn.select("label", "digest", "text").mapInArrow(count, "label int, digest long, grams binary")
+    sample = sample.dropDuplicates(["label", "digest"]).toArrow().sort_by([("label", "ascending"), ("digest", "ascending")])
+    labels = sample["label"].to_numpy()
+    place = np.arange(len(labels)) - np.searchsorted(labels, labels)
     model = LanguageModel(languages, np.log((1 + total) / (1 + texts)).astype(np.float32) + 1, np.zeros((SIZE, 0), np.float32))
-    vectors = np.zeros((len(labels), SIZE), np.float32)
-    for i, counts in enumerate(sample["counts"]):
-        vectors[i] = model.vectors(np.frombuffer(counts.as_buffer(), np.uint16)[None])[0]
-    aside = np.arange(len(labels)) % 5 == 4
-    model.weights = follow_the_leader(vectors[~aside], labels[~aside], len(languages), epochs, rate, l1, l2)
+    used = np.flatnonzero(place < texts_per_language)
+    labels, aside = labels[used], place[used] % 5 == 4
+    vectors = []
+    for grams in sample["grams"].take(pa.array(used)):
+        at, counts = np.frombuffer(grams.as_buffer(), np.uint16).reshape(2, -1)
+        values = np.log1p(counts, dtype=np.float32) * model.inverse_frequency[at]
+        vectors.append((at, values / max(np.linalg.norm(values), 1e-9)))
+    learnt = [vectors[i] for i in np.flatnonzero(~aside)]
+    model.weights = follow_the_leader(learnt, labels[~aside], len(languages), epochs, rate, l1, l2)
     if aside.any():
-        model.temperature = fitted_temperature(vectors[aside] @ model.weights, labels[aside])
+        scores = np.stack([vectors[i][1] @ model.weights[vectors[i][0]] for i in np.flatnonzero(aside)])
+        model.temperature = fitted_temperature(scores, labels[aside])
     return model
 
 

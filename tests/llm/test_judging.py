@@ -26,6 +26,15 @@ def test_languages_of_unseen_texts(spark, odd_docs):
     assert unknown.where("lang_pred = 'und' and score = 0").count() == 240
 
 
+def test_rare_languages_are_learnt_among_many_copies(spark):
+    rows = [(text("aa", i), "aa") for i in range(2000)] + [(text("bb", 0), "bb")] * 1000
+    rows += [(text("cc", i), "cc") for i in range(4)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.train(docs, texts_per_language=40)
+    unseen = spark.createDataFrame([(text(lang, 5000 + i), lang) for i in range(20) for lang in SYLLABLES], docs.schema)
+    assert language_id.predict(unseen, model).where("lang = lang_pred").count() >= 57
+
+
 def test_quality_of_unseen_texts(spark, odd_docs):
     junk = lambda i: " | ".join(text("aa", i).split())  # made-up table remains
     rows = [(i, junk(i) if i % 4 == 0 else text("aa", i, 20 + i % 50), int(i % 4 > 0)) for i in range(400)]
