@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import xxhash
 
@@ -96,3 +97,21 @@ def test_leaks_are_found_despite_changed_words(spark, odd_docs):
     assert found == {(100, 1): (40, 40), (101, 1): (40, 38), (102, 1): (15, 15)}
     assert decontamination.contaminated(docs, items, block_bytes=100).count() == 3
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
+
+
+def test_short_unspaced_and_changed_benchmark_items_are_found(spark):
+    passages = {12: 2, 15: 3, 20: 4}
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n))) for n in passages]
+    items += [(1, "What is the capital of France?"), (2, "中国的首都是哪一座城市？"), (3, "日本の首都")]
+    changed = [
+        (n, " ".join("other" if i in places else f"w{n}x{i}" for i in range(n)))
+        for n, changes in passages.items()
+        for places in combinations(range(n), changes)
+    ]
+    texts = [(1, "He asked: what is the capital of France? Nobody knew."), (2, "老师问中国的首都是哪一座城市，没有人回答。"), (3, "東京は日本の首都です。")]
+    docs = [(i, text, item) for i, (item, text) in enumerate(changed + texts)]
+    docs += [(-1, "What is the capital of Spain?", None), (-2, "日本の人口", None)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, want long")
+    found = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string"))
+    pairs = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert pairs == {(r.doc_id, r.want) for r in docs.collect() if r.want is not None}
