@@ -16,8 +16,14 @@ from pricelake.llm.storage import written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language of the text; documents without any language go."""
-    found = language_id.predict(docs, language_id.train(docs))
+    """Set ``lang`` to the language of the text; documents that are NULL or have no letter go.
+
+    If no document has a ``lang`` to learn from, the column stays as it is.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pricelake.llm import chat_format, language_id, licences, quality_model, quality_rules
 
 SYLLABLES = {"aa": ["the", "ing", "wh", "ed"], "bb": ["ción", "ñ", "que", "os"], "cc": ["sch", "ung", "ü", "ver"]}
@@ -35,6 +36,13 @@ def test_rare_languages_are_learnt_among_many_copies(spark):
     assert language_id.predict(unseen, model).where("lang = lang_pred").count() >= 57
 
 
+def test_unlabelled_documents_keep_their_texts(spark):
+    rows = [(1, "some words", None), (2, "日本語", None), (3, "12 %", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted((r.doc_id, r.lang) for r in found.collect()) == [(1, None), (2, None)]
+
+
 def test_quality_of_unseen_texts(spark, odd_docs):
     junk = lambda i: " | ".join(text("aa", i).split())  # made-up table remains
     rows = [(i, junk(i) if i % 4 == 0 else text("aa", i, 20 + i % 50), int(i % 4 > 0)) for i in range(400)]
