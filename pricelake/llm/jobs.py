@@ -8,7 +8,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelake.llm import chat_format, decontamination, language_id, quality_model, quality_rules, repeats, simhash, token_files, tokenize
+from pricelake.llm import (
+    chat_format,
+    conversation_repair,
+    decontamination,
+    language_id,
+    quality_model,
+    quality_rules,
+    ranked_search,
+    repeats,
+    secret_scan,
+    simhash,
+    token_files,
+    tokenize,
+)
 from pricelake.llm.storage import written
 from pricelake.session import new_run_dir
 
@@ -111,3 +124,32 @@ def formatted_digests(conversations: DataFrame) -> DataFrame:
         F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def secrets_in_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of secrets of each known form in every document, and where all secrets stand."""
+    found = secret_scan.find_secrets(table(spark, tables, "documents").select("doc_id", "text"))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select(
+        "doc_id",
+        *[of_kind(kind) for kind in secret_scan.FORMS],
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """What is wrong with every conversation, and its cheapest repair."""
+    return conversation_repair.report(conversation_repair.repair(conversations))
+
+
+def benchmark_rankings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return ranked_search.search(table(spark, tables, "documents"), table(spark, tables, "benchmark"), k=20)
