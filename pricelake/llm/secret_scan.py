@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -125,11 +127,14 @@ def found_in(text: str) -> list[dict]:
     for kind, form, group, least in SEARCHES:
         spans += [(m.start(), m.end(), kind) for m in form.finditer(text) if m.end(group) - m.start(group) >= least]
     spans += [(*m.span(), "hex") for m in HEX.finditer(text)]
-    known = sorted(spans)
+    # Known secrets by their starts, each with the farthest stop so far.
+    starts = sorted(a for a, _, _ in spans)
+    stops = list(accumulate((b for _, b, _ in sorted(spans)), max))
     found = [{"kind": kind, "start": a, "stop": b, "lengths": 0, "level": 0} for a, b, kind in spans]
     for match in LONG_STRING.finditer(text):
         a, b = match.span()
-        if not any(start < b and a < stop for start, stop, _ in known):
+        before = bisect_left(starts, b)
+        if not before or stops[before - 1] <= a:
             # Lengths within half a power of two are judged together.
             found.append({"kind": RANDOM, "start": a, "stop": b, "lengths": int(2 * math.log2(b - a)), "level": level_of(match[0])})
     return sorted(found, key=lambda s: (s["start"], KINDS.index(s["kind"])))

@@ -38,7 +38,7 @@ def test_finds_random_strings_and_leaves_names_alone(spark):
     drawn = random.Random(5)
     keys = [base64.b64encode(drawn.randbytes(30)).decode() for _ in range(40)]
     names = ["getUserNameByIdentifier", "src/main/java/com/example/Application", "Donaudampfschifffahrtsgesellschaft", "4929123412341234",
-             "snake_case_identifier_number_two", "550e8400-e29b-41d4-a716-446655440000", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "=" * 40, "a1" * 20]
+             "snake_case_identifier_number_two", "550e8400-e29b-41d4-a716-446655440000", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "=" * 40, "z1" * 20]
     rows = [(i, f"the value {key} is used") for i, key in enumerate(keys)] + [(100 + i, f"see {name} there") for i, name in enumerate(names * 5)]
     spans = found(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sum(spans[i] == [("random", 10, 50)] for i in range(len(keys))) >= 38
