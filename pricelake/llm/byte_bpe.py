@@ -99,6 +99,10 @@ class WordIds:
         if keys is not None:
             self.add(keys, counts, ids)
 
+    def size(self) -> int:
+        """Bytes that the table takes."""
+        return sum(x.nbytes for x in (self.keys, self.slots, self.starts, self.counts, self.ids))
+
     def add(self, keys: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
         """Add words that the table lacks."""
         slots = np.arange(len(keys)) + len(self.counts)
@@ -132,9 +136,9 @@ class WordIds:
 
 
 class ByteBpe:
-    """Encodes blocks of texts; keeps the ids of at most ``most_words`` words."""
+    """Encodes blocks of texts; keeps the ids of known words in about ``most_bytes`` until it is told to forget them."""
 
-    def __init__(self, tokenizer_json: str, most_words: int = 2_000_000):
+    def __init__(self, tokenizer_json: str, most_bytes: int = 24 << 20):
         spec = json.loads(tokenizer_json)
         cutter = spec.get("pre_tokenizer") or {}
         if spec.get("normalizer") or cutter.get("type") != "ByteLevel" or cutter.get("add_prefix_space"):
@@ -146,7 +150,12 @@ class ByteBpe:
         self.tokenizer.no_padding()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.splitter = WordSplitter(self.tokenizer)
-        self.most_words = most_words
+        self.kind_of_ids = np.min_scalar_type(self.tokenizer.get_vocab_size())
+        self.most_bytes = most_bytes
+        self.known = WordIds()
+
+    def forget(self) -> None:
+        """Give back the memory of known words, at the end of a task at the latest: a worker lives longer."""
         self.known = WordIds()
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -185,8 +194,8 @@ class ByteBpe:
         distinct, at, which = np.unique(
             word_hashes(points, ends[:-1]), return_index=True, return_inverse=True
         )
-        if len(self.known.keys) > self.most_words:
-            self.known = WordIds()
+        if self.known.size() > self.most_bytes:
+            self.forget()
         slots = self.known.find(distinct)
         new = np.flatnonzero(slots < 0)
         if len(new):

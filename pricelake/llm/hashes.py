@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
-TABLES: dict[int, np.ndarray] = {}
+#: Powers for blocks of up to this many characters are kept; a worker lives long.
+KEPT = 1 << 18
 
 
 def powers(base: int, size: int) -> np.ndarray:
     """``base`` to the powers 0, 1, ... modulo 2**64, at least ``size`` of them."""
-    if len(TABLES.get(base, ())) < size:
-        found = np.full(1 << size.bit_length(), base, np.uint64)
-        found[0] = 1
-        TABLES[base] = np.cumprod(found, out=found)
-    return TABLES[base]
+    return kept_powers(base) if size <= KEPT else computed_powers(base, size)
+
+
+def computed_powers(base: int, size: int) -> np.ndarray:
+    found = np.full(size, base, np.uint64)
+    found[:1] = 1
+    return np.cumprod(found, out=found)
+
+
+@lru_cache(maxsize=2)
+def kept_powers(base: int) -> np.ndarray:
+    return computed_powers(base, KEPT)
 
 
 def word_hashes(characters: np.ndarray, starts: np.ndarray, counted: np.ndarray | None = None) -> np.ndarray:

@@ -25,6 +25,8 @@ SIZE_BITS = 14
 SIZE = 1 << SIZE_BITS
 FACTORS = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 UNDETERMINED = "und"
+#: Texts counted at once; each takes 128 KB, however short it is.
+ROWS = 128
 
 
 def letters_only(text: str) -> np.ndarray:
@@ -129,7 +131,7 @@ def train(
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(SIZE, np.int64)
-        for _, data, bounds in text_blocks(batches):
+        for _, data, bounds in text_blocks(batches, most_rows=ROWS):
             found += (gram_counts(data, bounds)[0] > 0).sum(axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(SIZE)), pa.array(found)], names=["gram", "texts"])
 
@@ -141,7 +143,7 @@ def train(
             yield rows.take(pa.array(new, pa.int64()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, bounds in text_blocks(first_copies(batches)):
+        for rows, data, bounds in text_blocks(first_copies(batches), most_rows=ROWS):
             counts = np.minimum(gram_counts(data, bounds)[0], 65535)
             grams = [np.stack([at, c[at]]).astype(np.uint16).tobytes() for c in counts for at in [np.flatnonzero(c)]]
             yield pa.RecordBatch.from_arrays(
@@ -189,7 +191,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = known.value
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
-        for rows, data, bounds in text_blocks(batches):
+        for rows, data, bounds in text_blocks(batches, most_rows=ROWS):
             counts, lettered = gram_counts(data, bounds)
             best, score = np.full(len(rows), len(names) - 1), np.zeros(len(rows))
             if len(names) > 1:

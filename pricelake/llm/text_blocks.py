@@ -25,9 +25,9 @@ def utf8_arrays(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_blocks(
-    batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 1 << 18
+    batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 1 << 18, most_rows: int = 1 << 16
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut record batches into row ranges of about ``most_bytes`` of text each.
+    """Cut record batches into row ranges of about ``most_bytes`` of text, and ``most_rows`` rows at most.
 
     Yields the rows with their bytes and bounds.  A longer text is a block of
     its own, so memory follows the longest text, not the batch size.
@@ -37,7 +37,7 @@ def text_blocks(
         first = 0
         while first < batch.num_rows:
             last = int(np.searchsorted(bounds, bounds[first] + most_bytes, side="right")) - 1
-            last = min(max(last, first + 1), batch.num_rows)
+            last = min(max(last, first + 1), first + most_rows, batch.num_rows)
             yield (
                 batch.slice(first, last - first),
                 data[bounds[first] : bounds[last]],

@@ -75,6 +75,7 @@ def write_token_files(
             if total >= most_ids:
                 yield close()
                 number, total = number + 1, 0
+        encoder.forget()
         if held:
             yield close()
 

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from pricelake.llm.byte_bpe import WordIds, byte_bpe, byte_letters
 from pricelake.llm.hashes import word_hashes
 from pricelake.llm.storage import quoted
-from pricelake.llm.text_blocks import binary_column, code_points, ragged_ranges, small_batches, text_blocks, utf8_arrays
+from pricelake.llm.text_blocks import code_points, ragged_ranges, small_batches, text_blocks, utf8_arrays
 
 WORDS_AT_ONCE = 1 << 17
 
@@ -42,6 +42,16 @@ def unpack_words(words: pa.BinaryScalar) -> pa.Array:
     return pa.ipc.open_stream(words.as_buffer()).read_next_batch().column(0)
 
 
+def pack_numbers(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One row of compressed numbers up to each of ``ends``."""
+    return pa.array([pa.compress(part.tobytes(), "zstd", asbytes=True) for part in np.split(values, ends[:-1])], pa.binary())
+
+
+def unpack_numbers(rows: list[bytes], sizes: list[int], kind: np.dtype) -> np.ndarray:
+    parts = [pa.decompress(row, n * kind.itemsize, "zstd") for row, n in zip(rows, sizes)]
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(part, kind) for part in parts)])
+
+
 def encode(docs: DataFrame, tokenizer_json: str, block_bytes: int = 1 << 21) -> DataFrame:
     """Replace ``text`` by ``token_ids``, the ids of the whole text.
 
@@ -65,8 +75,8 @@ def encode(docs: DataFrame, tokenizer_json: str, block_bytes: int = 1 << 21) ->
         first_block = TaskContext.get().partitionId() << 32
         for block, (rows, data, bounds) in enumerate(text_blocks(batches, most_bytes=block_bytes), first_block):
             text, points, bounds = code_points(data, bounds)
-            whole = [encoder.holds_added_token(text) and encoder.holds_added_token(text[a:b])
-                     for a, b in zip(bounds[:-1], bounds[1:])]
+            special = encoder.holds_added_token(text)
+            whole = [special and encoder.holds_added_token(text[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
             starts = encoder.splitter.word_starts(points, bounds)
             names = word_hashes(points, starts)
             distinct, at, which = np.unique(names, return_index=True, return_inverse=True)
@@ -100,11 +110,14 @@ def encode(docs: DataFrame, tokenizer_json: str, block_bytes: int = 1 << 21) ->
                 [
                     rows.column("bucket"),
                     rows.column("block"),
-                    binary_column(counts.astype(np.int32), last),
-                    binary_column(ids.astype(np.uint32), ends),
+                    rows.column("n"),
+                    pa.array(np.diff(ends, prepend=0).astype(np.int32)),
+                    pack_numbers(counts.astype(np.int32), last),
+                    pack_numbers(ids.astype(encoder.kind_of_ids), ends),
                 ],
-                names=["bucket", "block", "counts", "ids"],
+                names=["bucket", "block", "n", "n_ids", "counts", "ids"],
             )
+        encoder.forget()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each block: its documents and the slots of their words."""
@@ -129,11 +142,11 @@ def encode(docs: DataFrame, tokenizer_json: str, block_bytes: int = 1 << 21) ->
             for documents, words, slots, distinct, special, found in zip(*batch.columns):
                 first = np.append(0, np.cumsum(words.values.to_numpy(), dtype=np.int64))
                 slots = np.frombuffer(pa.decompress(slots.as_buffer(), int(first[-1]) * 4, "zstd"), np.int32)
-                found = found.as_py() or []
-                counts = np.frombuffer(b"".join(f["counts"] for f in found), np.int32)
+                found = {c: [f[c] for f in found.as_py() or []] for c in ("n", "n_ids", "counts", "ids")}
+                counts = unpack_numbers(found["counts"], found["n"], np.dtype(np.int32))
                 if len(counts) != distinct.as_py():
                     raise ValueError("the documents came in another order when they were read again")
-                table = WordIds().extended(counts, np.frombuffer(b"".join(f["ids"] for f in found), np.uint32))
+                table = WordIds().extended(counts, unpack_numbers(found["ids"], found["n_ids"], encoder.kind_of_ids))
                 before = np.append(0, np.cumsum(table.counts[slots]))[first] * 4
                 data = table.spell(slots).tobytes()
                 ids = [data[a:b] for a, b in zip(before[:-1], before[1:])]
@@ -145,9 +158,9 @@ def encode(docs: DataFrame, tokenizer_json: str, block_bytes: int = 1 << 21) ->
     placed = (
         rows.mapInArrow(distinct_words, "bucket int, block long, n int, words binary")
         .repartition(buckets, "bucket")
-        .mapInArrow(encode_words, "bucket int, block long, counts binary, ids binary")
+        .mapInArrow(encode_words, "bucket int, block long, n int, n_ids int, counts binary, ids binary")
         .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("bucket", "counts", "ids"))).alias("found"))
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "n", "n_ids", "counts", "ids"))).alias("found"))
     )
     row = rows.schema["row"].dataType
     packed = rows.mapInArrow(
