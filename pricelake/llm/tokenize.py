@@ -42,6 +42,14 @@ def unpack_words(words: pa.BinaryScalar) -> pa.Array:
     return pa.ipc.open_stream(words.as_buffer()).read_next_batch().column(0)
 
 
+def first_letters(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Numbers that bring words with the same beginning together, so that they take less room when compressed."""
+    found = np.zeros(len(starts), np.int64)
+    for at in (starts + i for i in range(5)):
+        found = found << 12 | np.where(at < ends, np.minimum(points[np.minimum(at, len(points) - 1)], 4095), 0)
+    return found
+
+
 def pack_numbers(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     """One row of compressed numbers up to each of ``ends``."""
     return pa.array([pa.compress(part.tobytes(), "zstd", asbytes=True) for part in np.split(values, ends[:-1])], pa.binary())
@@ -70,7 +78,7 @@ def encode(docs: DataFrame, tokenizer_json: str, block_bytes: int = 1 << 21) ->
     rows = docs.select(F.struct(*others, F.lit(0).alias("_")).alias("row"), "text")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Blocks of texts with the number of every word in the block's distinct words, ordered by bucket."""
+        """Blocks of texts with the number of every word in the block's distinct words, ordered by bucket and beginning."""
         encoder = byte_bpe(tokenizer_json)
         first_block = TaskContext.get().partitionId() << 32
         for block, (rows, data, bounds) in enumerate(text_blocks(batches, most_bytes=block_bytes), first_block):
@@ -80,11 +88,11 @@ def encode(docs: DataFrame, tokenizer_json: str, block_bytes: int = 1 << 21) ->
             starts = encoder.splitter.word_starts(points, bounds)
             names = word_hashes(points, starts)
             distinct, at, which = np.unique(names, return_index=True, return_inverse=True)
-            order = np.argsort(distinct % np.uint64(buckets), kind="stable")
+            ends = np.append(starts, len(points))
+            order = np.lexsort((first_letters(points, ends[at], ends[at + 1]), distinct % np.uint64(buckets)))
             rank = np.empty(len(order), np.int32)
             rank[order] = np.arange(len(order))
             slots = rank[which]
-            ends = np.append(starts, len(points))
             words = [text[ends[i] : ends[i + 1]] for i in at[order]]
             yield block, rows, text, bounds, np.searchsorted(starts, bounds), slots, words, distinct[order], whole
 
