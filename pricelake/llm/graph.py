@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.storage import written
+from pricelake.llm.storage import discard, written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -31,7 +31,8 @@ def components(links: DataFrame) -> DataFrame:
         larger = larger.where("node != root").distinct()
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
         joined = larger.join(least, "node").where("root != least").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        edges = written(joined.unionByName(least.withColumnRenamed("least", "root")).distinct(), "links")
+        last, edges = edges, written(joined.unionByName(least.withColumnRenamed("least", "root")).distinct(), "links")
+        discard(last)
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
         if now == before:
             return edges

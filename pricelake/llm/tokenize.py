@@ -128,7 +128,7 @@ def encode(docs: DataFrame, tokenizer_json: str, block_bytes: int = 1 << 21) ->
         encoder.forget()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each block: its documents and the slots of their words."""
+        """One row for each block: its documents and the slots of their words, low bytes first, which compresses best."""
         for block, rows, text, bounds, first, slots, words, _, whole in split(batches):
             special = [text[a:b] if w else None for w, a, b in zip(whole, bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -136,7 +136,7 @@ def encode(docs: DataFrame, tokenizer_json: str, block_bytes: int = 1 << 21) ->
                     pa.array([block]),
                     pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column("row")),
                     pa.array([np.diff(first).tolist()], pa.list_(pa.int32())),
-                    pa.array([pa.compress(slots.tobytes(), "zstd", asbytes=True)]),
+                    pa.array([pa.compress(slots.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)]),
                     pa.array([len(words)], pa.int32()),
                     pa.array([special], pa.list_(pa.string())),
                 ],
@@ -149,7 +149,8 @@ def encode(docs: DataFrame, tokenizer_json: str, block_bytes: int = 1 << 21) ->
         for batch in batches:
             for documents, words, slots, distinct, special, found in zip(*batch.columns):
                 first = np.append(0, np.cumsum(words.values.to_numpy(), dtype=np.int64))
-                slots = np.frombuffer(pa.decompress(slots.as_buffer(), int(first[-1]) * 4, "zstd"), np.int32)
+                slots = np.frombuffer(pa.decompress(slots.as_buffer(), int(first[-1]) * 4, "zstd"), np.uint8)
+                slots = slots.reshape(4, -1).T.copy().view(np.int32)[:, 0]
                 found = {c: [f[c] for f in found.as_py() or []] for c in ("n", "n_ids", "counts", "ids")}
                 counts = unpack_numbers(found["counts"], found["n"], np.dtype(np.int32))
                 if len(counts) != distinct.as_py():
