@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,14 @@ def utf8_arrays(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, which a Python worker would keep until its next task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_blocks(
     batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 1 << 18, most_rows: int = 1 << 16
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -44,6 +53,8 @@ def text_blocks(
                 bounds[first : last + 1] - bounds[first],
             )
             first = last
+        del batch, data, bounds
+    give_back_memory()
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], sizes: str, most: int) -> Iterator[pa.RecordBatch]:
@@ -56,6 +67,8 @@ def small_batches(batches: Iterator[pa.RecordBatch], sizes: str, most: int) -> I
             last = min(max(last, first + 1), batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
+        del batch, ends
+    give_back_memory()
 
 
 def code_points(data: np.ndarray, bounds: np.ndarray) -> tuple[str, np.ndarray, np.ndarray]:

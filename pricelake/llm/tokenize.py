@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from pricelake.llm.byte_bpe import WordIds, byte_bpe, byte_letters
 from pricelake.llm.hashes import word_hashes
 from pricelake.llm.storage import quoted
-from pricelake.llm.text_blocks import code_points, ragged_ranges, small_batches, text_blocks, utf8_arrays
+from pricelake.llm.text_blocks import code_points, give_back_memory, ragged_ranges, small_batches, text_blocks, utf8_arrays
 
 WORDS_AT_ONCE = 1 << 17
 
@@ -163,6 +163,7 @@ def encode(docs: DataFrame, tokenizer_json: str, block_bytes: int = 1 << 21) ->
                     if text is not None:
                         ids[i] = encoder.encode_texts([text])[1].tobytes()
                 yield pa.RecordBatch.from_arrays([documents.values, pa.array(ids, pa.binary())], names=["row", "token_ids"])
+        give_back_memory()
 
     placed = (
         rows.mapInArrow(distinct_words, "bucket int, block long, n int, words binary")
@@ -197,16 +198,15 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, lengths, letters = pieces(tokenizer_json)
-        for batch in batches:
-            sizes = pc.divide(pc.binary_length(batch.column("token_ids")).fill_null(0), 4)
-            for rows in small_batches([batch.append_column("n", sizes)], "n", 1 << 18):
-                ids = np.frombuffer(b"".join(i.as_py() or b"" for i in rows.column("token_ids")), np.uint32)
-                ids = np.minimum(ids, len(starts) - 1)
-                data = letters[ragged_ranges(starts[ids], lengths[ids])].tobytes()
-                ends = np.concatenate([[0], np.cumsum(lengths[ids])])
-                ends = ends[np.concatenate([[0], np.cumsum(rows.column("n").to_numpy())])]
-                texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
-                yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
+        counted = (b.append_column("n", pc.divide(pc.binary_length(b.column("token_ids")).fill_null(0), 4)) for b in batches)
+        for rows in small_batches(counted, "n", 1 << 18):
+            ids = np.frombuffer(b"".join(i.as_py() or b"" for i in rows.column("token_ids")), np.uint32)
+            ids = np.minimum(ids, len(starts) - 1)
+            data = letters[ragged_ranges(starts[ids], lengths[ids])].tobytes()
+            ends = np.concatenate([[0], np.cumsum(lengths[ids])])
+            ends = ends[np.concatenate([[0], np.cumsum(rows.column("n").to_numpy())])]
+            texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
     others = [F.col(quoted(c)) for c in encoded.columns if c not in ("text", "token_ids")]
     rows = encoded.select(F.struct(*others, F.lit(0).alias("_")).alias("row"), "token_ids")
