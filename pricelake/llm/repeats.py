@@ -48,19 +48,23 @@ def refined(names: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 
 class Suffixes:
-    """Bucket identifiers of all suffixes of a block of texts at growing depths."""
+    """Bucket identifiers of all suffixes of a block of texts, at depths that are asked for in ascending order.
+
+    Only the identifiers of the last power of two are held, so a long text takes little memory.
+    """
 
     def __init__(self, data: np.ndarray):
-        self.levels = [refined(data.astype(np.uint64) + np.uint64(1), np.uint64(0))]
+        self.depth = 1
+        self.last = refined(data.astype(np.uint64) + np.uint64(1), np.uint64(0))
 
     def names(self, depth: int) -> np.ndarray:
         """Identifiers of the buckets of equal first ``depth`` bytes."""
-        level = depth.bit_length() - 1
-        while len(self.levels) <= level:
-            last = self.levels[-1]
-            self.levels.append(refined(last, later(last, 1 << (len(self.levels) - 1))))
-        names = self.levels[level]
-        return names if depth == 1 << level else refined(names, later(names, depth - (1 << level)))
+        if depth < self.depth:
+            raise ValueError("depths must ascend")
+        while 2 * self.depth <= depth:
+            self.last = refined(self.last, later(self.last, self.depth))
+            self.depth *= 2
+        return self.last if depth == self.depth else refined(self.last, later(self.last, depth - self.depth))
 
 
 def runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -114,7 +118,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, data, bounds in text_blocks(batches):
                 suffixes = Suffixes(data)
-                names, cores = suffixes.names(length), suffixes.names(length - step + 1)
+                cores, names = suffixes.names(length - step + 1), suffixes.names(length)
                 found = rows.column("runs")
                 owner = np.repeat(np.arange(len(rows)), found.value_lengths().to_numpy())
                 start, size, place = (x.to_numpy().astype(np.int64) for x in found.flatten().flatten())
