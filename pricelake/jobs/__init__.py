@@ -131,7 +131,7 @@ def changes_since(spark: SparkSession, root: str, since: str = "2026-06-30 00:00
 
 def gold_over_landed(spark: SparkSession, root: str) -> DataFrame:
     """Gold features over every landed row (the flagship query)."""
-    return gold_features(silver_project(landed(spark, root)), chunk_rows="auto").select(*GOLD_COLUMNS)
+    return gold_features(silver_project(landed(spark, root))).select(*GOLD_COLUMNS)
 
 
 def gold_over_current_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +143,7 @@ def gold_over_hourly_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Gold features over hourly bars rolled up from trade ticks."""
     bars = ticks.resample_ticks(read_table(spark, root, "trade_ticks"), "1h")
     silver = bars.select("ticker", F.col("Date").alias("trade_date"), F.col("Close").alias("price"))
-    return gold_features(silver, chunk_rows=None).select(*GOLD_COLUMNS)
+    return gold_features(silver, bounded=True).select(*GOLD_COLUMNS)
 
 
 def latest_gold(spark: SparkSession, root: str) -> DataFrame:
@@ -552,7 +552,7 @@ def append_silver(spark: SparkSession, root: str) -> DataFrame:
 def append_gold(spark: SparkSession, root: str) -> DataFrame:
     """Gold over the silver projection appended and mirrored; the batch read back."""
     run = new_run_dir(spark, "gold-append")
-    gold = gold_features(silver_project(landed(spark, root)), chunk_rows="auto").select(*GOLD_COLUMNS)
+    gold = gold_features(silver_project(landed(spark, root))).select(*GOLD_COLUMNS)
     rows = Lake(spark, f"{run}/lake").append("gold", gold)
     default_mirror(spark, run).write(rows, "gold")
     return rows

@@ -27,20 +27,18 @@ def gold_features(
     key: str = "ticker",
     time: str = "trade_date",
     value: str = "price",
-    chunk_rows: int | str | None = "auto",
+    bounded: bool = False,
     tie_break: bool = True,
     then_by: list | None = None,
-    collapse: bool | None = None,
 ) -> DataFrame:
     """Add moving_avg_7d, moving_avg_30d, volatility_30d, high_30d and low_30d.
 
     Rows of a ticker are ordered by time, then (``tie_break``) by price with
     NULLs first, so equal timestamps get a reproducible order; ``then_by``
-    adds further sort keys for rows equal in both.  All five
-    columns share one partitioning and order, so Catalyst plans one exchange,
-    one sort and one window operator for them.  ``chunk_rows`` and
-    ``collapse`` choose the plan for hot tickers and for rows delivered many
-    times (``operators.series.rolling``).
+    adds further sort keys for rows equal in both.  All five columns share one
+    partitioning and order.  ``bounded`` says that a ticker always fits a task,
+    as one bar per day does; without it a ticker may have any number of rows
+    (``operators.series.rolling``).
     """
     order = [F.col(time).asc_nulls_first()]
     if tie_break:
@@ -58,7 +56,7 @@ def gold_features(
             f"low_{long}d": F.min(price).over(wl),
         }
 
-    return rolling(silver, [key], order, time, max(short, long) - 1, columns, chunk_rows, collapse)
+    return rolling(silver, [key], order, time, max(short, long) - 1, columns, bounded)
 
 
 def _series_order(time: str, value: str) -> list:
@@ -73,7 +71,7 @@ def rolling_statistic(
     key: str = "ticker",
     time: str = "trade_date",
     value: str = "price",
-    chunk_rows: int | str | None = "auto",
+    bounded: bool = False,
 ) -> DataFrame:
     """Add one rolling statistic of ``value`` over the trailing ``bars`` rows.
 
@@ -88,7 +86,7 @@ def rolling_statistic(
         time,
         bars - 1,
         lambda w: {name: statistic(price).over(trailing_frame(w, bars))},
-        chunk_rows,
+        bounded,
     )
 
 
@@ -123,5 +121,4 @@ def trailing_frame_sizes(silver: DataFrame, sizes=(7, 30), key: str = "ticker",
         time,
         max(sizes) - 1,
         lambda w: {f"frame_{n}": F.count(F.lit(1)).over(trailing_frame(w, n)) for n in sizes},
-        "auto",
     )

@@ -1,28 +1,18 @@
-"""Per-series window plans that survive a hot key.
+"""Trailing windows over series of any size.
 
-Rolling features are computed per ticker in time order.  The plain plan is a
-window partitioned by ticker: one shuffle, but each ticker is sorted inside
-one task.  That is right for series with a natural bound (one current bar per
-ticker and day, one bar per ticker and hour) and wrong for raw tables in
-which one symbol may hold a large share of all rows.
+One window per series needs one shuffle, but sorts each series inside one task.
+That is right for series with a natural bound (one current bar per ticker and
+day) and wrong for raw tables, in which one symbol, or one bar delivered over
+and over, may hold a large share of all rows.
 
-``split_series`` cuts each series into chunks of about ``chunk_rows`` rows
-along its order, and copies the rows that a chunk needs as warm-up (those
-within ``lookback`` rows before its start) into it.  A trailing window of at
-most ``lookback + 1`` rows computed per (ticker, chunk) then equals the one
-computed over the whole series; the warm-up copies are dropped afterwards.
+``rolling`` therefore cuts every series by calendar years and computes the
+windows inside each part.  The first rows of a part also need the last rows before
+it, so these two groups, a few dozen rows a part, get a second window of their
+own.  Equal rows are counted before the shuffle.  They stand next to each other in
+a series, and from a certain copy on their windows hold nothing but copies, so
+these copies are computed once, in pieces that many tasks expand again.
 
-The cut points come from row counts per (ticker, day): a map-side-combined
-aggregation whose output is one row per ticker and day, plus a window over
-that small table.  No task ever holds more than one chunk plus its warm-up.
-
-Chunks are whole days, so a single (ticker, day) can still be too big when
-one row is delivered a huge number of times.  ``collapse_copies`` handles
-that: identical rows are adjacent in the (refined) order, and every copy
-after the first ``lookback + 1`` sees a frame made only of copies, so each
-distinct row keeps at most ``lookback + 1`` copies, the last standing for
-the rest.  The windows run over that short series and ``expand_copies``
-restores the multiplicity afterwards, spread over many tasks.
+The plan is the same at every size, and nothing runs while it is built.
 """
 
 from __future__ import annotations
@@ -32,104 +22,36 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricelake.session import shared_dir
-
-# Groups larger than this are split when a plan is chosen automatically.
-DEFAULT_CHUNK_ROWS = 4_000_000
-_NULL_BUCKET = -(2**31)
-
-
-# Rows one task emits when a collapsed row is expanded back.
-EXPAND_PIECE_ROWS = 100_000
-
-
-def _day_bucket(time: str) -> Column:
-    return F.coalesce(F.unix_date(F.to_date(F.col(time))), F.lit(_NULL_BUCKET))
-
-
-def largest_group(df: DataFrame, groups: Sequence) -> int:
-    """Rows in the largest group of ``groups`` (one aggregated number)."""
-    row = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
-
-def collapse_copies(df: DataFrame, lookback: int) -> DataFrame:
-    """Identical rows cut down to at most ``lookback + 1`` copies.
-
-    Adds ``_copies``: 1 on every kept copy except the last of a group with
-    more than ``lookback + 1`` rows, which stands for all the copies after
-    the first ``lookback`` ones.  Rows are grouped on all their columns
-    (NULLs equal), combined map-side before the shuffle.
-    """
-    cols = df.columns
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_m"))
-    kept = F.least(F.col("_m"), F.lit(lookback + 1))
-    copies = groups.select(*[F.col(f"`{c}`") for c in cols], "_m", F.explode(F.sequence(F.lit(1), kept)).alias("_j"))
-    weight = F.when(F.col("_j") == lookback + 1, F.col("_m") - lookback).otherwise(F.lit(1))
-    return copies.select(*[F.col(f"`{c}`") for c in cols], weight.cast("long").alias("_copies"))
+#: Copies of one row that a task writes at once.
+PIECE_ROWS = 100_000
+_BEFORE_ALL_YEARS = -(2**31)
 
 
-def expand_copies(df: DataFrame, piece_rows: int = EXPAND_PIECE_ROWS) -> DataFrame:
-    """Each row repeated ``_copies`` times (the column is dropped).
+def _columns(df: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in df.columns]
 
-    Rows standing for many copies are cut into pieces of ``piece_rows``
-    and hash-spread over the shuffle partitions before they are expanded,
-    so no task emits a hot group on its own.  ``df`` is read twice; pin it
-    first (a checkpoint) when it is expensive.
-    """
-    cols = [c for c in df.columns if c != "_copies"]
-    single = df.where(F.col("_copies") <= 1).select(*[F.col(f"`{c}`") for c in cols])
-    heavy = df.where(F.col("_copies") > 1)
-    last = F.ceil(F.col("_copies") / F.lit(piece_rows)).cast("long") - 1
-    pieces = heavy.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_p"))
-    pieces = pieces.withColumn("_n", F.least(F.lit(piece_rows).cast("long"), F.col("_copies") - F.col("_p") * piece_rows))
-    # An explicit partition count keeps adaptive execution from merging the
-    # (tiny) piece rows back into one task.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = pieces.repartition(n, *[F.col(f"`{c}`") for c in cols], F.col("_p"))
-    many = spread.select(*[F.col(f"`{c}`") for c in cols], F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))).alias("_i"))
-    return single.unionByName(many.drop("_i"))
 
+def counted_copies(df: DataFrame, lookback: int) -> DataFrame:
+    """Equal rows cut down to ``lookback + 1`` copies, the rest set aside in pieces.
 
-def split_series(df: DataFrame, key: Sequence[str], time: str, lookback: int, chunk_rows: int) -> DataFrame:
-    """Add ``_chunk`` and ``_warm`` so that per-(key, _chunk) windows of up
-    to ``lookback`` preceding rows are exact; drop ``_warm`` rows after use.
-
-    Chunks are made of whole days of the series, so the order inside a day
-    (time, then any tie-breaker) is never cut.
+    ``_nth`` numbers the copies and ``_copies`` says how many rows each stands
+    for.  Rows of the series have no ``_piece``.  A piece holds ``lookback`` copies
+    to look back on and one that stands for up to ``PIECE_ROWS`` rows.
     """
-    key = list(key)
-    tagged = df.withColumn("_bucket", _day_bucket(time))
-    counts = tagged.groupBy(*key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    by_time = Window.partitionBy(*key).orderBy("_bucket")
-    counts = counts.withColumn(
-        "_start", F.coalesce(F.sum("_n").over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).withColumn("_chunk", F.floor(F.col("_start") / F.lit(chunk_rows)))
-    counts = counts.withColumn(
-        "_first", F.coalesce(F.lag("_chunk").over(by_time) != F.col("_chunk"), F.lit(True))
-    )
-    # Chunks starting within `lookback` rows after this day need it as warm-up;
-    # at most `lookback` days can start in that span.
-    ahead = F.collect_list(F.when(F.col("_first"), F.struct(F.col("_chunk").alias("c"), F.col("_start").alias("s")))).over(
-        by_time.rowsBetween(1, max(lookback, 1))
-    )
-    day_end = F.col("_start") + F.col("_n")
-    needed_by = F.transform(F.filter(ahead, lambda x: x["s"] < day_end + F.lit(lookback)), lambda x: x["c"])
-    assign = counts.select(
-        *[F.col(k).alias(f"_a{i}") for i, k in enumerate(key)],
-        F.col("_bucket").alias("_ab"),
-        "_chunk",
-        F.concat(F.array(F.col("_chunk")), needed_by).alias("_chunks"),
-    )
-    # NULL keys form a series of their own, so the join is NULL-safe.
-    same = [tagged[k].eqNullSafe(assign[f"_a{i}"]) for i, k in enumerate(key)]
-    joined = tagged.join(assign, [*same, tagged["_bucket"] == assign["_ab"]], how="inner")
-    joined = joined.drop(*[f"_a{i}" for i in range(len(key))], "_ab")
-    return (
-        joined.withColumn("_own", F.col("_chunk"))
-        .withColumn("_chunk", F.explode("_chunks"))
-        .withColumn("_warm", F.col("_chunk") != F.col("_own"))
-        .drop("_chunks", "_own", "_bucket")
+    columns = _columns(df)
+    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
+    surplus = F.col("_rows") - (lookback + 1)
+    last = F.greatest(F.ceil(surplus / PIECE_ROWS), F.lit(0)).cast("long")
+    groups = groups.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_number"))
+    aside = F.col("_number") > 0
+    copies = F.when(aside, F.lit(lookback + 1)).otherwise(F.least("_rows", F.lit(lookback + 1))).cast("int")
+    rows = groups.select("*", F.explode(F.sequence(F.lit(1), copies)).alias("_nth"))
+    stands_for = F.least(F.lit(PIECE_ROWS), surplus - (F.col("_number") - 1) * PIECE_ROWS)
+    return rows.select(
+        *columns,
+        "_nth",
+        F.when(aside & (F.col("_nth") > lookback), stands_for).otherwise(F.lit(1)).cast("long").alias("_copies"),
+        F.when(aside, F.struct(F.struct(*columns).alias("row"), "_number")).alias("_piece"),
     )
 
 
@@ -140,45 +62,34 @@ def rolling(
     time: str,
     lookback: int,
     make_columns: Callable[[WindowSpec], dict[str, Column]],
-    chunk_rows: int | str | None = None,
-    collapse: bool | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
-    """Add window columns computed per ``key`` in ``order``.
+    """Add window columns computed per ``key`` in ``order``, which starts with ``time`` ascending, NULLs first.
 
     ``make_columns`` receives the partitioned, ordered window and returns the
     new columns; every frame must look back at most ``lookback`` rows and
     its statistic must depend only on the rows in the frame (their values
-    and number), not on where the frame sits in the series.
-    ``chunk_rows``: ``None`` uses one window per key (for series with a
-    natural size bound), an integer always splits, and ``"auto"`` splits only
-    when the largest key holds more than ``DEFAULT_CHUNK_ROWS`` rows.
-    ``collapse`` runs the windows over ``collapse_copies`` of the rows; with
-    ``"auto"`` chunking it defaults to whether one (key, day) holds more than
-    ``DEFAULT_CHUNK_ROWS`` rows.
+    and number), not on where the frame sits in the series.  Rows equal in
+    ``order`` are ordered by all their columns, which must be sortable.
+    ``bounded`` says that a series always fits a task, and gives one window per key.
     """
     key = list(key)
-    if chunk_rows == "auto":
-        hot = largest_group(df, key) > DEFAULT_CHUNK_ROWS
-        chunk_rows = DEFAULT_CHUNK_ROWS if hot else None
-        if collapse is None:
-            # Only a hot key can hold a hot day; look closer only then.
-            collapse = hot and largest_group(df, [*key, _day_bucket(time)]) > DEFAULT_CHUNK_ROWS
-    if not collapse:
-        return _windows(df, key, order, time, lookback, make_columns, chunk_rows)
-    cols = df.columns
-    # Ties left by ``order`` are broken by the whole row, so that copies of
-    # one row are adjacent (any order of tied rows is a valid result), and
-    # the copy standing for the rest (``_copies`` above 1) comes last.
-    whole_row = F.struct(*[F.col(f"`{c}`") for c in cols])
-    tie_breaks = [whole_row, F.col("_copies").asc()]
-    out = _windows(collapse_copies(df, lookback), key, [*order, *tie_breaks], time, lookback, make_columns, chunk_rows)
-    shared_dir(df.sparkSession)
-    return expand_copies(out.checkpoint(eager=True))
-
-
-def _windows(df, key, order, time, lookback, make_columns, chunk_rows) -> DataFrame:
-    if chunk_rows is None:
+    if bounded:
         return df.withColumns(make_columns(Window.partitionBy(*key).orderBy(*order)))
-    parts = split_series(df, key, time, lookback, int(chunk_rows))
-    window = Window.partitionBy(*key, "_chunk").orderBy(*order)
-    return parts.withColumns(make_columns(window)).where(~F.col("_warm")).drop("_chunk", "_warm")
+    total = [*order, *(F.col(f"`{c}`") for c in df.columns if c not in key), F.col("_nth")]
+    rows = counted_copies(df, lookback).withColumn("_part", F.coalesce(F.year(time), F.lit(_BEFORE_ALL_YEARS)))
+    inside = Window.partitionBy(*key, "_part", "_piece").orderBy(*total)
+    new = make_columns(inside)
+    among_last = F.lead(F.lit(True), lookback).over(inside).isNull() if lookback else F.lit(False)
+    framed = rows.withColumns({**new, "_place": F.row_number().over(inside), "_among_last": among_last})
+    complete = framed.where(F.col("_place") > lookback)
+    # In this shorter series the first rows of each part follow the last rows before it.
+    # One condition on computed columns, so that both branches read the same shuffle.
+    edge = (F.col("_place") <= lookback) | F.col("_among_last")
+    edges = framed.where(F.when(F.col("_piece").isNull(), edge).otherwise(F.col("_place") < 0))
+    across = Window.partitionBy(*key).orderBy("_part", *total)
+    first = edges.withColumns(make_columns(across)).where(F.col("_place") <= lookback)
+    both = complete.unionByName(first)
+    names = [*df.columns, *(c for c in new if c not in df.columns)]
+    every = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy")
+    return both.select(*[F.col(f"`{c}`") for c in names], every).drop("_copy")

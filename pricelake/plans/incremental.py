@@ -13,8 +13,7 @@ from pyspark.sql import types as T
 
 from pricelake.functions.cleaning import nan_to_null, symbol_key
 from pricelake.operators.features import gold_features
-from pricelake.operators import series
-from pricelake.operators.series import largest_group, rolling
+from pricelake.operators.series import rolling
 from pricelake.plans.lake import Lake
 from pricelake.schemas import FEATURE_COLUMNS
 from pricelake.session import shared_dir
@@ -73,7 +72,7 @@ def merge_by_key(
     shared_dir(spark)
     merged = merged.checkpoint(eager=True)
     (
-        merged.repartition(partition_by)
+        merged.hint("rebalance", partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
@@ -100,19 +99,19 @@ def upsert_landed_bars(spark: SparkSession, path: str, landed_batch: DataFrame)
 
 
 def promote_new_batches(lake: Lake, bronze: str = "bronze", silver: str = "silver") -> DataFrame:
-    """Append to silver the bronze rows of landed batches not promoted yet.
+    """Append to silver the bronze deliveries that are not promoted yet.
 
-    Silver rows keep their ``batch_id``, so silver itself records what was
-    promoted: a batch already there is skipped, however often the job runs,
-    and a stop between runs cannot promote a batch twice because each append
-    is one commit.  Returns the rows appended.
+    A delivery is all rows that share ``batch_id`` and ``landed_at``.  Silver
+    rows keep both, so silver itself records what was promoted, however often
+    the job runs, and since the lake shows finished loads only, a stopped run is
+    simply repeated.  Returns the rows appended.
     """
-    rows = lake.read(bronze).select(
-        "ticker", F.col("Date").alias("trade_date"), nan_to_null("Close").alias("price"), "batch_id"
-    )
+    delivery = ["batch_id", "landed_at"]
+    rows = lake.read(bronze).select("ticker", F.col("Date").alias("trade_date"), nan_to_null("Close").alias("price"), *delivery)
     if lake.exists(silver):
-        done = lake.read(silver).select("batch_id").distinct()
-        rows = rows.join(done, "batch_id", "left_anti").select("ticker", "trade_date", "price", "batch_id")
+        done = lake.read(silver, columns=delivery).distinct().toDF("_batch", "_landed")
+        same = rows["batch_id"].eqNullSafe(done["_batch"]) & rows["landed_at"].eqNullSafe(done["_landed"])
+        rows = rows.join(done, same, "left_anti")
     return lake.append(silver, rows)
 
 
@@ -148,7 +147,7 @@ def gold_for_new_rows(
     last = Window.partitionBy(key).orderBy(F.col(time).desc_nulls_last(), F.col(value).desc_nulls_last())
     before = before.withColumn("_r", F.row_number().over(last)).where(F.col("_r") <= lookback)
     warm = inside.select(*cols).unionByName(before.select(*cols)).withColumn("_new", F.lit(False))
-    gold = gold_features(warm.unionByName(new), chunk_rows="auto", then_by=[F.col("_new").asc()])
+    gold = gold_features(warm.unionByName(new), then_by=[F.col("_new").asc()])
     return gold.where(F.col("_new")).select(*cols, *FEATURE_COLUMNS)
 
 
@@ -234,8 +233,7 @@ def gold_as_of_arrival(
     ``landed_at``.  Rows of a ticker are ordered by (trade_date, price NULLs
     first, landed_at, batch_id).  A row whose ``long - 1`` predecessors in
     that order all landed no later than it sees exactly those rows, so its
-    features come from one ordinary window (split like any rolling window
-    when a ticker is very large).  Only rows preceded by a later-landed row
+    features come from one ordinary window.  Only rows preceded by a later-landed row
     (a late delivery) take the exact path: a band join with the
     earlier-landed rows just before it in the ticker's order, widened only
     for rows that need to look further back (``_visible_predecessors``).
@@ -260,13 +258,9 @@ def gold_as_of_arrival(
     price = F.col("price")
     feats = [f"moving_avg_{short}d", f"moving_avg_{long}d", f"volatility_{long}d", f"high_{long}d", f"low_{long}d"]
 
-    # Positions in the ticker's order come from the feature window itself
-    # when no ticker needs the split plan; otherwise they are counted apart.
-    hot = largest_group(rows, ["ticker"]) > series.DEFAULT_CHUNK_ROWS
-
     def columns(w):
         ws, wl = w.rowsBetween(1 - short, 0), w.rowsBetween(1 - long, 0)
-        out = {
+        return {
             "_latest_before": F.max("landed_at").over(w.rowsBetween(1 - long, -1)),
             feats[0]: F.avg(price).over(ws),
             feats[1]: F.avg(price).over(wl),
@@ -274,27 +268,21 @@ def gold_as_of_arrival(
             feats[3]: F.max(price).over(wl),
             feats[4]: F.min(price).over(wl),
         }
-        if not hot:
-            out["_pos"] = F.row_number().over(w)
-        return out
 
-    framed = rolling(rows, ["ticker"], order, "trade_date", long - 1, columns, "auto" if hot else None)
+    framed = rolling(rows, ["ticker"], order, "trade_date", long - 1, columns)
     framed = framed.checkpoint(eager=True)
     new_rows = framed.where(F.col("_new"))
     clean = new_rows.where(F.col("_latest_before").isNull() | (F.col("_latest_before") <= F.col("landed_at")))
-    late = new_rows.where(F.col("_latest_before") > F.col("landed_at")).select(*cols, "_id", *([] if hot else ["_pos"]))
+    late = new_rows.where(F.col("_latest_before") > F.col("landed_at")).select(*cols, "_id")
     if late.isEmpty():
         return clean.select(*cols, *feats)
     # Nearest earlier-landed predecessors of each late row, found by a band
     # join over positions in the ticker's order.
-    if hot:
-        late_tickers = late.select(F.col("ticker").alias("_t")).distinct()
-        candidates = rows.select(*cols, "_id")
-        candidates = candidates.join(late_tickers, candidates["ticker"].eqNullSafe(late_tickers["_t"]), "left_semi")
-        placed = _positions(candidates, order).checkpoint(eager=True)
-        late_placed = placed.join(late.select("_id"), "_id", "left_semi")
-    else:
-        placed, late_placed = framed.select(*cols, "_id", "_pos"), late
+    late_tickers = late.select(F.col("ticker").alias("_t")).distinct()
+    candidates = rows.select(*cols, "_id")
+    candidates = candidates.join(late_tickers, candidates["ticker"].eqNullSafe(late_tickers["_t"]), "left_semi")
+    placed = _positions(candidates, order).checkpoint(eager=True)
+    late_placed = placed.join(late.select("_id"), "_id", "left_semi")
     before = _visible_predecessors(late_placed, placed, long - 1)
     own = late.select("_id", F.col("price").alias("_p"), F.lit(0).alias("_rank"))
     frame = before.select("_id", "_p", "_rank").unionByName(own)

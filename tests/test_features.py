@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricelake.operators.features import gold_features
-from pricelake.operators.series import collapse_copies, expand_copies, split_series
+from pricelake.operators import series as series_module
+from pricelake.operators.series import counted_copies
 
 SILVER = "ticker string, trade_date timestamp_ntz, price double"
 D0 = dt.datetime(2024, 1, 1)
@@ -28,7 +29,7 @@ def edge_gold(spark):
         + series("FLAT", [5.0, 5.0, 5.0])
         + series("NULLS", [None, 10.0, None, 20.0])
     )
-    out = gold_features(spark.createDataFrame(rows, SILVER), chunk_rows=None).collect()
+    out = gold_features(spark.createDataFrame(rows, SILVER), bounded=True).collect()
     by = {}
     for r in out:
         by.setdefault(r.ticker, []).append(r)
@@ -72,7 +73,7 @@ def test_window_edge_cases(edge_gold, ticker, row, ma7, ma30, vol, high, low):
 
 def test_one_exchange_and_no_python_in_gold_plan(spark):
     silver = spark.createDataFrame(series("RAMP", [1.0, 2.0, 3.0]), SILVER)
-    plan = gold_features(silver, chunk_rows=None)._jdf.queryExecution().executedPlan().toString()
+    plan = gold_features(silver, bounded=True)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Window" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
@@ -99,21 +100,25 @@ def canon(rows):
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-@pytest.mark.parametrize("chunk_rows", [31, 50, 97])
-def test_split_series_equals_one_window(spark, chunk_rows):
-    silver = spark.createDataFrame(random_silver(chunk_rows), SILVER)
-    whole = gold_features(silver, chunk_rows=None).collect()
-    split = gold_features(silver, chunk_rows=chunk_rows).collect()
-    assert canon(split) == canon(whole)
+@pytest.mark.parametrize("days_apart", [1, 9, 40, 400])
+def test_parts_equal_one_window(spark, days_apart):
+    rows = [(t, d and D0 + (d - D0) * days_apart, p) for t, d, p in random_silver(days_apart)]
+    rows += series(None, [float(i % 7) for i in range(90)]) + [("A", None, 3.0), (None, None, None)]
+    silver = spark.createDataFrame(rows, SILVER)
+    parts = gold_features(silver).collect()
+    assert len(parts) == len(rows)
+    assert canon(parts) == canon(gold_features(silver, bounded=True).collect())
 
 
-def test_split_series_bounds_every_chunk(spark):
-    silver = spark.createDataFrame(random_silver(5, tickers=1, days=400, repeats=False), SILVER)
-    parts = split_series(silver, ["ticker"], "trade_date", 29, 100)
-    sizes = parts.groupBy("ticker", "_chunk").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("_warm").cast("int")).alias("w"))
-    for r in sizes.collect():
-        assert r.n <= 100 + 1 + 29 + 29  # one chunk, at most one day past it, and warm-up
-        assert r.w <= 29 + 1
+def test_nothing_runs_while_the_plan_is_built(spark, tmp_dir):
+    spark.createDataFrame(random_silver(1), SILVER).write.parquet(f"{tmp_dir}/silver")
+    silver = spark.read.schema(SILVER).parquet(f"{tmp_dir}/silver")
+    spark.sparkContext.setJobGroup("plan", "building")
+    try:
+        gold_features(silver)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("plan")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 @settings(max_examples=15, deadline=None)
@@ -123,14 +128,14 @@ def test_gold_laws(spark, prices, rnd):
     shuffled = rows[:]
     rnd.shuffle(shuffled)
     other = series("Q", [1.0] * 40)
-    a = gold_features(spark.createDataFrame(rows, SILVER), chunk_rows=None).collect()
-    b = gold_features(spark.createDataFrame(shuffled + other, SILVER), chunk_rows=None).where("ticker = 'P'").collect()
+    a = gold_features(spark.createDataFrame(rows, SILVER), bounded=True).collect()
+    b = gold_features(spark.createDataFrame(shuffled + other, SILVER), bounded=True).where("ticker = 'P'").collect()
     assert canon(a) == canon(b)
     for r in a:
         if r.moving_avg_30d is not None:
             tol = 1e-9 * max(1.0, abs(r.high_30d))
             assert r.low_30d - tol <= r.moving_avg_30d <= r.high_30d + tol
-    first = gold_features(spark.createDataFrame(rows[: len(rows) // 2 + 1], SILVER), chunk_rows=None).collect()
+    first = gold_features(spark.createDataFrame(rows[: len(rows) // 2 + 1], SILVER), bounded=True).collect()
     full = {r.trade_date: r for r in a}
     for r in first:
         g = full[r.trade_date]
@@ -154,49 +159,22 @@ def copies_silver():
     return rows
 
 
-@pytest.mark.parametrize("chunk_rows", [None, 40])
+@pytest.mark.parametrize("piece_rows", [1, 40, 100_000])
 @pytest.mark.parametrize("spread", [1, 5])
-def test_collapsed_copies_equal_one_window(spark, chunk_rows, spread):
+def test_many_copies_equal_one_window(spark, monkeypatch, piece_rows, spread):
+    monkeypatch.setattr(series_module, "PIECE_ROWS", piece_rows)
     silver = spark.createDataFrame(copies_silver(), SILVER).repartition(spread, "price")
-    whole = gold_features(silver, chunk_rows=None).collect()
-    collapsed = gold_features(silver, chunk_rows=chunk_rows, collapse=True).collect()
-    assert len(collapsed) == len(whole)
-    assert canon(collapsed) == canon(whole)
+    whole = gold_features(silver, bounded=True).collect()
+    pieces = gold_features(silver).collect()
+    assert len(pieces) == len(whole)
+    assert canon(pieces) == canon(whole)
 
 
-def test_collapse_keeps_a_bounded_number_of_copies(spark):
+def test_copies_are_kept_in_small_pieces(spark, monkeypatch):
+    monkeypatch.setattr(series_module, "PIECE_ROWS", 50)
     silver = spark.createDataFrame(copies_silver(), SILVER)
-    short = collapse_copies(silver, 29)
-    assert short.agg(F.sum("_copies")).first()[0] == silver.count()
-    widest = short.groupBy("ticker", "trade_date", "price").count().agg(F.max("count")).first()[0]
+    counted = counted_copies(silver, 29)
+    represented = counted.where("_piece is null or _nth = 30").agg(F.sum("_copies"), F.max("_copies")).first()
+    assert tuple(represented) == (silver.count(), 50)
+    widest = counted.groupBy("ticker", "trade_date", "price", "_piece").count().agg(F.max("count")).first()[0]
     assert widest == 30
-
-
-def test_expand_copies_spreads_pieces(spark):
-    df = spark.createDataFrame([("A", 1, 1), ("B", 2, 23), ("C", 3, 0)], "k string, v int, _copies long")
-    out = expand_copies(df, piece_rows=5)
-    got = sorted((r.k, r.v) for r in out.collect())
-    assert got == [("A", 1)] + [("B", 2)] * 23 + [("C", 3)]
-    assert out.columns == ["k", "v"]
-
-
-def test_auto_plan_collapses_a_hot_day(spark, monkeypatch):
-    import pricelake.operators.series as series_module
-
-    monkeypatch.setattr(series_module, "DEFAULT_CHUNK_ROWS", 100)
-    chosen = []
-    real = series_module.collapse_copies
-    monkeypatch.setattr(series_module, "collapse_copies", lambda df, lookback: chosen.append(lookback) or real(df, lookback))
-    silver = spark.createDataFrame(copies_silver(), SILVER)
-    auto = gold_features(silver, chunk_rows="auto").collect()
-    assert chosen == [29]
-    assert canon(auto) == canon(gold_features(silver, chunk_rows=None).collect())
-
-
-def test_split_series_keeps_rows_of_a_null_ticker(spark):
-    rows = series(None, [float(i % 7) for i in range(90)]) + series("A", [1.0] * 40)
-    silver = spark.createDataFrame(rows, SILVER)
-    whole = gold_features(silver, chunk_rows=None).collect()
-    split = gold_features(silver, chunk_rows=25).collect()
-    assert len(split) == len(rows)
-    assert canon(split) == canon(whole)

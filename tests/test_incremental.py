@@ -77,19 +77,16 @@ def test_new_rows_with_warm_up_equal_full_recomputation(spark):
     silver = "ticker string, trade_date timestamp_ntz, price double"
     history, new = rows[:40] + rows[60:], rows[40:60]
     got = gold_for_new_rows(spark.createDataFrame(history, silver), spark.createDataFrame(new, silver)).collect()
-    full = gold_features(spark.createDataFrame(rows, silver), chunk_rows=None)
+    full = gold_features(spark.createDataFrame(rows, silver), bounded=True)
     want = full.where(F.col("trade_date").isin([r[1] for r in new])).collect()
     assert canon(got) == canon(want)
 
 
-@pytest.mark.parametrize("first_band,hot_above", [(4, None), (64, None), (4, 50)])
-def test_late_rows_skipping_many_later_landed_rows(spark, monkeypatch, first_band, hot_above):
-    import pricelake.operators.series as series
+@pytest.mark.parametrize("first_band", [4, 64])
+def test_late_rows_skipping_many_later_landed_rows(spark, monkeypatch, first_band):
     import pricelake.plans.incremental as incremental
 
     monkeypatch.setattr(incremental, "FIRST_BAND", first_band)
-    if hot_above:
-        monkeypatch.setattr(series, "DEFAULT_CHUNK_ROWS", hot_above)
     rnd = random.Random(3)
     t0 = dt.datetime(2024, 1, 1)
     early, later, middle = (dt.datetime(2024, 9, 1, tzinfo=UTC) + dt.timedelta(days=i) for i in range(3))
@@ -114,6 +111,6 @@ def test_new_rows_of_a_null_ticker_get_their_warm_up(spark):
     history = [r for r in rows if r[1].day % 3]
     new = [r for r in rows if not r[1].day % 3]
     got = gold_for_new_rows(spark.createDataFrame(history, silver), spark.createDataFrame(new, silver)).collect()
-    full = gold_features(spark.createDataFrame(rows, silver), chunk_rows=None)
+    full = gold_features(spark.createDataFrame(rows, silver), bounded=True)
     want = full.where(F.dayofmonth("trade_date") % 3 == 0).collect()
     assert canon(got) == canon(want)

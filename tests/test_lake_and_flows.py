@@ -275,3 +275,47 @@ def test_split_mirror_read_of_text_that_is_not_a_date(spark, tmp_dir):
     got = mirror.read(spark, "silver", split_column="trade_date")
     assert got.rdd.getNumPartitions() == 1
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+
+
+def test_stopped_load_is_completed_once(spark, tmp_dir):
+    lake = Lake(spark, tmp_dir)
+    lake.append("t", ramp(spark, 3), delivery="monday")
+    # What an append leaves that stopped while its files were moved into place.
+    ramp(spark, 2).write.parquet(f"{tmp_dir}/t/load_id=L0stopped")
+    assert lake.read("t").count() == 3
+    for _ in range(2):
+        assert lake.append("t", ramp(spark, 5), delivery="tuesday").count() == 5
+        assert lake.read("t").count() == 8
+
+
+def test_append_opens_no_earlier_file(spark, tmp_dir):
+    from pathlib import Path
+
+    lake = Lake(spark, tmp_dir)
+    lake.append("t", ramp(spark, 3))
+    for file in Path(tmp_dir, "t").rglob("*.parquet"):
+        file.write_bytes(b"not readable")
+    assert lake.append("t", ramp(spark, 2).withColumn("Splits", F.lit(1.0))).count() == 2
+    with pytest.raises(SchemaConflict):
+        lake.append("t", ramp(spark, 2).withColumn("Splits", F.lit("a")))
+
+
+def test_declared_columns(spark, tmp_dir):
+    batch = ramp(spark, 2)
+    lake = Lake(spark, tmp_dir, schemas={"t": batch.schema.add("Splits", "double")})
+    lake.append("t", batch)
+    assert lake.read("t").where("Splits is null").count() == 2
+    with pytest.raises(SchemaConflict):
+        lake.append("t", batch.withColumn("Splits", F.lit("a")))
+
+
+def test_each_delivery_is_promoted_once(spark, tmp_dir):
+    from pricelake.plans.incremental import promote_new_batches
+
+    lake = Lake(spark, tmp_dir)
+    batch = ramp(spark, 2).withColumn("batch_id", F.lit(7).cast("long"))
+    for day, expected in (("2025-01-01", 2), ("2025-01-02", 4), (None, 6)):
+        lake.append("bronze", batch.withColumn("landed_at", F.lit(day).cast("timestamp")))
+        for _ in range(2):
+            promote_new_batches(lake)
+            assert lake.read("silver").count() == expected

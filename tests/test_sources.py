@@ -36,7 +36,7 @@ def test_unparsable_csv_value_becomes_null_and_row_is_kept(spark, tmp_dir):
 
 def test_empty_input_gives_typed_empty_output(spark):
     empty = spark.createDataFrame([], LANDED_BARS)
-    gold = gold_features(silver_project(empty), chunk_rows="auto")
+    gold = gold_features(silver_project(empty))
     assert gold.count() == 0
     assert [f.name for f in gold.schema.fields][-5:] == ["moving_avg_7d", "moving_avg_30d", "volatility_30d", "high_30d", "low_30d"]
     assert dict(gold.dtypes)["moving_avg_7d"] == "double"

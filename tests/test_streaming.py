@@ -67,7 +67,7 @@ def test_tick_stream_equals_batch_after_restart(spark, tmp_dir, monkeypatch, war
     assert canon(pipe.read(spark, "bars").collect()) == canon(resample_ticks(ticks, "5m").collect())
     assert canon(pipe.read(spark, "vwap").collect()) == canon(daily_vwap(ticks).collect())
     hourly = resample_ticks(ticks, "1h").select("ticker", F.col("Date").alias("trade_date"), F.col("Close").alias("price"))
-    want = gold_features(hourly, chunk_rows=None).select(*pipe.read(spark, "hourly_gold").columns)
+    want = gold_features(hourly, bounded=True).select(*pipe.read(spark, "hourly_gold").columns)
     assert canon(pipe.read(spark, "hourly_gold").collect()) == canon(want.collect())
 
 
