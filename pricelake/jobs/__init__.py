@@ -36,7 +36,7 @@ from pricelake.operators.bars import (
 from pricelake.operators.correlation import return_correlations
 from pricelake.operators.features import gold_features
 from pricelake.operators.resample import resample_bars
-from pricelake.plans import flows, incremental
+from pricelake.plans import flows, incremental, versions
 from pricelake.plans.lake import Lake, write_partitioned
 from pricelake.plans.mirror import SqlMirror, timestamps_to_text
 from pricelake.schemas import GOLD_COLUMNS, LANDED_BARS
@@ -161,6 +161,16 @@ def crossovers(spark: SparkSession, root: str) -> DataFrame:
     return ranking.ma_crossovers(gold_over_current_bars(spark, root))
 
 
+def backtest_crossovers(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's return when it is held only while its short average is above the long one."""
+    return returns.crossover_backtest(gold_over_current_bars(spark, root))
+
+
+def adjusted_closes(spark: SparkSession, root: str) -> DataFrame:
+    """Closing prices lowered by later dividends, so that returns include the payments."""
+    return returns.dividend_adjusted(current_bars(landed(spark, root), keep_dividends=True))
+
+
 # ---- resampling -----------------------------------------------------------
 
 
@@ -486,9 +496,35 @@ def partitioned_gold(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*GOLD_COLUMNS, "year")
 
 
+def read_gold_partitions(spark: SparkSession, root: str, tickers: list[str] | None = None, years: list[int] | None = None) -> DataFrame:
+    """Stored gold of some tickers and years, by default the first three tickers and the two latest years."""
+    path = f"{new_run_dir(spark, 'gold-by-ticker')}/gold"
+    gold = gold_over_landed(spark, root).withColumn("year", F.year("trade_date"))
+    write_partitioned(gold, path, ["ticker", "year"])
+    stored = spark.read.schema(gold.schema).parquet(path)
+
+    def some(column: str, order, n: int) -> list:
+        return [row[0] for row in stored.select(column).where(F.col(column).isNotNull()).distinct().orderBy(order).limit(n).collect()]
+
+    tickers = some("ticker", F.asc("ticker"), 3) if tickers is None else tickers
+    years = some("year", F.desc("year"), 2) if years is None else years
+    return versions.read_partitions(spark, path, gold.schema, ticker=tickers, year=years).select(*GOLD_COLUMNS, "year")
+
+
 # ---- incremental ----------------------------------------------------------
 
 
+def gold_changes_since(spark: SparkSession, root: str, cutoff: str = "2026-07-01 00:00:00") -> DataFrame:
+    """Bring gold of the bars landed before ``cutoff`` (a UTC time) up to date; the rows inserted or replaced."""
+    path = f"{new_run_dir(spark, 'restated-gold')}/gold"
+    rows, early = landed(spark, root), F.col("landed_at") < utc_instant(cutoff)
+    stored = ranking.current_gold(current_bars(rows.where(early))).select(*GOLD_COLUMNS)
+    versions.replace_partitions(stored.withColumn("year", F.year("trade_date")), path, "year")
+    changes = versions.changed_gold(rows.where(early), rows.where(~early))
+    versions.apply_gold_changes(spark, path, changes)
+    return changes
+
+
 def gold_for_late_batch(spark: SparkSession, root: str, cutoff: str = "2026-07-01 00:00:00") -> DataFrame:
     """Gold for the silver rows landed from ``cutoff`` (UTC) on, with the
     rows landed before it stored as history and used as warm-up; the new

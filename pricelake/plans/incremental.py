@@ -19,7 +19,7 @@ from pricelake.schemas import FEATURE_COLUMNS
 from pricelake.session import shared_dir
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
@@ -61,7 +61,7 @@ def merge_by_key(
     same job reads.
     """
     columns = batch.columns
-    current = _read_or_none(spark, path, batch.schema)
+    current = read_or_none(spark, path, batch.schema)
     rows = batch
     if current is not None:
         touched = touched_partitions(batch, partition_by)
