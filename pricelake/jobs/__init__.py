@@ -441,6 +441,19 @@ def ingest_every_request(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(*flows.INGEST_COLUMNS)
 
 
+def gold_of_every_request(spark: SparkSession, root: str) -> DataFrame:
+    """Gold of all valid requests, one series for each symbol and bar size."""
+    run = new_run_dir(spark, "gold-from-requests")
+    requests, downloads = read_table(spark, root, "bar_requests"), read_table(spark, root, "download_rows")
+    gold, _ = flows.gold_from_requests(Lake(spark, f"{run}/lake"), requests, downloads, default_mirror(spark, run))
+    return gold
+
+
+def consolidate_daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """One usable bar per symbol and date from landed files and daily downloads."""
+    return flows.consolidated_bars(landed(spark, root), read_table(spark, root, "bar_requests"), read_table(spark, root, "download_rows"))
+
+
 def land_bars(spark: SparkSession, root: str) -> DataFrame:
     """Landed bars validated into bronze, bad rows quarantined; the good rows read back."""
     run = new_run_dir(spark, "land")

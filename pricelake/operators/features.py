@@ -24,7 +24,7 @@ def gold_features(
     silver: DataFrame,
     short: int = 7,
     long: int = 30,
-    key: str = "ticker",
+    key: str | list[str] = "ticker",
     time: str = "trade_date",
     value: str = "price",
     bounded: bool = False,
@@ -56,7 +56,7 @@ def gold_features(
             f"low_{long}d": F.min(price).over(wl),
         }
 
-    return rolling(silver, [key], order, time, max(short, long) - 1, columns, bounded)
+    return rolling(silver, [key] if isinstance(key, str) else key, order, time, max(short, long) - 1, columns, bounded)
 
 
 def _series_order(time: str, value: str) -> list:

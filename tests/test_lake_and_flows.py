@@ -319,3 +319,38 @@ def test_each_delivery_is_promoted_once(spark, tmp_dir):
         for _ in range(2):
             promote_new_batches(lake)
             assert lake.read("silver").count() == expected
+
+
+def requests_and_downloads(spark):
+    """Made-up requests that overlap, and what was downloaded for them."""
+    day, second = dt.datetime(2024, 1, 2), dt.datetime(2024, 5, 1)
+    requests = [(1, "aa", "max", "1d", 1), (2, "AA", "max", "1d", 2), (3, "AA", "max", "1h", 3), (4, "AA", "soon", "1d", 4)]
+    requests = [(i, t, p, n, None, second + dt.timedelta(hours=h)) for i, t, p, n, h in requests]
+    rows = [(i, day + dt.timedelta(days=d), c) for i, d, c in [(1, 0, 1.0), (1, 1, 2.0), (2, 1, 3.0), (2, 2, None), (3, 1, 9.0), (4, 0, 7.0)]]
+    downloads = [(i, d, None, c, c, c, c, 5.0, 0.0) for i, d, c in rows]
+    kinds = "request_id long, Date timestamp_ntz, Datetime timestamp_ntz, Open double, High double, Low double, Close double, Volume double, Dividends double"
+    return (
+        spark.createDataFrame(requests, "request_id long, ticker string, period string, interval string, as_of timestamp_ntz, requested_at timestamp"),
+        spark.createDataFrame(downloads, kinds),
+    )
+
+
+def test_requests_give_one_series_for_each_bar_size(spark, tmp_dir):
+    requests, downloads = requests_and_downloads(spark)
+    lake = Lake(spark, tmp_dir)
+    for _ in range(2):
+        gold, _ = flows.gold_from_requests(lake, requests, downloads)
+        found = sorted((r.interval, r.trade_date.day, r.price, r.moving_avg_7d) for r in gold.collect())
+        assert found == [("1d", 2, 1.0, 1.0), ("1d", 3, 3.0, 2.0), ("1d", 4, None, 2.0), ("1h", 3, 9.0, 9.0)]
+        assert (lake.read("bronze").count(), lake.read("silver").count()) == (5, 4)
+
+
+def test_consolidated_bars_never_use_an_old_version(spark):
+    requests, downloads = requests_and_downloads(spark)
+    day = dt.datetime(2024, 1, 2)
+    # The first bar's current version is unusable, and the third has no download.
+    landed = [(0, 5.0, 1), (0, 0.0, 2), (1, 6.0, 1), (2, None, 1), (7, 8.0, 1)]
+    rows = [("aa ", day + dt.timedelta(days=d), c, c, c, c, 1, b, dt.datetime(2024, 6, b)) for d, c, b in landed]
+    kinds = "ticker string, Date timestamp_ntz, Open double, High double, Low double, Close double, Volume long, batch_id long, landed_at timestamp"
+    found = flows.consolidated_bars(spark.createDataFrame(rows, kinds), requests, downloads).orderBy("Date").collect()
+    assert [(r.ticker, r.Date.day, r.Close, r.source) for r in found] == [("AA", 2, 1.0, "download"), ("AA", 3, 6.0, "landed"), ("AA", 9, 8.0, "landed")]
