@@ -26,7 +26,7 @@ SIZE = 1 << SIZE_BITS
 FACTORS = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 UNDETERMINED = "und"
 #: Texts counted at once; each takes 128 KB, however short it is.
-ROWS = 128
+ROWS = 32
 
 
 def letters_only(text: str) -> np.ndarray:
