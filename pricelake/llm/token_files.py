@@ -11,6 +11,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricelake.llm.byte_bpe import byte_bpe
 from pricelake.llm.packed_ids import PackedFile, pack_file
@@ -120,6 +121,8 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
                     first = last
 
     index = spark.read.schema("file string, ids long, documents long").parquet(f"{folder}/index")
+    if index.isEmpty():  # a table without rows made no file
+        return spark.createDataFrame([], StructType().add(key, "long").add("start", "long").add("token_ids", "binary"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     index = index.select("file", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("before"))
     # One file at a time: a batch of several would hold them all in memory.

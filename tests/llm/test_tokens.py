@@ -55,3 +55,10 @@ def test_token_files_hold_all_documents_in_order(spark, odd_docs, tokenizer_json
         want = [*library.encode(texts[row.doc_id], add_special_tokens=False).ids, 0]
         assert np.frombuffer(row.token_ids, "<u4").tolist() == want and row.start == start
         start += len(want)
+
+
+def test_token_files_of_an_empty_table(spark, tmp_dir, tokenizer_json):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    token_files.write_token_files(docs, f"{tmp_dir}/ids", tokenizer_json)
+    found = token_files.read_token_files(spark, f"{tmp_dir}/ids")
+    assert (found.columns, found.count()) == (["doc_id", "start", "token_ids"], 0)
