@@ -19,7 +19,7 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 WINDOW = 5
 METRICS = ("word_length", "symbol_share", "line_share", "repeat_share")
 #: What a metric may exceed the group's middle by in any case.
-SLACK = {"word_length": 1.0, "symbol_share": 0.1, "line_share": 0.3, "repeat_share": 0.2}
+SLACK = {"word_length": 1.0, "symbol_share": 0.1, "line_share": 0.25, "repeat_share": 0.1}
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -32,6 +32,7 @@ def measured(docs: DataFrame) -> DataFrame:
             "n_words": F.size("_words").cast("long"),
             "word_chars": F.length(F.array_join("_words", "")).cast("long"),
             "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
+            "n_lines": F.size(lines).cast("long"),
             "_lines": lines,
             "_hashes": F.transform("_words", lambda word: F.xxhash64(word)),
         }
@@ -115,7 +116,7 @@ def judge(docs: DataFrame, least_documents: int = 200, reach: float = 6.0) -> Da
             "base_failed": (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
             "word_length": F.col("word_chars") / words,
             "symbol_share": F.col("n_symbols") / words,
-            "line_share": F.col("n_dup_lines") / words,
+            "line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
             "repeat_share": F.col("n_repeat_words") / words,
         }
     )

@@ -1,6 +1,8 @@
 """Language, quality, rules, licences and chat formatting."""
 
 import random
+import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -68,6 +70,45 @@ def test_rules_count_repeats_and_adapt_to_the_source(spark, odd_docs):
     assert quality_rules.judge(odd_docs.limit(0)).count() == 0
 
 
+def test_rules_reject_repetition_that_the_source_does_not_have(spark):
+    def with_passage_twice(seed):
+        words = text("aa", seed, 91).split()
+        return " ".join([*words, *words[:9]])
+
+    def with_lines_twice(seed):
+        lines = [text("aa", 50 * seed + i, 4) for i in range(10)]
+        return "\n".join([*lines, *lines[:6]])
+
+    rows = [(i, text("aa", i, 100), "aa", "plain") for i in range(300)]
+    rows += [(1000 + i, with_passage_twice(i), "aa", "refrains") for i in range(300)]
+    rows += [(2000, with_passage_twice(7), "aa", "plain"), (2001, with_lines_twice(8), "aa", "plain")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r for r in quality_rules.judge(docs).collect()}
+    assert not any(found[i].base_failed for i in range(1000, 1300)) and found[2000].n_repeat_words == 18
+    assert all(found[i].kept for i in range(300)) and all(found[i].kept for i in range(1000, 1300))
+    assert not found[2000].kept and not found[2001].kept
+
+
+def counts_by_hand(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    often = Counter(windows)
+    repeated = {i + k for i, window in enumerate(windows) if often[window] > 1 for k in range(5)}
+    symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def test_rule_counts_equal_a_count_by_hand(spark, odd_docs):
+    pick = random.Random(5)
+    made = ["".join(pick.choices(["a ", "b ", "é\t", "#x ", "\n", "\r\n", "🎉", " "], k=pick.randint(0, 80))) for _ in range(200)]
+    docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    docs = docs.unionByName(spark.createDataFrame([(100 + i, t, "en", "s") for i, t in enumerate(made)], docs.schema))
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    for r in quality_rules.judge(docs).collect():
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == counts_by_hand(texts[r.doc_id])
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."),
