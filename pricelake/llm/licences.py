@@ -14,6 +14,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelake.llm.storage import quoted, written
+
 #: Whole licence texts, each in a file of its SPDX name.
 TEXTS = Path(__file__).with_name("licence_texts")
 GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
@@ -35,6 +37,17 @@ CREATIVE_COMMONS = [
     ("CC-BY-SA-4.0", "CC BY-SA 4.0", "Attribution-ShareAlike"),
     ("CC-BY-NC-4.0", "CC BY-NC 4.0", "Attribution-NonCommercial"),
 ]
+#: What licences are called for short, by SPDX name.
+SHORT_NAMES = [
+    ("MIT", "MIT"),
+    ("ISC", "ISC"),
+    ("Apache-2.0", "Apache 2.0"),
+    ("MPL-2.0", "MPL 2.0"),
+    ("BSD-2-Clause", "2-clause BSD"),
+    ("BSD-3-Clause", "3-clause BSD"),
+    *((spdx, spdx) for spdx in ("Apache-2.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", *(gnu[0] for gnu in GNU_LICENCES))),
+    *((spdx, f"{spdx.split('-')[0]}{blank}v{version}") for spdx, _, version in GNU_LICENCES for blank in ("", " ")),
+]
 #: Standard file headers and the usual wording of short notices, by SPDX name.
 NOTICES = [
     ("MIT", "Released under the MIT License"),
@@ -58,11 +71,18 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     *((spdx, f"Licensed under the GNU {name}, version {version}") for spdx, name, version in GNU_LICENCES),
     *((spdx, GNU_HEADER.format(name=name, version=version)) for spdx, name, version in GNU_LICENCES),
     *((spdx, (GNU_HEADER + GNU_REST).format(name=name, version=version)) for spdx, name, version in GNU_LICENCES),
+    *((spdx, f"license {short}") for spdx, short in SHORT_NAMES),
+    *((spdx, f"Licensed under the {short}") for spdx, short in SHORT_NAMES),
+    *((spdx, f"Licensed under the terms of the {short} license") for spdx, short in SHORT_NAMES),
     *((spdx, f"Licensed under {short}") for spdx, short, _ in CREATIVE_COMMONS),
     *((spdx, f"This work is licensed under a Creative Commons {name} 4.0 International License") for spdx, _, name in CREATIVE_COMMONS),
 ]
 NOTICE = r"(?i)licen[cs]e|spdx|permission is hereby|permission to use|redistribution and use"
-LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)(\.[a-z]+)?$"
+#: Names such as LICENSE, COPYING.LESSER, LICENSE-MIT and MIT-LICENSE.txt, but no program about licences.
+LICENCE_FILE = (
+    r"(?i)^(?:(?:mit|isc|apache|bsd|mpl|cc|[al]?gpl)[\w.+-]*[-_.])?(?:licen[cs]e|copying|notice)"
+    r"(?:[-_.](?:mit|isc|apache|bsd|mpl|cc|[al]?gpl|lesser|lib)[\w+-]*(?:\.\d+)*)?(?:\.(?:txt|text|md|markdown|rst|html?|adoc|org))?$"
+)
 #: The licence expression after an SPDX tag.
 SPDX = r"(?i:SPDX-License-Identifier:)[ \t]*(\(*\w[\w.+-]*(?<=[\w+])\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*\w[\w.+-]*(?<=[\w+])\)*)*)"
 #: A comment's last line and the line after it, if that is none; and the marks around comments of several lines.
@@ -83,12 +103,16 @@ def notices(text: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(*passages), lambda passage: passage.rlike(NOTICE)))
 
 
+def all_of(licences: Column) -> Column:
+    """One expression for several licences that hold together."""
+    names = F.array_sort(F.array_distinct(licences))
+    several = F.transform(names, lambda name: F.when(name.contains(" OR "), F.concat(F.lit("("), name, F.lit(")"))).otherwise(name))
+    return F.array_join(F.when(F.size(names) > 1, several).otherwise(names), " AND ")
+
+
 def declared(text: Column) -> Column:
     """The licence that a text's SPDX tags name, without what they say of later versions; empty if it has none."""
-    tags = F.array_sort(F.array_distinct(F.regexp_extract_all(text, F.lit(SPDX), F.lit(1))))
-    several = F.transform(tags, lambda tag: F.when(tag.contains(" OR "), F.concat(F.lit("("), tag, F.lit(")"))).otherwise(tag))
-    joined = F.array_join(F.when(F.size(tags) > 1, several).otherwise(tags), " AND ")
-    return F.regexp_replace(joined, r"(?:-only|-or-later|\+)(?=$|[ )])", "")
+    return F.regexp_replace(all_of(F.regexp_extract_all(text, F.lit(SPDX), F.lit(1))), r"(?:-only|-or-later|\+)(?=$|[ )])", "")
 
 
 def terms(text: Column) -> Column:
@@ -130,11 +154,14 @@ def best_templates(passages: DataFrame, templates: DataFrame, least_cosine: floa
 def scan(files: DataFrame, templates: list[tuple[str, str]] | None = None, least_cosine: float = 0.7) -> DataFrame:
     """Add ``licence``, ``cosine`` and ``origin`` to every file (columns ``path`` and ``text``).
 
-    An SPDX tag counts before any wording, with the cosine 1.  ``origin`` is ``own`` for a licence found in the file and ``inherited`` for
-    one of a directory above it (its ``cosine`` is that of the licence file).
-    A file with neither, with NULL or empty text in a tree without licence files,
-    or with a NULL path and no notice has NULLs.  Of equally similar templates
-    the last by name counts.  Repeated rows are kept; ``text`` is left out.
+    An SPDX tag counts before any wording, with the cosine 1.  ``origin`` is
+    ``own`` for a licence found in the file and ``inherited`` for those of the
+    licence files in the nearest directory above it that has any, joined by
+    ``AND`` (``cosine`` is then the lowest of theirs).  A file with neither, with
+    NULL or empty text in a tree without licence files, or with a NULL path has
+    NULLs.  Of equally similar templates the last by name counts.
+    Repeated rows and all other columns are kept; ``text`` is left out, and
+    columns with the names of the new ones are replaced.
     """
     spark: SparkSession = files.sparkSession
     known = spark.createDataFrame(templates or templates_known(), "licence string, text string").withColumn("passage", F.md5("text"))
@@ -142,22 +169,26 @@ def scan(files: DataFrame, templates: list[tuple[str, str]] | None = None, least
     is_licence = F.coalesce(name.rlike(LICENCE_FILE), F.lit(False))
     found = F.when(F.col("text").rlike(NOTICE), notices(F.col("text"))).otherwise(F.array().cast("array<string>"))
     passages = F.when(is_licence, F.concat(F.array("text"), found)).otherwise(found)
-    speaking = files.select("path", F.explode(passages).alias("text")).where("text is not null")
-    speaking = speaking.withColumn("passage", F.md5("text"))
-    best = best_templates(speaking.select("passage", "text"), known, least_cosine)
-    similar = speaking.select("path", "passage").distinct().join(best, "passage").select("path", F.lit(False).alias("named"), "cosine", "licence")
-    named = files.select("path", F.lit(True).alias("named"), F.lit(1.0).alias("cosine"), declared(F.col("text")).alias("licence"))
-    own = similar.unionByName(named.where("licence <> ''")).groupBy("path").agg(F.max(F.struct("named", "cosine", "licence")).alias("own"))
+    # Texts are read once; what speaks of licences is a small part of them.
+    speaking = files.where("path is not null and text is not null").select("path", declared(F.col("text")).alias("licence"), passages.alias("passages"))
+    speaking = written(speaking.where("licence <> '' or size(passages) > 0"), "licence-notices")
+    parts = speaking.select("path", F.explode("passages").alias("text")).withColumn("passage", F.md5("text"))
+    best = best_templates(parts.select("passage", "text"), known, least_cosine)
+    similar = parts.select("path", "passage").distinct().join(best, "passage").select("path", F.lit(False).alias("named"), "cosine", "licence")
+    named = speaking.where("licence <> ''").select("path", F.lit(True).alias("named"), F.lit(1.0).alias("cosine"), "licence")
+    own = similar.unionByName(named).groupBy("path").agg(F.max(F.struct("named", "cosine", "licence")).alias("own"))
+    own = written(own.select("path", "own.cosine", "own.licence"), "own-licences")
     # Each directory is looked up once, however many files it holds.
-    granted = own.where(is_licence).groupBy(folder.alias("above")).agg(F.max("own").alias("granted"))
-    parts = F.split("folder", "/")
-    above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
+    granted = own.where(is_licence).groupBy(folder.alias("above"))
+    granted = granted.agg(F.struct(F.min("cosine").alias("cosine"), all_of(F.collect_set("licence")).alias("licence")).alias("granted"))
+    steps = F.split("folder", "/")
+    above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, F.lit(1), n), "/"))
     folders = files.select(folder.alias("folder")).distinct().select("folder", F.explode(F.array_distinct(above)).alias("above"))
     nearest = folders.join(granted, "above").groupBy("folder").agg(F.max_by("granted", F.length("above")).alias("granted"))
-    rows = files.drop("text", "licence", "cosine", "origin").withColumn("_folder", folder)
-    rows = rows.join(own, "path", "left").join(nearest, F.col("_folder") == F.col("folder"), "left")
+    others = [c for c in files.columns if c.lower() not in ("text", "licence", "cosine", "origin")]
+    rows = files.select(F.struct(*[F.col(quoted(c)) for c in others]).alias("row"), "path", folder.alias("folder"))
+    rows = rows.join(own.select("path", F.struct("cosine", "licence").alias("own")), "path", "left").join(nearest, "folder", "left")
     chosen = F.coalesce("own", "granted")
     origin = F.when(F.col("own").isNotNull(), "own").when(F.col("granted").isNotNull(), "inherited")
-    return rows.withColumns({"licence": chosen["licence"], "cosine": chosen["cosine"], "origin": origin}).drop(
-        "_folder", "folder", "own", "granted"
-    )
+    kept = [F.col(f"row.{quoted(c)}") for c in others]
+    return rows.select(*kept, chosen["licence"].alias("licence"), chosen["cosine"].alias("cosine"), origin.alias("origin"))

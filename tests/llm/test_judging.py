@@ -176,6 +176,36 @@ def test_licences_of_real_headers_and_whole_texts(spark):
     assert [(r.path, r.licence) for r in found if r.licence != r.want] == []
 
 
+def test_licence_files_by_other_names_and_short_wordings(spark):
+    mit, apache = ((licences.TEXTS / f"{name}.txt").read_text() for name in ("MIT", "Apache-2.0"))
+    files = {
+        "dual/LICENSE-MIT": (mit, "MIT"),
+        "dual/LICENSE-APACHE": (apache, "Apache-2.0"),
+        "dual/src/lib.rs": ("fn main() {}", "Apache-2.0 AND MIT"),
+        "both/LICENSE": (mit, "MIT"),
+        "both/COPYING": (apache, "Apache-2.0"),
+        "both/x.c": (None, "Apache-2.0 AND MIT"),
+        "old/MIT-LICENSE.txt": (mit, "MIT"),
+        "old/a.rb": ("", "MIT"),
+        "tool/license.py": ("# Licensed under the GPL v2\n", "GPL-2.0"),
+        "tool/other.py": ("x = 1", None),
+        "pack/setup.py": ('setup(\n    name="x",\n    license="MIT",\n)', "MIT"),
+        "pack/a.py": ("# This file is licensed under the terms of the MIT license\nx = 1", "MIT"),
+        "pack/b.py": ("# Licensed under the GPLv3\nx = 1", "GPL-3.0"),
+        "pack/c.py": ("# license: BSD-3-Clause\nx = 1", "BSD-3-Clause"),
+        "pack/d.py": ("# Licensed under the terms of your contract\n# license: none\nx = 1", None),
+    }
+    # Columns with names that the scan uses itself stay as they are.
+    rows = [(path, text, want, 1, "f", None, {"a": 1}) for path, (text, want) in files.items()]
+    names = "path string, text string, want string, folder int, own string, granted string, `a.b` map<string, int>"
+    found = licences.scan(spark.createDataFrame(rows, names))
+    assert found.columns == ["path", "want", "folder", "own", "granted", "a.b", "licence", "cosine", "origin"]
+    found = found.collect()
+    assert [(r.path, r.licence) for r in found if r.licence != r.want] == []
+    assert len(found) == len(files) and all((r.folder, r.own) == (1, "f") for r in found)
+    assert licences.scan(spark.createDataFrame([], names)).count() == 0
+
+
 def test_formatted_conversations_read_back(spark, tokenizer_json):
     # Made-up turns with the markers of the format and broken escapes in them.
     turns = [
