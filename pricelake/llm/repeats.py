@@ -26,12 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from pricelake.llm.storage import discard, quoted, written
+from pricelake.llm.storage import discard, hashable, quoted, written
 from pricelake.llm.text_blocks import ragged_ranges, runs_of, text_blocks
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 RUNS = "a long, b long, start int, size int, place int, core long, whole long"
 RUN_COLUMNS = [column.split()[0] for column in RUNS.split(", ")]
+#: Keys with over a thousandth of all rows, of which there can't be more than a thousand, aren't shuffled.
+FREQUENT = 1000
 PLACE_BITS = np.uint64(31)
 PLACES = np.uint64((1 << 31) - 1)
 
@@ -93,6 +95,20 @@ def runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray,
     return owner[new], first - base, sizes, place[new] - base, grams[place[new]], whole
 
 
+def of_common_keys(rows: DataFrame, names: list[str], counts: DataFrame) -> DataFrame:
+    """The rows whose key occurs more than once by ``counts``, a written table of keys and their numbers of rows, ``n``.
+
+    A key may hold a third of all rows.  At most ``FREQUENT`` keys can hold more
+    than that part of the rows each; these go to all tasks, and their rows stay
+    where they are.
+    """
+    common = counts.where("n > 1").select(*names, "n")
+    least = (common.agg(F.sum("n")).first()[0] or 0) / FREQUENT
+    frequent = F.broadcast(common.where(F.col("n") > least).drop("n"))
+    others = common.where(F.col("n") <= least).drop("n")
+    return rows.join(frequent, names, "left_semi").unionByName(rows.join(frequent, names, "left_anti").join(others, names, "left_semi"))
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """For every row with repeats, named by ``a`` and ``b``: ``starts`` and ``sizes`` of repeated runs of suffixes."""
 
@@ -144,15 +160,15 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     found = written(docs.mapInArrow(find_runs, RUNS), "runs")
     settled = []
     for step in (8, 1, 0):
-        common = found.groupBy("core").count().where("count > 1").select("core")
-        shared = written(found.join(common, "core"), "shared-runs")
-        discard(found)
+        cores = written(found.groupBy("core").agg(F.count("*").alias("n")).where("n > 1"), "cores")
+        shared = written(of_common_keys(found, ["core"], cores), "shared-runs")
+        discard(found, cores)
         buckets = shared.groupBy("core", "whole")
         buckets = written(buckets.agg(F.count("*").alias("n"), F.min(F.struct("a", "b", "start", "size", "place")).alias("run")), "buckets")
-        settled.append(shared.join(buckets.where("n > 1").select("core", "whole"), ["core", "whole"]).select("a", "b", "start", "size"))
+        settled.append(of_common_keys(shared, ["core", "whole"], buckets).select("a", "b", "start", "size"))
         if step:
-            mixed = buckets.groupBy("core").count().where("count > 1").select("core")
-            open_runs = buckets.join(mixed, "core").select("run.*").groupBy("a", "b")
+            mixed = written(buckets.groupBy("core").agg(F.count("*").alias("n")).where("n > 1"), "mixed-cores")
+            open_runs = of_common_keys(buckets, ["core"], mixed).select("run.*").groupBy("a", "b")
             open_runs = open_runs.agg(F.collect_list(F.struct("start", "size", "place")).alias("runs"))
             found = written(docs.join(open_runs, ["a", "b"]).mapInArrow(refine(step), RUNS), "runs")
     # Equal rows of the table have equal names; their runs are the same and count once here.
@@ -176,9 +192,14 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     columns of these names are replaced.  A NULL text counts as empty, texts
     shorter than ``length`` stay whole, and repeated rows are texts of their own.
     """
-    others = [F.col(quoted(c)) for c in docs.columns if c not in ("removed", "kept")]
-    rows = docs.select(F.struct(*others).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.select("row", "text", F.xxhash64("row").alias("a"), F.xxhash64(F.lit(1), "row").alias("b"))
+    others = [c for c in docs.columns if c not in ("removed", "kept")]
+    parts = [F.col("text").isNull(), *[hashable(docs, c) for c in others]]
+    rows = docs.select(
+        F.struct(*[F.col(quoted(c)) for c in others]).alias("row"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.xxhash64(*parts).alias("a"),
+        F.xxhash64(F.lit(1), *parts).alias("b"),
+    )
     spans = repeated_spans(rows.select("text", "a", "b"), length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

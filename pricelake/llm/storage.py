@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelake.session import new_run_dir
 
@@ -19,6 +20,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def hashable(df: DataFrame, name: str) -> Column:
+    """A column in a form that Spark can hash: those with maps as JSON."""
+    column = F.col(quoted(name))
+    return F.to_json(F.struct(column)) if "map<" in df.schema[name].dataType.simpleString() else column
+
+
 @contextmanager
 def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
     """Within this block, each finished query gives back the disk of its shuffles."""

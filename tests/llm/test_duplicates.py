@@ -4,7 +4,9 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from pricelake.llm import decontamination, repeats, simhash
 from pricelake.llm.graph import components
@@ -54,7 +56,9 @@ def test_components_of_a_chain_and_a_star(spark):
     assert {(r.node, r.root) for r in found} == {(i, 0) for i in range(1, 41)} | {(i, 100) for i in range(101, 160)}
 
 
-def test_repeated_passages_equal_brute_force(spark, odd_docs):
+@pytest.mark.parametrize("frequent", [1000, 3])
+def test_repeated_passages_equal_brute_force(spark, odd_docs, monkeypatch, frequent):
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
     length, shared = 40, sentence(2, 30)
     texts = [sentence(3, 9) + shared + sentence(4, 9), shared[7:] + "é" + shared[:60], "ab" * 70, shared, shared[:39], "é" * 50]
     docs = odd_docs.unionByName(
@@ -78,6 +82,14 @@ def test_repeated_passages_equal_brute_force(spark, odd_docs):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_of_rows_with_maps_and_without_texts(spark):
+    passage = sentence(2, 60)
+    rows = [({"a": 1}, passage, None), ({"a": 1}, None, passage), (None, passage + sentence(3, 5), None)]
+    docs = spark.createDataFrame(rows, "about map<string, int>, text string, note string")
+    found = repeats.remove_repeats(docs.withColumn("core", F.lit("x")), 200).collect()
+    assert sorted(len(r.kept) for r in found) == [0, 0, len(sentence(3, 5))] and all(r.core == "x" for r in found)
+
+
 def test_leaks_are_found_despite_changed_words(spark, odd_docs):
     item = sentence(5, 40)
     changed = item.split()
