@@ -148,6 +148,17 @@ def test_correlation_matches_brute_force_and_constant_is_null(spark):
     assert set(got) == {("A", "B"), ("A", "C"), ("A", "D"), ("B", "C"), ("B", "D"), ("C", "D")}
 
 
+def test_correlation_shuffles_no_row_for_each_pair(spark):
+    days = [d(2024, 1, 1) + dt.timedelta(days=i) for i in range(30)]
+    rows = [(t, day, math.sin(i * k)) for k, t in enumerate("ABCDE", 1) for i, day in enumerate(days)]
+    df = spark.createDataFrame(rows, "ticker string, Date timestamp_ntz, simple_return double")
+    got = return_correlations(df, min_days=10, tile_tickers=2, block_days=7)
+    assert got.count() == 10
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    # The pairs are the plan's last step: nothing aggregates or joins them afterwards.
+    assert plan.startswith("FlatMapGroupsInPandas")
+
+
 def test_first_arrival_wins(spark):
     t = dt.datetime(2026, 9, 1, 14, 0, tzinfo=dt.timezone.utc)
     rows = [
