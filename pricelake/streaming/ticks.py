@@ -65,15 +65,14 @@ def _replace_keys(spark: SparkSession, path: str, fresh: DataFrame, key: list[st
 
     Only partitions holding a fresh key are read (a pruned scan) and
     rewritten; the result is checkpointed first because the same job
-    overwrites what it reads.
+    overwrites what it reads.  ``fresh`` is computed once and then read back.
     """
     current = _read(spark, path)
-    rows = fresh
+    rows = fresh = fresh.checkpoint(eager=True)
     if current is not None:
         touched = touched_partitions(fresh, partition)
         kept = in_partitions(current, partition, touched).join(fresh.select(*key), key, "left_anti")
-        rows = kept.select(*fresh.columns).unionByName(fresh)
-    rows = rows.checkpoint(eager=True)
+        rows = kept.select(*fresh.columns).unionByName(fresh).checkpoint(eager=True)
     (
         rows.repartition(partition)
         .write.mode("overwrite")

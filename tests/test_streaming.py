@@ -11,7 +11,8 @@ from pricelake.operators.features import gold_features
 from pricelake.schemas import LANDED_BARS, TRADE_TICKS
 from pricelake.operators.bars import current_bars
 from pricelake.streaming.landing import RefreshPipeline, read_bronze, read_current_bars, stream_current_bars, stream_to_bronze
-from pricelake.streaming.ticks import TickPipeline
+from pricelake.session import shared_dir
+from pricelake.streaming.ticks import TickPipeline, _replace_keys
 from pricelake.plans.incremental import gold_as_of_arrival
 
 T0 = dt.datetime(2026, 9, 1, 13, 30, tzinfo=dt.timezone.utc)
@@ -166,3 +167,21 @@ def test_current_bars_stream_equals_batch_after_restarts(spark, tmp_dir):
     want = current_bars(every, keep_dividends=True).collect()
     got = read_current_bars(spark, table).select(*want[0].__fields__).collect()
     assert canon(got) == canon(want)
+
+
+def test_replacing_keys_computes_the_new_rows_once(spark, tmp_path):
+    shared_dir(spark)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    path = str(tmp_path / "table")
+    for first in (0, 5):
+        rows = spark.range(first, first + 10).selectExpr("id", f"{first} AS seen", "id % 2 AS part")
+        _replace_keys(spark, path, rows.mapInArrow(count, rows.schema), ["id"], "part")
+    assert computed.value == 20
+    got = {(r.id, r.seen) for r in spark.read.parquet(path).collect()}
+    assert got == {(i, 0) for i in range(5)} | {(i, 5) for i in range(5, 15)}
