@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pricelake.functions.timecols import instant_bucket, parse_intraday, utc_day
 
 TICK_COLUMNS = ["tick_id", "ticker", "ts", "price", "size", "venue", "conditions", "received_at"]
+BAR_TICK_COLUMNS = [c for c in TICK_COLUMNS if c != "conditions"]
 
 
 def first_arrival_order(with_conditions: bool = True):
@@ -47,15 +48,17 @@ def unique_trades(ticks: DataFrame, columns: Sequence[str] = TICK_COLUMNS) -> Da
     return best.select("tick_id", *[F.col(f"_t.{c}").alias(c) for c in payload])
 
 
-def resample_ticks(ticks: DataFrame, interval: str = "1h") -> DataFrame:
+def resample_ticks(ticks: DataFrame, interval: str = "1h", unique: bool = False) -> DataFrame:
     """OHLCV bars of a fixed intraday width from unique trades.
 
     Buckets are multiples of the width from 1970-01-01 UTC; ``Date`` is the
     bucket start.  Open and Close are the prices of the trades with the
     smallest and largest (ts, tick_id).  Empty buckets are absent.
+    ``unique`` says that ``ticks`` holds each trade once already, which saves
+    a shuffle of all trades.
     """
     width = parse_intraday(interval)
-    trades = unique_trades(ticks, ["tick_id", "ticker", "ts", "price", "size", "venue", "received_at"])
+    trades = ticks if unique else unique_trades(ticks, BAR_TICK_COLUMNS)
     trades = trades.where(F.col("price").isNotNull()).select(
         F.upper("ticker").alias("ticker"), instant_bucket("ts", width).alias("Date"), "ts", "tick_id", "price", "size"
     )
@@ -70,9 +73,12 @@ def resample_ticks(ticks: DataFrame, interval: str = "1h") -> DataFrame:
     )
 
 
-def daily_vwap(ticks: DataFrame) -> DataFrame:
-    """Volume-weighted price, volume and trade count per ticker and UTC day."""
-    trades = unique_trades(ticks, ["tick_id", "ticker", "ts", "price", "size", "venue", "received_at"])
+def daily_vwap(ticks: DataFrame, unique: bool = False) -> DataFrame:
+    """Volume-weighted price, volume and trade count per ticker and UTC day.
+
+    ``unique`` as in ``resample_ticks``.
+    """
+    trades = ticks if unique else unique_trades(ticks, BAR_TICK_COLUMNS)
     counted = trades.where(F.col("price").isNotNull() & F.col("size").isNotNull())
     agg = counted.groupBy(F.upper("ticker").alias("ticker"), utc_day("ts").alias("day")).agg(
         F.sum("size").alias("volume"),
@@ -88,7 +94,7 @@ def late_ticks(ticks: DataFrame, max_delay_seconds: float = 300.0) -> DataFrame:
     """Per ticker and UTC day: trades, trades later than the allowed delay,
     and the largest delay in seconds.  Each trade counts once, at its first
     arrival, so a resend never makes a trade late."""
-    trades = unique_trades(ticks, ["tick_id", "ticker", "ts", "price", "size", "venue", "received_at"])
+    trades = unique_trades(ticks, BAR_TICK_COLUMNS)
     delay = (F.unix_micros("received_at") - F.unix_micros("ts")) / 1_000_000.0
     rows = trades.select(F.upper("ticker").alias("ticker"), utc_day("ts").alias("day"), delay.alias("delay"))
     return rows.groupBy("ticker", "day").agg(

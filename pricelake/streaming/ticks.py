@@ -105,26 +105,27 @@ class TickPipeline:
     def process(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         shared_dir(spark)
-        first = unique_trades(batch).withColumn("day", utc_day("ts")).withColumn("epoch", F.lit(epoch))
+        # Copies of a trade share its time, so the raw batch tells the days.
+        days = touched_partitions(batch.select(utc_day("ts").alias("day")), "day")
+        pending = unique_trades(batch).withColumn("day", utc_day("ts")).withColumn("epoch", F.lit(epoch))
         stored = _read(spark, self.trades_path)
-        written = None
         if stored is not None:
-            near = in_partitions(stored, "day", touched_partitions(first, "day"))
-            seen = near.where(F.col("epoch") != epoch).select("tick_id")
-            first = first.join(seen, "tick_id", "left_anti")
-            # A replayed epoch may have stored its trades before it stopped.
-            written = near.where(F.col("epoch") == epoch).select("tick_id")
-        new = first.checkpoint(eager=True)
-        if new.isEmpty():
-            return
-        pending = new if written is None else new.join(written, "tick_id", "left_anti")
+            pending = pending.join(in_partitions(stored, "day", days).select("tick_id"), "tick_id", "left_anti")
         pending.write.mode("append").partitionBy("day").parquet(self.trades_path)
-        trades = spark.read.parquet(self.trades_path)
-        recent = in_partitions(trades, "day", touched_partitions(new, "day")).select(*TICK_COLUMNS)
+        trades = _read(spark, self.trades_path)
+        if trades is None or not self.outputs:
+            return
+        recent = in_partitions(trades, "day", days)
+        # All of the epoch's trades, also those that an earlier attempt stored before it stopped.
+        new = recent.where(F.col("epoch") == epoch)
+        days = touched_partitions(new, "day")
+        if not days:
+            return
+        new, recent = new.select(*TICK_COLUMNS), in_partitions(recent, "day", days).select(*TICK_COLUMNS)
         if "bars" in self.outputs:
             self._update_bars(spark, new, recent, self.bar_interval, "bars")
         if "vwap" in self.outputs:
-            vw = daily_vwap(recent).withColumn("day_key", F.col("day"))
+            vw = daily_vwap(recent, unique=True).withColumn("day_key", F.col("day"))
             _replace_keys(spark, self.table("vwap"), vw, ["ticker", "day"], "day_key")
         if "hourly_gold" in self.outputs:
             self._update_bars(spark, new, recent, "1h", "hourly_bars")
@@ -132,8 +133,8 @@ class TickPipeline:
 
     def _update_bars(self, spark: SparkSession, new: DataFrame, recent: DataFrame, interval: str, name: str) -> None:
         """Recompute the bars of the (ticker, bucket) keys new trades fall in."""
-        bars = resample_ticks(recent, interval)
-        touched = resample_ticks(new.select(*TICK_COLUMNS), interval).select("ticker", "Date")
+        bars = resample_ticks(recent, interval, unique=True)
+        touched = resample_ticks(new, interval, unique=True).select("ticker", "Date")
         fresh = bars.join(touched, ["ticker", "Date"], "left_semi").withColumn("day", utc_day("Date"))
         _replace_keys(spark, self.table(name), fresh, ["ticker", "Date"], "day")
 
@@ -148,7 +149,7 @@ class TickPipeline:
         """
         stored = spark.read.parquet(self.table("hourly_bars"))
         hourly = stored.select("ticker", F.col("Date").alias("trade_date"), F.col("Close").alias("price"), "day")
-        starts = resample_ticks(new.select(*TICK_COLUMNS), "1h").groupBy("ticker").agg(F.min("Date").alias("_from"))
+        starts = resample_ticks(new, "1h", unique=True).groupBy("ticker").agg(F.min("Date").alias("_from"))
         lower = starts.agg(F.date_sub(F.min(utc_day("_from")), WARM_UP_DAYS)).first()[0]
         if lower is None:
             return

@@ -185,3 +185,20 @@ def test_replacing_keys_computes_the_new_rows_once(spark, tmp_path):
     assert computed.value == 20
     got = {(r.id, r.seen) for r in spark.read.parquet(path).collect()}
     assert got == {(i, 0) for i in range(5)} | {(i, 5) for i in range(5, 15)}
+
+
+def test_each_micro_batch_is_deduplicated_once(spark, tmp_dir, monkeypatch):
+    import pricelake.operators.ticks as operators
+    import pricelake.streaming.ticks as streaming
+
+    calls = []
+
+    def counted(*args, **kw):
+        calls.append(args)
+        return unique_trades(*args, **kw)
+
+    monkeypatch.setattr(operators, "unique_trades", counted)
+    monkeypatch.setattr(streaming, "unique_trades", counted)
+    batch = spark.createDataFrame(made_up_ticks(n=60), TRADE_TICKS)
+    TickPipeline(f"{tmp_dir}/tables").process(batch, 0)
+    assert len(calls) == 1
