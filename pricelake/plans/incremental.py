@@ -270,8 +270,8 @@ def gold_as_of_arrival(
         }
 
     framed = rolling(rows, ["ticker"], order, "trade_date", long - 1, columns)
-    framed = framed.checkpoint(eager=True)
-    new_rows = framed.where(F.col("_new"))
+    # History only served as warm-up; its rows are not stored again.
+    new_rows = framed.where(F.col("_new")).checkpoint(eager=True)
     clean = new_rows.where(F.col("_latest_before").isNull() | (F.col("_latest_before") <= F.col("landed_at")))
     late = new_rows.where(F.col("_latest_before") > F.col("landed_at")).select(*cols, "_id")
     if late.isEmpty():

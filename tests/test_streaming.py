@@ -202,3 +202,21 @@ def test_each_micro_batch_is_deduplicated_once(spark, tmp_dir, monkeypatch):
     batch = spark.createDataFrame(made_up_ticks(n=60), TRADE_TICKS)
     TickPipeline(f"{tmp_dir}/tables").process(batch, 0)
     assert len(calls) == 1
+
+
+def test_gold_as_of_arrival_stores_no_history(spark, monkeypatch):
+    rows = made_up_bars()[:40]
+    silver = spark.createDataFrame(rows, LANDED_BARS).select(
+        "ticker", F.col("Date").alias("trade_date"), F.col("Close").alias("price"), "batch_id", "landed_at"
+    )
+    sizes, checkpoint = [], type(silver).checkpoint
+
+    def counted(df, *args, **kw):
+        stored = checkpoint(df, *args, **kw)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(type(silver), "checkpoint", counted)
+    new = F.col("batch_id") == 3
+    assert gold_as_of_arrival(silver.where(~new), silver.where(new)).count() == 10
+    assert sizes and max(sizes) == 10
