@@ -17,6 +17,8 @@ from pricelake.functions.timecols import instant_bucket, parse_intraday, utc_day
 
 TICK_COLUMNS = ["tick_id", "ticker", "ts", "price", "size", "venue", "conditions", "received_at"]
 BAR_TICK_COLUMNS = [c for c in TICK_COLUMNS if c != "conditions"]
+# Columns that order the copies of a trade which arrived together, with their names in the order.
+ORDER_KEYS = {"price": "k1", "size": "k2", "ts": "k3", "venue": "k4", "ticker": "k5", "conditions": "k6"}
 
 
 def first_arrival_order(with_conditions: bool = True):
@@ -27,25 +29,20 @@ def first_arrival_order(with_conditions: bool = True):
     other column, so it is left out (and not read) when the result does not
     carry the conditions.
     """
-    keys = [
-        (-F.unix_micros("received_at")).alias("k0"),
-        F.col("price").alias("k1"),
-        F.col("size").alias("k2"),
-        F.col("ts").alias("k3"),
-        F.col("venue").alias("k4"),
-        F.col("ticker").alias("k5"),
-    ]
-    if with_conditions:
-        keys.append(F.col("conditions").alias("k6"))
-    return F.struct(*keys)
+    keys = [F.col(c).alias(key) for c, key in ORDER_KEYS.items() if with_conditions or c != "conditions"]
+    return F.struct((-F.unix_micros("received_at")).alias("k0"), *keys)
 
 
 def unique_trades(ticks: DataFrame, columns: Sequence[str] = TICK_COLUMNS) -> DataFrame:
-    """One row per ``tick_id``: the first copy to arrive, values unchanged."""
-    payload = [c for c in columns if c != "tick_id"]
-    order = first_arrival_order(with_conditions="conditions" in payload)
-    best = ticks.groupBy("tick_id").agg(F.max_by(F.struct(*payload), order).alias("_t"))
-    return best.select("tick_id", *[F.col(f"_t.{c}").alias(c) for c in payload])
+    """One row per ``tick_id``: the first copy to arrive, values unchanged.
+
+    The order's keys are the trade's columns, so the winning keys are the
+    winning trade, and the shuffle carries each value once.
+    """
+    best = ticks.groupBy("tick_id").agg(F.max(first_arrival_order("conditions" in columns)).alias("_t"))
+    values = {c: F.col(f"_t.{key}") for c, key in ORDER_KEYS.items()}
+    values["received_at"] = F.timestamp_micros(-F.col("_t.k0"))
+    return best.select("tick_id", *[values[c].alias(c) for c in columns if c != "tick_id"])
 
 
 def resample_ticks(ticks: DataFrame, interval: str = "1h", unique: bool = False) -> DataFrame:

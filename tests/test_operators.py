@@ -174,6 +174,14 @@ def test_first_arrival_wins(spark):
     assert got[2].price == 12.0
 
 
+def test_unique_trades_shuffles_each_value_once(spark):
+    schema = "tick_id long, ticker string, ts timestamp, price double, size long, venue string, conditions array<string>, received_at timestamp"
+    trades = unique_trades(spark.createDataFrame([], schema))
+    assert [(f.name, f.dataType) for f in trades.schema] == [(f.name, f.dataType) for f in spark.createDataFrame([], schema).schema]
+    plan = trades._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("struct(") == 1
+
+
 def test_flatten_wide_keeps_dotted_symbols(spark):
     df = spark.createDataFrame(
         [(1, d(2024, 1, 2), 1.0, None, None, None, None, None, None, 2.0, None, float("nan"))],
