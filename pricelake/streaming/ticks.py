@@ -111,7 +111,8 @@ class TickPipeline:
         stored = _read(spark, self.trades_path)
         if stored is not None:
             pending = pending.join(in_partitions(stored, "day", days).select("tick_id"), "tick_id", "left_anti")
-        pending.write.mode("append").partitionBy("day").parquet(self.trades_path)
+        # Clustered by day: otherwise every task writes a file into every day.
+        pending.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.trades_path)
         trades = _read(spark, self.trades_path)
         if trades is None or not self.outputs:
             return

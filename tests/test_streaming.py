@@ -220,3 +220,16 @@ def test_gold_as_of_arrival_stores_no_history(spark, monkeypatch):
     new = F.col("batch_id") == 3
     assert gold_as_of_arrival(silver.where(~new), silver.where(new)).count() == 10
     assert sizes and max(sizes) == 10
+
+
+def test_a_micro_batch_adds_one_file_to_each_small_day(spark, tmp_dir):
+    rows = made_up_ticks(n=200)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        TickPipeline(f"{tmp_dir}/tables", outputs=()).process(spark.createDataFrame(rows, TRADE_TICKS), 0)
+    finally:
+        spark.conf.set(setting, before)
+    stored = spark.read.parquet(f"{tmp_dir}/tables/trades")
+    assert len(stored.inputFiles()) == stored.select("day").distinct().count() > 1
